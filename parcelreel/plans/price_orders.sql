@@ -1,0 +1,82 @@
+-- Priced orders of shop_orders: status, per-seller shipment fees in first-appearance
+-- order, and the capped total; the independent DuckDB statement of the pricing rules.
+WITH lines AS (
+    SELECT order_pos, generate_subscripts(items, 1) - 1 AS item_pos, unnest(items) AS it
+    FROM shop_orders
+),
+ship AS (
+    SELECT order_pos, it.seller_id AS seller_id, min(item_pos) AS first_pos,
+           sum(it.weight_grams * it.quantity) AS w_sum,
+           count(*) FILTER (WHERE it.weight_grams IS NULL OR it.quantity IS NULL) AS w_nulls,
+           bool_or(coalesce(it.is_bulky, false)) AS bulky
+    FROM lines GROUP BY order_pos, it.seller_id
+),
+net AS (
+    SELECT order_pos,
+           CASE WHEN count(*) FILTER (WHERE it.unit_price IS NULL OR it.quantity IS NULL OR it.discount IS NULL) > 0
+                THEN NULL ELSE sum(it.unit_price * it.quantity - it.discount) END AS net_amount
+    FROM lines GROUP BY order_pos
+),
+parts AS (
+    SELECT order_pos, order_id, city_tier, membership, payment_method,
+           coalesce(len(items), 0) > 0 AS has_items,
+           regexp_matches(created_at, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$') AS m,
+           regexp_extract(created_at, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$',
+                          ['d', 'hh', 'mi', 'sec', 'frac', 'off']) AS g
+    FROM shop_orders
+),
+clock AS (
+    SELECT *,
+           CASE WHEN m AND TRY_CAST(g.hh AS INT) <= 23
+                THEN try_cast(g.d || ' ' || g.hh || ':' || g.mi || CASE WHEN g.sec = '' THEN ':00' ELSE g.sec END AS TIMESTAMP)
+           END AS naive,
+           CASE WHEN g.off = 'Z' THEN 0
+                WHEN g.off <> '' AND TRY_CAST(substr(g.off, 2, 2) AS INT) <= 23 AND TRY_CAST(substr(g.off, 5, 2) AS INT) <= 59
+                THEN (CASE WHEN substr(g.off, 1, 1) = '-' THEN -1 ELSE 1 END)
+                     * (TRY_CAST(substr(g.off, 2, 2) AS INT) * 60 + TRY_CAST(substr(g.off, 5, 2) AS INT))
+           END AS off_min
+    FROM parts
+),
+orders AS (
+    SELECT c.order_pos, c.order_id, c.has_items, n.net_amount,
+           coalesce(c.membership = 'plus', false) AS is_plus,
+           CASE c.city_tier WHEN 'tehran' THEN 25000 WHEN 'provincial_capital' THEN 35000 ELSE 50000 END AS base,
+           CASE WHEN c.payment_method = 'online' THEN 0 ELSE 10000 END AS pay,
+           CASE WHEN coalesce(c.g.off, '') = '' THEN c.naive
+                WHEN c.off_min IS NOT NULL
+                THEN timezone('Asia/Tehran', timezone('UTC', c.naive - to_minutes(c.off_min)))
+           END AS local_time
+    FROM clock c LEFT JOIN net n USING (order_pos)
+),
+fees AS (
+    SELECT o.order_pos, s.seller_id, s.first_pos,
+           CASE WHEN (o.is_plus OR o.net_amount >= 500000) IS NULL THEN NULL
+                WHEN o.is_plus OR o.net_amount >= 500000 THEN 0
+                WHEN s.bulky THEN 150000
+                WHEN s.w_nulls > 0 OR o.local_time IS NULL THEN NULL
+                ELSE CAST(o.base + (greatest(s.w_sum - 1000, 0) + 499) // 500 * 5000 AS DECIMAL(20, 2))
+                     * (CASE WHEN hour(o.local_time) >= 23 OR hour(o.local_time) < 6 THEN 1.1 ELSE 1.0 END)
+                     + o.pay
+           END::DECIMAL(20, 2) AS raw_fee
+    FROM orders o JOIN ship s USING (order_pos)
+),
+half_even AS (
+    SELECT *, CASE WHEN raw_fee - floor(raw_fee) = 0.5 AND CAST(floor(raw_fee) AS BIGINT) % 2 = 0 THEN floor(raw_fee)
+                   WHEN raw_fee - floor(raw_fee) = 0.5 THEN floor(raw_fee) + 1
+                   ELSE round(raw_fee) END::BIGINT AS shipping_fee
+    FROM fees
+),
+totals AS (
+    SELECT order_pos, count(*) AS n_ship, count(*) FILTER (WHERE raw_fee IS NULL) AS n_bad, sum(raw_fee) AS raw_total,
+           list({'seller_id': seller_id, 'shipping_fee': shipping_fee} ORDER BY first_pos) AS shipments
+    FROM half_even GROUP BY order_pos
+)
+SELECT o.order_pos, o.order_id,
+       CASE WHEN o.has_items AND t.n_bad = 0 THEN 'ok' ELSE 'error' END AS status,
+       CASE WHEN o.has_items AND t.n_bad = 0 THEN CAST(t.n_ship AS INT) END AS n_shipments,
+       CASE WHEN o.has_items AND t.n_bad = 0 THEN t.shipments END AS shipments,
+       CASE WHEN o.has_items AND t.n_bad = 0 THEN least(
+           CASE WHEN t.raw_total - floor(t.raw_total) = 0.5 AND CAST(floor(t.raw_total) AS BIGINT) % 2 = 0 THEN floor(t.raw_total)
+                WHEN t.raw_total - floor(t.raw_total) = 0.5 THEN floor(t.raw_total) + 1
+                ELSE round(t.raw_total) END::BIGINT, 200000) END AS total_shipping_fee
+FROM orders o LEFT JOIN totals t USING (order_pos)
