@@ -7,6 +7,13 @@ shifted by the running total of the partition sizes. The table of partition
 sizes has one row per partition, so broadcasting it is bounded by the
 partition count, never by the data.
 
+The numbered rows are checkpointed to the shared checkpoint folder before the
+partition sizes are taken: a range exchange samples its bounds with a seed
+tied to the plan instance, so two separately planned copies of the same sort
+could cut partitions differently. Numbering once and reading the stored
+result in both branches keeps sizes and positions consistent, and survives
+lost executors.
+
 Equal sort keys always land in one range partition, so a single value repeated
 a billion times would still fill one task; sort keys used here end in a
 near-unique column to keep partitions balanced.
@@ -17,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelreel.workspace import checkpoint_root
+
 _PID = "_rank_pid"
 _LOCAL = "_rank_local"
 
@@ -42,6 +51,8 @@ def with_global_position(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
     )
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy(_PID).agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         _PID,
@@ -67,8 +78,9 @@ def with_group_rank(
     tasks; the rank is the global position minus the group's first position.
     """
     pos = with_global_position(df, [*group, *order], "_gpos", num_partitions)
-    starts = pos.groupBy(*group).agg(F.min("_gpos").alias("_gstart"))
+    keys = [f"_gkey{i}" for i in range(len(group))]
+    starts = pos.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(F.min("_gpos").alias("_gstart"))
     return (
-        pos.join(starts, [pos[g].eqNullSafe(starts[g]) for g in group])
-        .select(*[pos[c] for c in df.columns], (F.col("_gpos") - F.col("_gstart")).alias(name))
+        pos.join(starts, [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)])
+        .select(*df.columns, (F.col("_gpos") - F.col("_gstart")).alias(name))
     )
