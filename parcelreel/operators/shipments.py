@@ -48,7 +48,7 @@ def shipments_of(items: Column) -> Column:
         return F.struct(
             (idx + 1).alias("shipment_no"),
             seller.alias("seller_id"),
-            mine[0]["pos"].alias("first_pos"),
+            F.get(mine, 0)["pos"].alias("first_pos"),
             F.size(mine).alias("n_items"),
             F.transform(mine, lambda e: e["pos"]).alias("item_positions"),
             weight.alias("weight_grams"),
