@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A person id as the co-star service accepts it: lower-case "nm" and 1-12 digits.
-PERSON_ID_PATTERN = r"^nm[0-9]{1,12}$"
+PERSON_ID_PATTERN = r"^nm[0-9]{1,12}\z"
 
 
 def int_from_text(col: Column | str) -> Column:
@@ -17,7 +17,7 @@ def int_from_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("int"))
 
 
 def serve_text(col: Column | str) -> Column:

@@ -27,7 +27,7 @@ RAW_ACTING = ("actor", "actress")
 
 def _year_ok(text: Column, lo: int, hi: int) -> Column:
     t = F.trim(text)
-    return t.rlike(r"^-?[0-9]+$") & t.try_cast("bigint").between(lo, hi)
+    return t.rlike(r"^-?[0-9]+\z") & t.try_cast("bigint").between(lo, hi)
 
 
 def raw_recount(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
