@@ -132,13 +132,25 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
         lambda acc, s: (acc + s["raw_fee"]).cast(FEE_TYPE),
     )
     rounded = F.bround(F.col("raw_total"), 0).cast("bigint")
-    return (
+    priced = (
         df.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("error")))
         .withColumn("raw_total", F.when(ok, raw_total))
         .withColumn("n_shipments", F.when(ok, F.size("shipments")))
         .withColumn("total_shipping_fee", F.when(ok, F.least(rounded, _bigint(tariff.order_cap))))
         .withColumn("capped", F.when(ok, rounded > tariff.order_cap))
     )
+    return evaluate_once(priced)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Materialise every column of ``df`` in one generator step.
+
+    A filter on a computed column (such as ``status == 'ok'``) would otherwise
+    be pushed below the projection with the expression substituted, so the
+    array functions would run twice per order. Columns produced by a generator
+    are computed once, and predicates on them stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def result_shipments(shipments: Column) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from parcelreel.operators import shipments as ship
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
-from parcelreel.sources.tables import read_table
+from parcelreel.sources.tables import read_table, spread
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shop_orders")
+    return spread(read_table(spark, tables_dir, "shop_orders"))
 
 
 def _priced(spark: SparkSession, tables_dir: str, tariff: Tariff) -> DataFrame:

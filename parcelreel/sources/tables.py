@@ -109,3 +109,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"{name}: declared columns missing from input: {missing}")
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small unsplittable file (one Parquet row group, a gzip file) is read by a
+    single task; CPU-heavy per-row work after it then runs serially. Large
+    inputs already have enough splits and are left alone, so this never adds a
+    shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
