@@ -173,3 +173,12 @@ def dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     return numbered(d.name_basics, "person", "nconst").unionByName(numbered(d.title_basics, "title", "tconst"))
+
+
+def dump_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the four dumps of ``tables_dir`` once as Parquet; rows read and written per dump."""
+    from parcelreel.sources.dumps import DUMP_SCHEMAS, ingest
+    from parcelreel.workspace import fresh_folder
+
+    target = out_dir or fresh_folder(spark, "dumps")
+    return ingest(spark, {name: tables_dir for name in DUMP_SCHEMAS}, target)
