@@ -4,9 +4,20 @@ They run over views named after the input tables and state what each job
 returns; the tests compare every Spark job with its statement.
 """
 
+
+
+def pricing_steps(source: str) -> str:
+    """The pricing steps as CTEs (without WITH) over an order relation named ``source``.
+
+    ``source`` has order_pos (unique), order_id, created_at, city_tier,
+    membership, payment_method and items.
+    """
+    return _STEPS.replace("shop_orders", source)
+
+
 # Shared steps: line items, shipments, net amounts, business time and fees.
-PRICING_STEPS = r"""
-WITH lines AS (
+_STEPS = r"""
+lines AS (
     SELECT order_pos, generate_subscripts(items, 1) - 1 AS item_pos, unnest(items) AS it
     FROM shop_orders
 ),
@@ -96,6 +107,8 @@ priced AS (
 )
 """
 
+PRICING_STEPS = "WITH " + pricing_steps("shop_orders")
+
 # Published result per order: status, shipment fees and capped total.
 PRICE_ORDERS = PRICING_STEPS + """
 SELECT order_pos, order_id, status,
