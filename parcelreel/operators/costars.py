@@ -16,6 +16,7 @@ from parcelreel.functions.text import PERSON_ID_PATTERN
 from parcelreel.operators.credits import credit_counts, known_ids, served_titles
 from parcelreel.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from parcelreel.operators.ranking import with_global_position
+from parcelreel.operators.skew import balanced_join
 
 STATUSES = ("malformed", "unknown_actor1", "unknown_actor2", "same_actor", "valid")
 
@@ -43,12 +44,8 @@ def classify_pairs(pairs: DataFrame, name_basics: DataFrame) -> DataFrame:
         .when(F.col("actor1") == F.col("actor2"), "same_actor")
         .otherwise("valid")
     )
-    return (
-        pairs.join(k1, "actor1", "left")
-        .join(k2, "actor2", "left")
-        .withColumn("status", status)
-        .drop("_k1", "_k2")
-    )
+    with_k1 = balanced_join(pairs, k1, "actor1", "left")
+    return balanced_join(with_k1, k2, "actor2", "left").withColumn("status", status).drop("_k1", "_k2")
 
 
 def pair_validation(requests: DataFrame, name_basics: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions.text import int_from_text, serve_text, servable_year, split_ids
+from parcelreel.operators.skew import balanced_join
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 
 
@@ -174,14 +175,12 @@ def credit_edges(
     """Distinct acting (person, title) pairs whose person and title are both known.
 
     Deduplicating first keys the shuffle on the pair, which spreads the hot
-    person; the two semi-joins then see each pair once.
+    person; the two semi-joins then see each pair once, and the one keyed by
+    person sends heavy people through a broadcast (see ``operators.skew``).
     """
     acting = acting_credit_filter(title_principals, categories).select("nconst", "tconst").distinct()
-    return (
-        acting.join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
-        .join(known_ids(name_basics, "nconst"), "nconst", "left_semi")
-        .select("nconst", "tconst")
-    )
+    known_titles = acting.join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
+    return balanced_join(known_titles, known_ids(name_basics, "nconst"), "nconst", "left_semi").select("nconst", "tconst")
 
 
 def credit_postings(edges: DataFrame, name_basics: DataFrame) -> DataFrame:
@@ -241,7 +240,7 @@ def orphan_credits(
     people = known_ids(name_basics, "nconst")
     titles = known_ids(title_basics, "tconst")
     p = title_principals.select("tconst", "nconst").distinct()
-    p_person = p.join(people, "nconst", "left_anti").select(
+    p_person = balanced_join(p, people, "nconst", "left_anti").select(
         F.lit("principals").alias("source"), "tconst", "nconst", F.lit("unknown_person").alias("problem")
     )
     p_title = p.join(titles, "tconst", "left_anti").select(

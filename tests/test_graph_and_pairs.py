@@ -127,3 +127,18 @@ def test_group_rank_matches_sorting(spark, sf001):
         rows.sort()
         assert [r for r, _ in rows] == list(range(len(rows)))
         assert [v for _, v in rows] == sorted(v for _, v in rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_balanced_join_equals_plain_join(spark, how):
+    from parcelreel.operators.skew import balanced_join, heavy_keys
+
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(500)] + [(f"k{i % 40}", i) for i in range(400)] + [(None, 1), ("missing", 2)],
+        "k string, v int",
+    )
+    keyed = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(0, 40, 2)], "k string, label string")
+    assert heavy_keys(big, "k", 0.1) == ["hot"]
+    got = sorted(map(str, balanced_join(big, keyed, "k", how, share=0.1).collect()))
+    want = sorted(map(str, big.join(keyed, "k", how).collect()))
+    assert got == want
