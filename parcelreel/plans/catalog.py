@@ -128,11 +128,27 @@ def build(
 
 
 def _statistics(spark, catalog_dir, names, titles, crew, cfg) -> DataFrame:
+    """The ten build statistics, read from the written tables where they hold the answer."""
     from parcelreel.operators.scalars import side_by_side
 
-    edges = spark.read.parquet(_table_path(catalog_dir, "credit_edges"))
-    creators = cr.creator_stats(crew, titles, names, cfg).drop("loose_titles")
-    return side_by_side(cr.dimension_stats(names, titles), creators, cr.credit_stats(edges))
+    solo = spark.read.parquet(_table_path(catalog_dir, "solo_creator_titles"))
+    postings = spark.read.parquet(_table_path(catalog_dir, "credit_postings"))
+    before_alive = (
+        cr.solo_crew_filter(crew)
+        .join(cr.known_ids(titles, "tconst"), "tconst", "left_semi")
+        .join(cr.known_ids(names, "nconst"), "nconst", "left_semi")
+    )
+    return side_by_side(
+        cr.dimension_stats(names, titles),
+        solo.agg(F.count("*").alias("ep1_total"), F.count_distinct("person_nconst").alias("ep1_distinct_people")),
+        before_alive.agg(F.count("*").alias("ep1_solo_pairs_before_alive")),
+        cr.director_writer_overlap(crew, titles, names, cfg).agg(F.count("*").alias("ep1_loose_definition_total")),
+        postings.agg(
+            F.coalesce(F.sum("n_credits"), F.lit(0)).cast("bigint").alias("n_postings"),
+            F.count_if(F.col("n_credits") > 0).alias("n_people_with_credits"),
+            F.coalesce(F.max("n_credits"), F.lit(0)).cast("bigint").alias("max_credits_for_one_person"),
+        ),
+    )
 
 
 def table_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
