@@ -16,7 +16,7 @@ from parcelreel.functions.text import PERSON_ID_PATTERN
 from parcelreel.operators.credits import credit_counts, known_ids, served_titles
 from parcelreel.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from parcelreel.operators.ranking import with_global_position
-from parcelreel.operators.skew import balanced_join
+from parcelreel.operators.skew import balanced_join, heavy_keys_of
 
 STATUSES = ("malformed", "unknown_actor1", "unknown_actor2", "same_actor", "valid")
 
@@ -44,13 +44,16 @@ def classify_pairs(pairs: DataFrame, name_basics: DataFrame) -> DataFrame:
         .when(F.col("actor1") == F.col("actor2"), "same_actor")
         .otherwise("valid")
     )
-    with_k1 = balanced_join(pairs, k1, "actor1", "left")
-    return balanced_join(with_k1, k2, "actor2", "left").withColumn("status", status).drop("_k1", "_k2")
+    heavy = heavy_keys_of(pairs, ["actor1", "actor2"])
+    with_k1 = balanced_join(pairs, k1, "actor1", "left", keys=heavy["actor1"])
+    return balanced_join(with_k1, k2, "actor2", "left", keys=heavy["actor2"]).withColumn("status", status).drop("_k1", "_k2")
 
 
 def pair_validation(requests: DataFrame, name_basics: DataFrame) -> DataFrame:
     """Status of every logged request (repeated log rows count once)."""
-    req = requests.select("request_id", "actor1", "actor2").dropDuplicates(["request_id"])
+    # Rows sharing a request_id are identical copies, so a distinct over the
+    # needed columns keeps one per request and plans as a hash aggregate.
+    req = requests.select("request_id", "actor1", "actor2").distinct()
     return classify_pairs(req, name_basics).select("request_id", "actor1", "actor2", "status")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions.text import int_from_text, serve_text, servable_year, split_ids
-from parcelreel.operators.skew import balanced_join
+from parcelreel.operators.skew import balanced_join, heavy_keys
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 
 
@@ -180,7 +180,9 @@ def credit_edges(
     """
     acting = acting_credit_filter(title_principals, categories).select("nconst", "tconst").distinct()
     known_titles = acting.join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
-    return balanced_join(known_titles, known_ids(name_basics, "nconst"), "nconst", "left_semi").select("nconst", "tconst")
+    heavy = heavy_keys(acting_credit_filter(title_principals, categories).select("nconst"), "nconst")
+    people = known_ids(name_basics, "nconst")
+    return balanced_join(known_titles, people, "nconst", "left_semi", keys=heavy).select("nconst", "tconst")
 
 
 def credit_postings(edges: DataFrame, name_basics: DataFrame) -> DataFrame:

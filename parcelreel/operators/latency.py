@@ -19,14 +19,22 @@ PERCENTILES = (("p50_ms", 0.50), ("p90_ms", 0.90), ("p95_ms", 0.95), ("p99_ms",
 GROUP = ["run_id", "profile"]
 
 
+COLUMNS = ["request_id", "run_id", "profile", "status", "latency_ms", "result_total"]
+
+
 def timed_requests(requests: DataFrame) -> DataFrame:
-    """Non-warm-up requests, one row per request_id."""
-    return requests.where(F.col("warmup") == F.lit(False)).dropDuplicates(["request_id"])
+    """Non-warm-up requests, one row per request_id.
+
+    Log rows sharing a request_id are identical copies, so a distinct over the
+    report's columns keeps one per request and plans as a hash aggregate.
+    """
+    return requests.where(F.col("warmup") == F.lit(False)).select(*COLUMNS).distinct()
 
 
 def counted_requests(requests: DataFrame) -> DataFrame:
     """Timed successful requests with a latency, one row per request_id."""
-    return timed_requests(requests).where((F.col("status") == 200) & F.col("latency_ms").isNotNull())
+    counted = requests.where((F.col("status") == 200) & F.col("latency_ms").isNotNull())
+    return timed_requests(counted)
 
 
 def _group_stats(counted: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 A shuffle join sends every row of a key to one task, so a key with a third of
 the rows makes one task do a third of the work. Adaptive execution can split a
 skewed partition, but only when the join's output partitioning is not reused
-by the next operator. Here the heavy keys are found first with a partial
-aggregate (at most ``1 / share`` of them, so the list is bounded), the other
-side's rows for those keys are broadcast (bounded by the same number when that
-side has one row per key), and the heavy rows are joined map-side, spread
-over however many tasks hold them. All other keys take an ordinary shuffle
-join.
+by the next operator. Here the heavy keys are found first with a one-pass
+frequent-items sketch (at most ``1 / share`` of them, so the list is bounded),
+and the join is salted for those keys only: each heavy row gets a salt from a
+hash of the row, the other side's row for a heavy key is repeated once per
+salt (bounded by heavy keys x salts rows), and the join runs on (key, salt).
+It stays one shuffle join over one pass of each input; ordinary keys keep
+salt 0 and are unaffected.
 """
 
 from __future__ import annotations
@@ -20,13 +21,32 @@ DEFAULT_SHARE = 0.001
 
 
 def heavy_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> list:
-    """Non-null values of ``key`` on more than ``share`` of the rows (at most 1/share values)."""
-    total = df.count()
-    if total == 0:
-        return []
-    floor = max(int(total * share), 1)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > floor).select(key).limit(int(1 / share)).collect()]
+    """Non-null values of ``key`` on more than ``share`` of the rows (at most 1/share values).
+
+    One pass with a frequent-items sketch (``approx_top_k``): each task keeps a
+    bounded summary, summaries merge, and the driver receives at most 1/share
+    candidates. The sketch's counts are estimates; which keys count as heavy
+    only decides how a join is balanced, never its result, so ``df`` may be
+    any cheap stand-in with the same key distribution (a column-pruned scan).
+    """
+    return heavy_keys_of(df, [key], share)[key]
+
+
+def heavy_keys_of(df: DataFrame, keys: list[str], share: float = DEFAULT_SHARE) -> dict[str, list]:
+    """``heavy_keys`` for several columns of one table in a single pass."""
+    k = max(int(1 / share), 1)
+    tracked = max(10 * k, 10_000)
+    row = df.select(*keys).agg(
+        F.count("*").alias("_total"),
+        *[F.expr(f"approx_top_k({c}, {k}, {tracked})").alias(f"_top{i}") for i, c in enumerate(keys)],
+    ).first()
+    out: dict[str, list] = {c: [] for c in keys}
+    if not row or not row["_total"]:
+        return out
+    floor = row["_total"] * share
+    for i, c in enumerate(keys):
+        out[c] = [t["item"] for t in row[f"_top{i}"] or [] if t["item"] is not None and t["count"] > floor]
+    return out
 
 
 def _is_heavy(col: Column, keys: list) -> Column:
@@ -35,19 +55,22 @@ def _is_heavy(col: Column, keys: list) -> Column:
 
 def balanced_join(
     big: DataFrame, keyed: DataFrame, key: str, how: str = "inner", share: float = DEFAULT_SHARE,
-    keys: list | None = None,
+    keys: list | None = None, salts: int | None = None,
 ) -> DataFrame:
-    """``big.join(keyed, key, how)`` with heavy keys of ``big`` joined by broadcast.
+    """``big.join(keyed, key, how)`` with the rows of heavy keys spread over ``salts`` tasks.
 
-    ``keyed`` must hold at most one row per key, which bounds the broadcast
-    part by the number of heavy keys. ``how`` is inner, left, left_semi or
-    left_anti. Pass ``keys`` when the heavy keys are already known (an
-    iterative job joining the same big table every round).
+    ``keyed`` must hold at most one row per key. ``how`` is inner, left,
+    left_semi or left_anti. Pass ``keys`` when the heavy keys are known already
+    (found on a cheaper stand-in, or once for an iterative job).
     """
     keys = heavy_keys(big, key, share) if keys is None else keys
     if not keys:
         return big.join(keyed, key, how)
+    n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heavy = _is_heavy(F.col(key), keys)
-    hot = big.where(heavy).join(F.broadcast(keyed.where(heavy)), key, how)
-    cold = big.where(~heavy).join(keyed.where(~heavy), key, how)
-    return hot.unionByName(cold)
+    salted_big = big.withColumn("_salt", F.when(heavy, F.pmod(F.xxhash64(*big.columns), F.lit(n))).otherwise(F.lit(0)))
+    fanned = keyed.withColumn(
+        "_salt", F.explode(F.when(heavy, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    )
+    joined = salted_big.join(fanned, [key, "_salt"], how)
+    return joined.drop("_salt")
