@@ -66,8 +66,10 @@ def shared_titles(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     counts = credit_counts(edges)
     ca = counts.select(F.col("nconst").alias("a"), F.col("n_credits").alias("_na"))
     cb = counts.select(F.col("nconst").alias("b"), F.col("n_credits").alias("_nb"))
+    heavy = heavy_keys_of(pairs, ["a", "b"])
+    with_na = balanced_join(pairs, ca, "a", "left", keys=heavy["a"])
     sized = (
-        pairs.join(ca, "a", "left").join(cb, "b", "left")
+        balanced_join(with_na, cb, "b", "left", keys=heavy["b"])
         .withColumn("_a_light", F.coalesce("_na", F.lit(0)) <= F.coalesce("_nb", F.lit(0)))
         .select(
             "a", "b",
