@@ -97,7 +97,7 @@ def build(
     require_inputs(spark, tables_dir)
     if force or not exists(spark, manifest_path(catalog_dir)):
         started = time.time()
-        built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        built_at = dt.datetime.now(dt.timezone.utc)
         names = read_table(spark, tables_dir, "name_basics")
         titles = read_table(spark, tables_dir, "title_basics")
         crew = read_table(spark, tables_dir, "title_crew")
@@ -115,7 +115,7 @@ def build(
         stats = _statistics(spark, catalog_dir, names, titles, crew, cfg)
         row = stats.select(
             F.lit(parcelreel.__version__).alias("version"),
-            F.lit(built_at).cast("timestamp").alias("built_at"),
+            F.lit(built_at).alias("built_at"),
             F.lit(time.time() - started).alias("build_seconds"),
             F.lit(cfg.reference_year).alias("reference_year"),
             F.lit(cfg.max_age).alias("max_age"),
