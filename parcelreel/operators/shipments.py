@@ -88,8 +88,9 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """
     factor = F.lit(tariff.night_factor).cast("decimal(3,1)")
     one = F.lit(1).cast("decimal(3,1)")
+    # The destination city never affects the price (the tier does), so it is not read.
     df = (
-        orders
+        orders.drop("destination_city")
         .withColumn("local_time", clock.business_time(F.col("created_at"), tariff.zone))
         .withColumn("parsed", F.col("local_time").isNotNull())
         .withColumn("local_hour", F.hour("local_time"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,12 @@ def build(
             "solo_creator_titles": cr.solo_creator_titles(crew, titles, names, cfg),
             "credit_edges": cr.credit_edges(principals, names, titles, cfg.categories),
         }
-        for name, key in TABLES[:4]:
-            _write_sorted(tables[name], key, _table_path(catalog_dir, name))
+        # The four tables depend only on the dumps: write them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(catalog_dir, name))
+                       for name, key in TABLES[:4]]
+            for f in futures:
+                f.result()
         edges = spark.read.parquet(_table_path(catalog_dir, "credit_edges"))
         _write_sorted(cr.credit_postings(edges, names), "nconst", _table_path(catalog_dir, "credit_postings"))
         stats = _statistics(spark, catalog_dir, names, titles, crew, cfg)
