@@ -96,14 +96,16 @@ def approx_distinct_credited(spark: SparkSession, tables_dir: str, cfg: CatalogC
     )
 
 
-def approx_top_actors(spark: SparkSession, tables_dir: str, k: int = 20, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
-    """The k most credited people by acting-row count.
+def approx_top_actors(
+    spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 10_000, cfg: CatalogConfig = DEFAULT_CATALOG
+) -> DataFrame:
+    """The (at most) k most credited people with estimated acting-row counts.
 
-    Counting is a partial aggregate: every task reduces its rows to one count
-    per person before the shuffle, so the hot person costs one row per task.
-    The counts are exact, which meets any error bound; the top k is a
-    bounded ordered take.
+    One pass with a frequent-items sketch (``approx_top_k``): every task keeps
+    a summary of at most ``tracked`` people, summaries merge, and nothing is
+    shuffled per person. A count is off by at most rows / ``tracked``, so every
+    person above rows / k is among the k returned.
     """
     acting = Dumps(spark, tables_dir).title_principals.where(F.col("category").isin(list(cfg.categories)))
-    counts = acting.groupBy("nconst").agg(F.count("*").cast("double").alias("est_rows"))
-    return counts.orderBy(F.desc("est_rows"), "nconst").limit(k)
+    top = acting.select(F.expr(f"approx_top_k(nconst, {k}, {max(tracked, k)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("nconst"), F.col("count").cast("double").alias("est_rows"))
