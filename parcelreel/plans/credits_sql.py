@@ -344,6 +344,37 @@ UNION ALL
 SELECT 'mixed', nconst, n_credits FROM credited
 """
 
+_LINKS = """
+links AS (
+    SELECT DISTINCT a.nconst AS src, b.nconst AS dst
+    FROM edges a JOIN edges b ON a.tconst = b.tconst AND a.nconst <> b.nconst
+)"""
+
+# Hop distance of every person reachable from nm0000001 (breadth first).
+COSTAR_DISTANCE = f"""WITH RECURSIVE {_EDGES}, {_LINKS},
+dist(nconst, hops) USING KEY (nconst) AS (
+    SELECT DISTINCT nconst, 0 FROM edges WHERE nconst = 'nm0000001'
+    UNION
+    SELECT l.dst, min(d.hops) + 1 FROM dist d JOIN links l ON l.src = d.nconst
+    WHERE l.dst NOT IN (SELECT nconst FROM recurring.dist)
+    GROUP BY l.dst
+)
+SELECT nconst, CAST(hops AS INT) AS hops FROM dist
+"""
+
+# Smallest id and size of every person's connected group of co-stars.
+COSTAR_COMPONENTS = f"""WITH RECURSIVE {_EDGES}, {_LINKS},
+comp(nconst, label) USING KEY (nconst) AS (
+    SELECT DISTINCT nconst, nconst FROM edges
+    UNION
+    SELECT l.dst, min(c.label) FROM comp c JOIN links l ON l.src = c.nconst
+    JOIN recurring.comp r ON r.nconst = l.dst
+    WHERE c.label < r.label
+    GROUP BY l.dst
+)
+SELECT nconst, label AS component, count(*) OVER (PARTITION BY label) AS component_size FROM comp
+"""
+
 STATEMENTS = {
     "people_dimension": PEOPLE_DIMENSION,
     "titles_dimension": TITLES_DIMENSION,
@@ -378,4 +409,6 @@ STATEMENTS = {
     "latency_summary": LATENCY_SUMMARY,
     "request_status_counts": REQUEST_STATUS_COUNTS,
     "actor_cohorts": ACTOR_COHORTS,
+    "costar_distance": COSTAR_DISTANCE,
+    "costar_components": COSTAR_COMPONENTS,
 }

@@ -19,6 +19,7 @@ JOBS = {
     )},
     **{n: getattr(costars, n) for n in (
         "pair_validation", "co_starring", "co_starring_batch", "costar_pair_counts", "top_costar_pairs", "costar_degree",
+        "costar_components", "costar_distance",
     )},
     "solo_creator_page": paging.solo_creator_page,
     "raw_recount": verification.raw_recount,
