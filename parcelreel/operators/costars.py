@@ -95,9 +95,15 @@ def co_starring_batch(requests: DataFrame, name_basics: DataFrame, edges: DataFr
     answers = pairs.join(shared, ["a", "b"], "left").select(
         "a", "b", F.coalesce("_shared", F.lit(0)).cast("bigint").alias("_shared"), "_first"
     )
-    keyed = v.withColumn("a", F.least("actor1", "actor2")).withColumn("b", F.greatest("actor1", "actor2"))
+    # One pair may be asked for very often; the join back is salted on the pair.
+    pair = F.concat(F.col("a"), F.lit("\u0000"), F.col("b"))
+    keyed = (
+        v.withColumn("a", F.least("actor1", "actor2")).withColumn("b", F.greatest("actor1", "actor2"))
+        .withColumn("_pair", pair)
+    )
+    answers = answers.withColumn("_pair", pair).drop("a", "b")
     ok = F.col("status") == "valid"
-    return keyed.join(answers, ["a", "b"], "left").select(
+    return balanced_join(keyed, answers, "_pair", "left").select(
         "request_id", "status",
         F.when(ok, F.col("_shared")).alias("shared"),
         F.when(ok, F.col("_first")).alias("first_tconst"),

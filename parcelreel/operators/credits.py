@@ -102,10 +102,10 @@ def solo_creator_titles(
     alive = alive_people(name_basics, cfg).select(
         F.col("nconst").alias("person_nconst"), serve_text("primary_name").alias("person_name")
     )
-    return (
-        solo.join(served_titles(title_basics), "tconst")
-        .join(alive, solo["nconst"] == alive["person_nconst"])
-        .select("tconst", "primary_title", "title_type", "start_year", "person_nconst", "person_name")
+    titled = solo.join(served_titles(title_basics), "tconst").withColumnRenamed("nconst", "person_nconst")
+    heavy = heavy_keys(title_crew.select(F.col("directors").alias("person_nconst")), "person_nconst")
+    return balanced_join(titled, alive, "person_nconst", keys=heavy).select(
+        "tconst", "primary_title", "title_type", "start_year", "person_nconst", "person_name"
     )
 
 

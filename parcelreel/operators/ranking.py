@@ -37,11 +37,14 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def with_global_position(
-    df: DataFrame, order: list[Column | str], name: str = "position", num_partitions: int | None = None
+    df: DataFrame, order: list[Column | str], name: str = "position", num_partitions: int | None = None,
+    keep_partition: bool = False,
 ) -> DataFrame:
     """Add a 0-based position of every row in ascending ``order`` (gap-free).
 
     Rows with equal keys get consecutive positions in an unspecified order.
+    With ``keep_partition`` the range partition of each row stays in
+    ``_rank_pid``.
     """
     n = _partitions(df, num_partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -58,11 +61,8 @@ def with_global_position(
         _PID,
         (F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).select(_PID, F.coalesce("_offset", F.lit(0)).cast("bigint").alias("_offset"))
-    return (
-        ordered.join(F.broadcast(offsets), _PID)
-        .withColumn(name, F.col("_offset") + F.col(_LOCAL))
-        .drop(_PID, _LOCAL, "_offset")
-    )
+    out = ordered.join(F.broadcast(offsets), _PID).withColumn(name, F.col("_offset") + F.col(_LOCAL))
+    return out.drop(_LOCAL, "_offset") if keep_partition else out.drop(_PID, _LOCAL, "_offset")
 
 
 def with_group_rank(
@@ -76,11 +76,20 @@ def with_group_rank(
 
     One global range sort spreads even a group holding most rows over many
     tasks; the rank is the global position minus the group's first position.
+    The group starts are attached per (range partition, group), a key that a
+    hot group cannot skew because its rows span many partitions.
     """
-    pos = with_global_position(df, [*group, *order], "_gpos", num_partitions)
+    pos = with_global_position(df, [*group, *order], "_gpos", num_partitions, keep_partition=True)
     keys = [f"_gkey{i}" for i in range(len(group))]
-    starts = pos.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(F.min("_gpos").alias("_gstart"))
-    return (
-        pos.join(starts, [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)])
-        .select(*df.columns, (F.col("_gpos") - F.col("_gstart")).alias(name))
+    renamed = [F.col(g).alias(k) for g, k in zip(group, keys)]
+    piece_starts = pos.groupBy(_PID, *renamed).agg(F.min("_gpos").alias("_pstart"))
+    other = [f"_hkey{i}" for i in range(len(group))]
+    group_starts = piece_starts.groupBy(*[F.col(k).alias(o) for k, o in zip(keys, other)]).agg(
+        F.min("_pstart").alias("_gstart")
+    )
+    starts = piece_starts.join(group_starts, [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, other)]).select(
+        _PID, *keys, "_gstart"
     )
+    starts = starts.withColumnRenamed(_PID, "_spid")
+    cond = [F.col(_PID) == F.col("_spid")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    return pos.join(starts, cond).select(*df.columns, (F.col("_gpos") - F.col("_gstart")).alias(name))
