@@ -18,7 +18,7 @@ def weight_fee(weight_grams: Column, tariff: Tariff) -> Column:
     """A step fee for every started step above the free allowance; null weight stays null."""
     extra = F.greatest(weight_grams - F.lit(tariff.weight_allowance_grams), F.lit(0).cast("bigint"))
     steps = F.ceil(extra / F.lit(tariff.weight_step_grams))
-    return F.when(weight_grams.isNotNull(), (steps * F.lit(tariff.weight_step_fee)).cast("bigint"))
+    return F.when(weight_grams.isNotNull(), F.try_multiply(steps, F.lit(tariff.weight_step_fee).cast("bigint")))
 
 
 def payment_fee(payment_method: Column, tariff: Tariff) -> Column:

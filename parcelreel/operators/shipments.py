@@ -31,7 +31,8 @@ def shipments_of(items: Column) -> Column:
     """Array of shipment structs for an items array, in first-appearance order.
 
     Fields: shipment_no (1-based), seller_id, first_pos, n_items,
-    item_positions, weight_grams (null when any weight or quantity is null),
+    item_positions, weight_grams (null when any weight or quantity is null,
+    or when the total does not fit 64 bits),
     n_bulky_items and bulky (a null is_bulky counts as false).
     """
     indexed = F.transform(items, lambda it, pos: F.struct(pos.alias("pos"), it.alias("it")))
@@ -43,7 +44,7 @@ def shipments_of(items: Column) -> Column:
         weight = F.aggregate(
             mine,
             _bigint(0),
-            lambda acc, e: acc + e["it"]["weight_grams"] * e["it"]["quantity"],
+            lambda acc, e: F.try_add(acc, F.try_multiply(e["it"]["weight_grams"], e["it"]["quantity"])),
         )
         return F.struct(
             (idx + 1).alias("shipment_no"),
@@ -60,11 +61,15 @@ def shipments_of(items: Column) -> Column:
 
 
 def net_amount_of(items: Column) -> Column:
-    """Sum of unit_price * quantity - discount; null when any of them is null."""
+    """Sum of unit_price * quantity - discount; null when any of them is null.
+
+    Arithmetic that would overflow 64 bits gives null instead of failing the
+    whole job, so such an order is reported as unpriceable.
+    """
     return F.aggregate(
         items,
         _bigint(0),
-        lambda acc, it: acc + (it["unit_price"] * it["quantity"] - it["discount"]),
+        lambda acc, it: F.try_add(acc, F.try_subtract(F.try_multiply(it["unit_price"], it["quantity"]), it["discount"])),
     )
 
 

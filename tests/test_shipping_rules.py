@@ -207,3 +207,9 @@ def test_cap_changes_only_the_total_and_rounding_is_half_even(spark):
     assert r["raw_total"] == Decimal("390000.00") and r["total_shipping_fee"] == 200000 and r["capped"]
     halves = spark.createDataFrame([(Decimal("2.5"),), (Decimal("3.5"),)], "x decimal(20,2)")
     assert [x[0] for x in halves.select(F.bround("x", 0)).collect()] == [Decimal("2"), Decimal("4")]
+
+
+def test_overflow_marks_the_order_instead_of_failing(spark):
+    huge = 4_000_000_000_000_000_000
+    got = _priced(spark, [order(0, [item(grams=huge, qty=4)]), order(1, [item(price=huge, qty=4)]), order(2)])
+    assert got[0]["status"] == "error" and got[1]["status"] == "error" and got[2]["status"] == "ok"
