@@ -111,6 +111,27 @@ ranked AS (
 SELECT batch_file, line_no, fault, item_pos FROM ranked WHERE r = 1
 """
 
+# Re-delivered files against their originals, line by line.
+REDELIVERED_BATCH_FILES = """
+WITH files AS (SELECT batch_file, count(*) AS n, min(received_at) AS received_at FROM order_batches GROUP BY batch_file),
+redo AS (
+    SELECT batch_file AS redo_file, left(batch_file, length(batch_file) - length('-redo.json')) || '.json' AS original_file,
+           n AS redo_records, received_at AS redo_at
+    FROM files WHERE suffix(batch_file, '-redo.json')
+),
+matching AS (
+    SELECT r.redo_file, count(*) AS m
+    FROM redo r JOIN order_batches a ON a.batch_file = r.redo_file
+    JOIN order_batches b ON b.batch_file = r.original_file AND b.line_no = a.line_no AND b.body = a.body
+    GROUP BY r.redo_file
+)
+SELECT r.redo_file, r.original_file, f.batch_file IS NOT NULL AS original_found, r.redo_records,
+       coalesce(f.n, 0) AS original_records, coalesce(m.m, 0) AS matching_records,
+       coalesce(m.m, 0) = r.redo_records AND coalesce(m.m, 0) = coalesce(f.n, 0) AS identical,
+       (epoch_us(r.redo_at) - epoch_us(f.received_at)) / 3600000000 AS hours_later
+FROM redo r LEFT JOIN files f ON f.batch_file = r.original_file LEFT JOIN matching m USING (redo_file)
+"""
+
 STATEMENTS = {
     "order_validation": ORDER_VALIDATION,
     "orders_json_scan": ORDERS_JSON_SCAN,
@@ -118,4 +139,5 @@ STATEMENTS = {
     "price_orders_stream": PRICE_ORDER_BATCHES,
     "batch_file_summary": BATCH_FILE_SUMMARY,
     "rejected_batch_files": REJECTED_BATCH_FILES,
+    "redelivered_batch_files": REDELIVERED_BATCH_FILES,
 }

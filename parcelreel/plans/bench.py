@@ -109,3 +109,10 @@ def approx_top_actors(
     acting = Dumps(spark, tables_dir).title_principals.where(F.col("category").isin(list(cfg.categories)))
     top = acting.select(F.expr(f"approx_top_k(nconst, {k}, {max(tracked, k)})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("nconst"), F.col("count").cast("double").alias("est_rows"))
+
+
+def request_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated rows, warm-ups, malformed pairs and logging delays per run and profile."""
+    from parcelreel.operators.quality import request_log_quality as report
+
+    return report(Dumps(spark, tables_dir).costar_requests)

@@ -375,6 +375,23 @@ comp(nconst, label) USING KEY (nconst) AS (
 SELECT nconst, label AS component, count(*) OVER (PARTITION BY label) AS component_size FROM comp
 """
 
+# Repeated rows, warm-ups, malformed pairs and logging delays per run and profile.
+REQUEST_LOG_QUALITY = """
+WITH d AS (SELECT DISTINCT * FROM costar_requests),
+logged AS (SELECT run_id, profile, count(*) AS log_rows FROM costar_requests GROUP BY run_id, profile),
+q AS (
+    SELECT run_id, profile, count(*) AS requests, count(*) FILTER (WHERE warmup) AS warmup_requests,
+           count(*) FILTER (WHERE NOT coalesce(regexp_full_match(actor1, 'nm[0-9]{1,12}')
+                                               AND regexp_full_match(actor2, 'nm[0-9]{1,12}'), false)) AS malformed_pairs,
+           count(*) FILTER (WHERE (epoch_us(logged_at) - epoch_us(sent_at)) / 1000000 > 60) AS late_logged,
+           max((epoch_us(logged_at) - epoch_us(sent_at)) / 1000000) AS max_log_delay_s
+    FROM d GROUP BY run_id, profile
+)
+SELECT l.run_id, l.profile, l.log_rows, q.requests, l.log_rows - q.requests AS repeated_rows, q.warmup_requests,
+       q.malformed_pairs, q.late_logged, q.max_log_delay_s
+FROM logged l JOIN q USING (run_id, profile)
+"""
+
 STATEMENTS = {
     "people_dimension": PEOPLE_DIMENSION,
     "titles_dimension": TITLES_DIMENSION,
@@ -411,4 +428,5 @@ STATEMENTS = {
     "actor_cohorts": ACTOR_COHORTS,
     "costar_distance": COSTAR_DISTANCE,
     "costar_components": COSTAR_COMPONENTS,
+    "request_log_quality": REQUEST_LOG_QUALITY,
 }

@@ -25,6 +25,7 @@ JOBS = {
     "raw_recount": verification.raw_recount,
     "latency_summary": bench.latency_summary,
     "request_status_counts": bench.request_status_counts,
+    "request_log_quality": bench.request_log_quality,
     "actor_cohorts": bench.actor_cohorts,
 }
 
