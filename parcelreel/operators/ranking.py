@@ -30,12 +30,6 @@ _PID = "_rank_pid"
 _LOCAL = "_rank_local"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_global_position(
     df: DataFrame, order: list[Column | str], name: str = "position", num_partitions: int | None = None,
     keep_partition: bool = False,
@@ -46,10 +40,12 @@ def with_global_position(
     With ``keep_partition`` the range partition of each row stays in
     ``_rank_pid``.
     """
-    n = _partitions(df, num_partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Without a fixed count, adaptive execution may merge small neighbouring
+    # range partitions; merged partitions stay in key order.
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
     ordered = (
-        df.repartitionByRange(n, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
