@@ -185,6 +185,40 @@ class Catalog:
 
         return solo_page(self.table("solo_creator_titles"), page, page_size or DEFAULT_CATALOG.default_page_size)
 
+    def person(self, nconst: str) -> DataFrame:
+        """The person's catalog row, or no row. The tables are sorted by id, so the
+        pushed-down equality filter lets Parquet statistics skip most files."""
+        return self.table("people_dimension").where(F.col("nconst") == nconst)
+
+    def filmography(self, nconst: str) -> DataFrame:
+        """The person's acting titles (ascending) and their count, or no row for an unknown id."""
+        return self.table("credit_postings").where(F.col("nconst") == nconst)
+
+    def co_starring(self, actor1: str, actor2: str) -> DataFrame:
+        """Titles two actors share, ranked by title id; raises InvalidPair for a bad pair."""
+        from parcelreel.operators import costars as cs
+        from parcelreel.operators.ranking import with_global_position
+
+        people = self.table("people_dimension").select("nconst")
+        status = cs.classify_pairs(
+            self.spark.createDataFrame([(actor1, actor2)], "actor1 string, actor2 string"),
+            people.where(F.col("nconst").isin([x for x in (actor1, actor2) if x is not None])),
+        ).first()["status"]
+        if status != "valid":
+            raise cs.InvalidPair(status, actor1, actor2)
+        edges = self.table("credit_edges")
+        common = edges.where(F.col("nconst") == actor1).select("tconst").intersect(
+            edges.where(F.col("nconst") == actor2).select("tconst")
+        )
+        titles = self.table("titles_dimension").select(
+            "tconst",
+            F.coalesce("primary_title", F.lit("")).alias("primary_title"),
+            F.coalesce("title_type", F.lit("")).alias("title_type"),
+            "start_year",
+        ).dropDuplicates(["tconst"])
+        ranked = with_global_position(common.join(titles, "tconst"), ["tconst"], "_p")
+        return ranked.select((F.col("_p") + 1).alias("rank"), "tconst", "primary_title", "title_type", "start_year")
+
 
 def open_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
     """Open a finished catalog; a folder without a manifest is an error."""

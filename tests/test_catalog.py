@@ -80,3 +80,21 @@ def test_verification_reports_known_differences_and_corruption(spark, sf001, bui
     out = io.StringIO()
     assert verification.run(spark, sf001, broken, out=out) == 1
     assert "FAIL costar:" in out.getvalue()
+
+
+def test_point_lookups_use_the_sorted_tables(spark, sf001, built):
+    from parcelreel.operators.costars import InvalidPair
+    from parcelreel.plans import costars
+
+    folder, _ = built
+    c = cat.open_catalog(spark, folder)
+    assert c.person("nm0000001").count() == 1 and c.person("nm9999999").count() == 0
+    plan = c.person("nm0000001")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(nconst), EqualTo(nconst,nm0000001)]" in plan
+    film = c.filmography("nm0000002").first()
+    assert film["n_credits"] == len(film["titles"]) > 0
+    served = [tuple(r) for r in c.co_starring("nm0000001", "nm0000002").orderBy("rank").collect()]
+    direct = [tuple(r) for r in costars.co_starring(spark, sf001, "nm0000001", "nm0000002").orderBy("rank").collect()]
+    assert served == direct and served
+    with pytest.raises(InvalidPair):
+        c.co_starring("nm0000001", "nm0000001")
