@@ -73,7 +73,8 @@ def costar_pair_sample(acting_rows: DataFrame, n: int = 5000, seed: int = 42) ->
     hash key. Titles with two or more rows are eligible; n of them are chosen
     by seeded hash, and within each the two rows with the smallest keys form
     the pair. Both steps are partial aggregates, so a title with a huge number
-    of rows is reduced per task before any shuffle.
+    of rows is reduced per task before any shuffle; the tables broadcast here
+    hold one row per chosen title, at most n.
     """
     cols = acting_rows.columns
     copies = acting_rows.groupBy(*cols).agg(F.count("*").alias("_c"))
@@ -85,7 +86,7 @@ def costar_pair_sample(acting_rows: DataFrame, n: int = 5000, seed: int = 42) ->
     )
     first = keyed.groupBy("tconst").agg(F.min(F.struct("_h", "nconst")).alias("_f"))
     second = (
-        keyed.join(first, "tconst")
+        keyed.join(F.broadcast(first), "tconst")
         .where(F.col("_h") > F.col("_f._h"))
         .groupBy("tconst")
         .agg(F.min(F.struct("_h", "nconst")).alias("_s"))
