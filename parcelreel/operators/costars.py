@@ -29,8 +29,12 @@ class InvalidPair(ValueError):
         self.status = status
 
 
-def classify_pairs(pairs: DataFrame, name_basics: DataFrame) -> DataFrame:
-    """Add ``status`` to a table with ``actor1`` and ``actor2`` (precedence as in STATUSES)."""
+def classify_pairs(pairs: DataFrame, name_basics: DataFrame, balanced: bool = True) -> DataFrame:
+    """Add ``status`` to a table with ``actor1`` and ``actor2`` (precedence as in STATUSES).
+
+    ``balanced`` salts people who appear in very many pairs; a handful of
+    pairs does not need it.
+    """
     people = known_ids(name_basics, "nconst")
     k1 = people.select(F.col("nconst").alias("actor1"), F.lit(True).alias("_k1"))
     k2 = people.select(F.col("nconst").alias("actor2"), F.lit(True).alias("_k2"))
@@ -44,7 +48,7 @@ def classify_pairs(pairs: DataFrame, name_basics: DataFrame) -> DataFrame:
         .when(F.col("actor1") == F.col("actor2"), "same_actor")
         .otherwise("valid")
     )
-    heavy = heavy_keys_of(pairs, ["actor1", "actor2"])
+    heavy = heavy_keys_of(pairs, ["actor1", "actor2"]) if balanced else {"actor1": [], "actor2": []}
     with_k1 = balanced_join(pairs, k1, "actor1", "left", keys=heavy["actor1"])
     return balanced_join(with_k1, k2, "actor2", "left", keys=heavy["actor2"]).withColumn("status", status).drop("_k1", "_k2")
 
@@ -116,7 +120,7 @@ def validate_pair(name_basics: DataFrame, actor1: str, actor2: str) -> str:
     pair = spark.createDataFrame([(actor1, actor2)], "actor1 string, actor2 string")
     ids = [x for x in (actor1, actor2) if x is not None]
     people = name_basics.where(F.col("nconst").isin(ids))
-    return classify_pairs(pair, people).select("status").first()["status"]
+    return classify_pairs(pair, people, balanced=False).select("status").first()["status"]
 
 
 def co_starring(name_basics: DataFrame, title_basics: DataFrame, edges: DataFrame, actor1: str, actor2: str) -> DataFrame:

@@ -194,18 +194,28 @@ class Catalog:
         """The person's acting titles (ascending) and their count, or no row for an unknown id."""
         return self.table("credit_postings").where(F.col("nconst") == nconst)
 
-    def co_starring(self, actor1: str, actor2: str) -> DataFrame:
-        """Titles two actors share, ranked by title id; raises InvalidPair for a bad pair."""
+    def co_starring(self, actor1: str, actor2: str, window_limit: int = 1_000_000) -> DataFrame:
+        """Titles two actors share, ranked by title id; raises InvalidPair for a bad pair.
+
+        The answer has at most as many rows as the lighter actor has credits,
+        read from the sorted postings table. Up to ``window_limit`` rows the
+        rank is a single ordered window; beyond it, the range-partitioned
+        numbering spreads the work.
+        """
+        from pyspark.sql import Window
+
         from parcelreel.operators import costars as cs
         from parcelreel.operators.ranking import with_global_position
 
-        people = self.table("people_dimension").select("nconst")
-        status = cs.classify_pairs(
-            self.spark.createDataFrame([(actor1, actor2)], "actor1 string, actor2 string"),
-            people.where(F.col("nconst").isin([x for x in (actor1, actor2) if x is not None])),
-        ).first()["status"]
+        ids = [x for x in (actor1, actor2) if x is not None]
+        status = cs.validate_pair(self.table("people_dimension"), actor1, actor2)
         if status != "valid":
             raise cs.InvalidPair(status, actor1, actor2)
+        counts = {
+            r["nconst"]: r["n_credits"]
+            for r in self.table("credit_postings").where(F.col("nconst").isin(ids)).select("nconst", "n_credits").collect()
+        }
+        bound = min(counts.get(actor1, 0), counts.get(actor2, 0))
         edges = self.table("credit_edges")
         common = edges.where(F.col("nconst") == actor1).select("tconst").intersect(
             edges.where(F.col("nconst") == actor2).select("tconst")
@@ -216,8 +226,12 @@ class Catalog:
             F.coalesce("title_type", F.lit("")).alias("title_type"),
             "start_year",
         ).dropDuplicates(["tconst"])
-        ranked = with_global_position(common.join(titles, "tconst"), ["tconst"], "_p")
-        return ranked.select((F.col("_p") + 1).alias("rank"), "tconst", "primary_title", "title_type", "start_year")
+        found = common.join(titles, "tconst")
+        cols = ["tconst", "primary_title", "title_type", "start_year"]
+        if bound <= window_limit:
+            return found.select(F.row_number().over(Window.orderBy("tconst")).cast("bigint").alias("rank"), *cols)
+        ranked = with_global_position(found, ["tconst"], "_p")
+        return ranked.select((F.col("_p") + 1).alias("rank"), *cols)
 
 
 def open_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
