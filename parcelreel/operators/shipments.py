@@ -14,13 +14,17 @@ forming one shipment) in order of each seller's first item.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions import clock, tariff as rules
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 
+# Published unrounded fees; the exact type carries enough scale for any factor.
 FEE_TYPE = "decimal(20,2)"
+EXACT_TYPE = "decimal(30,10)"
 
 
 def _bigint(v: int) -> Column:
@@ -91,8 +95,10 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     unparseable makes that shipment's fee null and the order an 'error';
     values of branches not taken never matter.
     """
-    factor = F.lit(tariff.night_factor).cast("decimal(3,1)")
-    one = F.lit(1).cast("decimal(3,1)")
+    # The night factor keeps its exact decimal value; fees are computed exactly
+    # and rounded half to even from that exact value.
+    factor = F.lit(Decimal(tariff.night_factor))
+    one = F.lit(Decimal(1))
     # The destination city never affects the price (the tier does), so it is not read.
     df = (
         orders.drop("destination_city")
@@ -114,36 +120,39 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
             * F.when(F.col("night"), factor).otherwise(one)
             + F.col("payment_fee")
         )
-        raw = (
+        exact = (
             F.when(F.col("free").isNull(), F.lit(None))
             .when(F.col("free"), F.lit(0))
             .when(s["bulky"], F.lit(tariff.bulky_fee))
             .when(wfee.isNull() | F.col("local_time").isNull(), F.lit(None))
             .otherwise(formula)
-        ).cast(FEE_TYPE)
+        ).cast(EXACT_TYPE)
         kept = ["shipment_no", "seller_id", "first_pos", "n_items", "item_positions",
                 "weight_grams", "n_bulky_items", "bulky"]
         return F.struct(
             *[s[k].alias(k) for k in kept],
             wfee.alias("weight_fee"),
-            raw.alias("raw_fee"),
-            F.bround(raw, 0).cast("bigint").alias("shipping_fee"),
+            exact.alias("exact_fee"),
+            exact.cast(FEE_TYPE).alias("raw_fee"),
+            F.bround(exact, 0).cast("bigint").alias("shipping_fee"),
         )
 
     df = df.withColumn("shipments", F.transform(shipments_of(F.col("items")), fee))
-    ok = has_items(F.col("items")) & ~F.exists(F.col("shipments"), lambda s: s["raw_fee"].isNull())
-    raw_total = F.aggregate(
+    ok = has_items(F.col("items")) & ~F.exists(F.col("shipments"), lambda s: s["exact_fee"].isNull())
+    exact_total = F.aggregate(
         F.col("shipments"),
-        F.lit(0).cast(FEE_TYPE),
-        lambda acc, s: (acc + s["raw_fee"]).cast(FEE_TYPE),
+        F.lit(0).cast(EXACT_TYPE),
+        lambda acc, s: (acc + s["exact_fee"]).cast(EXACT_TYPE),
     )
-    rounded = F.bround(F.col("raw_total"), 0).cast("bigint")
+    rounded = F.bround(F.col("_exact_total"), 0).cast("bigint")
     priced = (
         df.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("error")))
-        .withColumn("raw_total", F.when(ok, raw_total))
+        .withColumn("_exact_total", F.when(ok, exact_total))
+        .withColumn("raw_total", F.col("_exact_total").cast(FEE_TYPE))
         .withColumn("n_shipments", F.when(ok, F.size("shipments")))
         .withColumn("total_shipping_fee", F.when(ok, F.least(rounded, _bigint(tariff.order_cap))))
         .withColumn("capped", F.when(ok, rounded > tariff.order_cap))
+        .drop("_exact_total")
     )
     return evaluate_once(priced)
 
