@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreel.operators.skew import balanced_join, heavy_keys
+from parcelreel.operators.skew import balanced_join, heavy_keys_of
 from parcelreel.workspace import checkpoint_root
 
 
@@ -32,11 +32,15 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     the component minimum.
     """
     e = _persist(edges.select("nconst", "tconst").distinct())
-    heavy = heavy_keys(e, "nconst")
+    heavy = heavy_keys_of(e, ["nconst", "tconst"])
     labels = _persist(e.select("nconst").distinct().withColumn("label", F.col("nconst")))
     for _ in range(max_iterations):
-        title_label = balanced_join(e, labels, "nconst", keys=heavy).groupBy("tconst").agg(F.min("label").alias("tlabel"))
-        person = e.join(title_label, "tconst").groupBy("nconst").agg(F.min("tlabel").alias("label"))
+        title_label = (
+            balanced_join(e, labels, "nconst", keys=heavy["nconst"]).groupBy("tconst").agg(F.min("label").alias("tlabel"))
+        )
+        person = (
+            balanced_join(e, title_label, "tconst", keys=heavy["tconst"]).groupBy("nconst").agg(F.min("tlabel").alias("label"))
+        )
         jump = person.select(F.col("nconst").alias("label"), F.col("label").alias("_ll"))
         person = person.join(jump, "label", "left").select(
             "nconst", F.least("label", F.coalesce("_ll", "label")).alias("label")
@@ -58,7 +62,7 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int = 10_000) -> Data
     """(nconst, hops) for every person reachable from ``source``; breadth-first over titles."""
     spark = edges.sparkSession
     e = _persist(edges.select("nconst", "tconst").distinct())
-    heavy = heavy_keys(e, "nconst")
+    heavy = heavy_keys_of(e, ["nconst", "tconst"])
     start = e.where(F.col("nconst") == source).select("nconst").distinct()
     visited = _persist(start.withColumn("hops", F.lit(0)))
     if visited.limit(1).count() == 0:
@@ -66,14 +70,14 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int = 10_000) -> Data
     frontier = visited.select("nconst")
     seen_titles = spark.createDataFrame([], "tconst string")
     for hop in range(1, max_hops + 1):
-        titles = balanced_join(e, frontier, "nconst", "left_semi", keys=heavy).select("tconst").distinct().join(
+        titles = balanced_join(e, frontier, "nconst", "left_semi", keys=heavy["nconst"]).select("tconst").distinct().join(
             seen_titles, "tconst", "left_anti"
         )
         titles = _persist(titles)
         if titles.limit(1).count() == 0:
             break
         seen_titles = _persist(seen_titles.unionByName(titles))
-        reached = e.join(titles, "tconst", "left_semi").select("nconst").distinct().join(
+        reached = balanced_join(e, titles, "tconst", "left_semi", keys=heavy["tconst"]).select("nconst").distinct().join(
             visited, "nconst", "left_anti"
         )
         reached = _persist(reached)
