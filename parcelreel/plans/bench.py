@@ -80,7 +80,7 @@ def bench_pair_pools(
     for p in parts[1:]:
         pools = pools.unionByName(p)
     target = out_dir or fresh_folder(spark, "bench-pairs")
-    pools.repartition("profile").sortWithinPartitions("profile", "draw").write.mode("overwrite").partitionBy(
+    pools.repartition("profile").sortWithinPartitions("profile", "draw").write.partitionBy(
         "profile"
     ).parquet(target)
     return spark.read.parquet(target).select("profile", "draw", "actor1", "actor2")

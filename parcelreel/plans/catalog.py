@@ -1,16 +1,21 @@
 """The curated credits catalog: build it from the dumps, describe it, open it.
 
 A build checks that all four dumps exist, then writes the people, titles, solo
-creators, credit edges and postings tables, each range-partitioned and sorted
-by its natural id so Parquet min/max statistics let a point lookup skip most
-files. The manifest (parameters and ten statistics) is written last; a catalog
-without one is unfinished, cannot be opened, and is rebuilt from scratch.
+creators, credit edges and postings tables into a new folder of its own
+(``builds/<build id>/``), each range-partitioned and sorted by its natural id
+so Parquet min/max statistics let a point lookup skip most files. The manifest
+(parameters and ten statistics) is written last, as ``_manifests/<build id>``.
+Opening a catalog takes the newest finished manifest; a catalog folder without
+one is unfinished and cannot be opened. A build that stopped half way leaves
+its folder behind and the next build starts a fresh one: nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -67,12 +72,34 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
-def manifest_path(catalog_dir: str) -> str:
-    return catalog_dir.rstrip("/") + "/_manifest"
+def _manifests(catalog_dir: str) -> str:
+    return catalog_dir.rstrip("/") + "/_manifests"
 
 
-def _table_path(catalog_dir: str, name: str) -> str:
-    return f"{catalog_dir.rstrip('/')}/{name}"
+def _build_dir(catalog_dir: str, build_id: str) -> str:
+    return f"{catalog_dir.rstrip('/')}/builds/{build_id}"
+
+
+def _table_path(build_dir: str, name: str) -> str:
+    return f"{build_dir.rstrip('/')}/{name}"
+
+
+def finished_builds(spark: SparkSession, catalog_dir: str) -> list[str]:
+    """Ids of the builds whose manifest was written completely, oldest first."""
+    fs, root = _path(spark, _manifests(catalog_dir))
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        p = status.getPath()
+        if status.isDirectory() and fs.exists(p.suffix("/_SUCCESS")):
+            ids.append(p.getName())
+    return sorted(ids)
+
+
+def _new_build_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def require_inputs(spark: SparkSession, tables_dir: str) -> None:
@@ -85,7 +112,7 @@ def require_inputs(spark: SparkSession, tables_dir: str) -> None:
 
 
 def _write_sorted(df: DataFrame, key: str, path: str) -> None:
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(key).sortWithinPartitions(key).write.parquet(path)
 
 
 def build(
@@ -93,12 +120,14 @@ def build(
 ) -> DataFrame:
     """Build the catalog into ``catalog_dir`` unless a finished build is there.
 
-    Returns (table_name, n_rows) for every written table.
+    Returns (table_name, n_rows) for every table of the newest finished build.
     """
     require_inputs(spark, tables_dir)
-    if force or not exists(spark, manifest_path(catalog_dir)):
+    if force or not finished_builds(spark, catalog_dir):
         started = time.time()
         built_at = dt.datetime.now(dt.timezone.utc)
+        build_id = _new_build_id()
+        folder = _build_dir(catalog_dir, build_id)
         names = read_table(spark, tables_dir, "name_basics")
         titles = read_table(spark, tables_dir, "title_basics")
         crew = read_table(spark, tables_dir, "title_crew")
@@ -111,13 +140,13 @@ def build(
         }
         # The four tables depend only on the dumps: write them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(catalog_dir, name))
+            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(folder, name))
                        for name, key in TABLES[:4]]
             for f in futures:
                 f.result()
-        edges = spark.read.parquet(_table_path(catalog_dir, "credit_edges"))
-        _write_sorted(cr.credit_postings(edges, names), "nconst", _table_path(catalog_dir, "credit_postings"))
-        stats = _statistics(spark, catalog_dir, names, titles, crew, cfg)
+        edges = spark.read.parquet(_table_path(folder, "credit_edges"))
+        _write_sorted(cr.credit_postings(edges, names), "nconst", _table_path(folder, "credit_postings"))
+        stats = _statistics(spark, folder, names, titles, crew, cfg)
         row = stats.select(
             F.lit(parcelreel.__version__).alias("version"),
             F.lit(built_at).alias("built_at"),
@@ -128,16 +157,16 @@ def build(
             F.array(*[F.lit(c) for c in cfg.categories]).alias("categories"),
             *[c for c in stats.columns],
         )
-        row.coalesce(1).write.mode("overwrite").json(manifest_path(catalog_dir))
-    return table_counts(spark, catalog_dir)
+        row.coalesce(1).write.json(f"{_manifests(catalog_dir)}/{build_id}")
+    return open_catalog(spark, catalog_dir).table_counts()
 
 
-def _statistics(spark, catalog_dir, names, titles, crew, cfg) -> DataFrame:
+def _statistics(spark, build_dir, names, titles, crew, cfg) -> DataFrame:
     """The ten build statistics, read from the written tables where they hold the answer."""
     from parcelreel.operators.scalars import side_by_side
 
-    solo = spark.read.parquet(_table_path(catalog_dir, "solo_creator_titles"))
-    postings = spark.read.parquet(_table_path(catalog_dir, "credit_postings"))
+    solo = spark.read.parquet(_table_path(build_dir, "solo_creator_titles"))
+    postings = spark.read.parquet(_table_path(build_dir, "credit_postings"))
     before_alive = (
         cr.solo_crew_filter(crew)
         .join(cr.known_ids(titles, "tconst"), "tconst", "left_semi")
@@ -156,29 +185,28 @@ def _statistics(spark, catalog_dir, names, titles, crew, cfg) -> DataFrame:
     )
 
 
-def table_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """(table_name, n_rows) of the written catalog tables."""
-    rows = None
-    for name, _ in TABLES:
-        c = spark.read.parquet(_table_path(catalog_dir, name)).agg(F.count("*").alias("n_rows"))
-        c = c.select(F.lit(name).alias("table_name"), "n_rows")
-        rows = c if rows is None else rows.unionByName(c)
-    return rows
-
-
 @dataclass
 class Catalog:
-    """An opened, finished catalog."""
+    """An opened, finished catalog build."""
 
     spark: SparkSession
     folder: str
+    manifest_dir: str
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(_table_path(self.folder, name))
 
     @property
     def manifest(self) -> DataFrame:
-        return self.spark.read.schema(MANIFEST).json(manifest_path(self.folder))
+        return self.spark.read.schema(MANIFEST).json(self.manifest_dir)
+
+    def table_counts(self) -> DataFrame:
+        """(table_name, n_rows) of the build's tables."""
+        rows = None
+        for name, _ in TABLES:
+            c = self.table(name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+            rows = c if rows is None else rows.unionByName(c)
+        return rows
 
     def solo_page(self, page: int = 1, page_size: int | None = None):
         from parcelreel.plans.paging import solo_page
@@ -235,10 +263,12 @@ class Catalog:
 
 
 def open_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
-    """Open a finished catalog; a folder without a manifest is an error."""
-    if not exists(spark, manifest_path(catalog_dir)):
-        raise CatalogNotReady(f"no manifest in {catalog_dir}: the build did not finish")
-    return Catalog(spark, catalog_dir)
+    """Open the newest finished build; a folder without a finished manifest is an error."""
+    builds = finished_builds(spark, catalog_dir)
+    if not builds:
+        raise CatalogNotReady(f"no finished manifest in {catalog_dir}: no build has completed")
+    latest = builds[-1]
+    return Catalog(spark, _build_dir(catalog_dir, latest), f"{_manifests(catalog_dir)}/{latest}")
 
 
 def catalog_build(spark: SparkSession, tables_dir: str, catalog_dir: str | None = None, force: bool = False) -> DataFrame:

@@ -8,10 +8,11 @@ micro-batch, and recomputes the exact summary of the (run, profile) groups
 that the micro-batch touched. The current summary of a group is its most
 recent recomputation.
 
-Exactly once: every micro-batch writes under its own batch id with overwrite,
-so a replay after a restart replaces its output; reading the counted rows
-deduplicates request ids again, so even copies separated by more than the
-watermark count once.
+Exactly once: each attempt at a micro-batch writes to folders of its own and
+is then committed (see ``streaming.commits``); readers take one committed
+attempt per micro-batch, and nothing is overwritten or deleted. Reading the
+counted rows deduplicates request ids again, so even copies separated by more
+than the watermark count once.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelreel.operators import latency
+from parcelreel.streaming import commits
 from parcelreel.sources.tables import COSTAR_REQUESTS
 
 GROUP = latency.GROUP
@@ -28,7 +30,10 @@ GROUP = latency.GROUP
 
 def _folders(state_dir: str) -> dict[str, str]:
     root = state_dir.rstrip("/")
-    return {"rows": f"{root}/counted", "summary": f"{root}/summary", "checkpoint": f"{root}/_checkpoint"}
+    return {
+        "rows": f"{root}/counted", "summary": f"{root}/summary",
+        "commits": f"{root}/_commits", "checkpoint": f"{root}/_checkpoint",
+    }
 
 
 def start(
@@ -56,17 +61,19 @@ def start(
     names = [c.name for c in COSTAR_REQUESTS.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written = f"{f['rows']}/batch_id={batch_id}"
-        batch.select(*names).write.mode("overwrite").parquet(written)
+        attempt = commits.new_attempt()
+        written = commits.attempt_path(f["rows"], batch_id, attempt)
+        batch.select(*names).write.parquet(written)
         touched = spark.read.parquet(written).select(*[F.col(g).alias("_t_" + g) for g in GROUP]).distinct()
-        everything = spark.read.parquet(f["rows"]).select(*names)
+        this = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        everything = commits.committed(spark, f["rows"], f["commits"], this).select(*names)
         mine = everything.join(touched, [F.col(g).eqNullSafe(F.col("_t_" + g)) for g in GROUP], "left_semi")
         (
             latency.latency_summary(mine)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{f['summary']}/at={batch_id}")
+            .withColumn("at", F.lit(batch_id).cast("bigint"))
+            .write.parquet(commits.attempt_path(f["summary"], batch_id, attempt))
         )
+        commits.record_commit(spark, f["commits"], batch_id, attempt)
 
     writer = counted.writeStream.foreachBatch(handle).option("checkpointLocation", f["checkpoint"])
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -74,7 +81,8 @@ def start(
 
 
 def summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current summary: the latest recomputation of every (run, profile)."""
-    s = spark.read.parquet(_folders(state_dir)["summary"])
-    latest = F.max("batch_id").over(Window.partitionBy(*GROUP))
-    return s.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id", "at")
+    """The current summary: the latest committed recomputation of every (run, profile)."""
+    f = _folders(state_dir)
+    s = commits.committed(spark, f["summary"], f["commits"])
+    latest = F.max("at").over(Window.partitionBy(*GROUP))
+    return s.withColumn("_latest", latest).where(F.col("at") == F.col("_latest")).drop("_latest", "at", "batch_id", "attempt")

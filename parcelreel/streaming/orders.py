@@ -7,10 +7,10 @@ quarantines faulty ones with their first fault and prices the orders of the
 others exactly like the batch job.
 
 Exactly once: the stream's checkpoint records which source files each
-micro-batch covered, and each micro-batch writes its results under its own
-batch id with overwrite, so a micro-batch replayed after a crash replaces its
-earlier partial output instead of adding to it. Nothing depends on arrival
-time, so late records are priced like any other.
+micro-batch covered; each attempt at a micro-batch writes to a folder of its
+own and is then committed (see ``streaming.commits``), and readers take one
+committed attempt per micro-batch. Nothing is overwritten or deleted. Nothing
+depends on arrival time, so late records are priced like any other.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelreel.plans.batches import RESULT, price_records
+from parcelreel.streaming import commits
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 from parcelreel.sources import order_records as rec
 from parcelreel.sources.tables import ORDER_BATCHES
@@ -26,7 +27,10 @@ from parcelreel.sources.tables import ORDER_BATCHES
 
 def _folders(state_dir: str) -> dict[str, str]:
     root = state_dir.rstrip("/")
-    return {"results": f"{root}/results", "quarantine": f"{root}/quarantine", "checkpoint": f"{root}/_checkpoint"}
+    return {
+        "results": f"{root}/results", "quarantine": f"{root}/quarantine",
+        "commits": f"{root}/_commits", "checkpoint": f"{root}/_checkpoint",
+    }
 
 
 def start(
@@ -46,8 +50,10 @@ def start(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*[c.name for c in ORDER_BATCHES.fields])
-        rec.faulty_files(batch).write.mode("overwrite").parquet(f"{f['quarantine']}/batch_id={batch_id}")
-        price_records(batch, tariff).write.mode("overwrite").parquet(f"{f['results']}/batch_id={batch_id}")
+        attempt = commits.new_attempt()
+        rec.faulty_files(batch).write.parquet(commits.attempt_path(f["quarantine"], batch_id, attempt))
+        price_records(batch, tariff).write.parquet(commits.attempt_path(f["results"], batch_id, attempt))
+        commits.record_commit(spark, f["commits"], batch_id, attempt)
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", f["checkpoint"])
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -55,10 +61,12 @@ def start(
 
 
 def results(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All priced rows written so far, keyed by (batch_file, line_no)."""
-    return spark.read.schema(RESULT).parquet(_folders(state_dir)["results"]).select(*[c.name for c in RESULT.fields])
+    """All priced rows committed so far, keyed by (batch_file, line_no)."""
+    f = _folders(state_dir)
+    return commits.committed(spark, f["results"], f["commits"]).select(*[c.name for c in RESULT.fields])
 
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected batch files with the line and kind of their first fault."""
-    return spark.read.parquet(_folders(state_dir)["quarantine"]).select("batch_file", "line_no", "fault", "item_pos")
+    f = _folders(state_dir)
+    return commits.committed(spark, f["quarantine"], f["commits"]).select("batch_file", "line_no", "fault", "item_pos")

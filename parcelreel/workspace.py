@@ -7,7 +7,6 @@ without that setting (a developer laptop, a test) gets a fresh temporary one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,9 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared checkpoint folder for one job run."""
+    """The path of a new, unused folder under the shared checkpoint folder for one job run.
+
+    The folder is not created; the job that writes there creates it.
+    """
     root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return root.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"

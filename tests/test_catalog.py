@@ -51,12 +51,14 @@ def test_finished_build_is_skipped_unless_forced(spark, sf001, built):
 
 def test_unfinished_build_cannot_be_opened_and_is_rebuilt(spark, sf001, tmp_path):
     folder = str(tmp_path / "c")
-    cat.build(spark, sf001, folder)
-    shutil.rmtree(os.path.join(folder, "_manifest"))
+    partial = os.path.join(folder, "builds", "00000000T000000000000-stopped", "people_dimension")
+    spark.range(3).write.parquet(partial)
     with pytest.raises(cat.CatalogNotReady):
         cat.open_catalog(spark, folder)
     cat.build(spark, sf001, folder)
-    assert cat.open_catalog(spark, folder).manifest.count() == 1
+    opened = cat.open_catalog(spark, folder)
+    assert opened.manifest.count() == 1 and "stopped" not in opened.folder
+    assert os.path.exists(partial)
 
 
 def test_missing_input_fails_before_writing(spark, tmp_path):
@@ -74,9 +76,11 @@ def test_verification_reports_known_differences_and_corruption(spark, sf001, bui
     assert pairs and all(r["ok"] for r in pairs)
     broken = str(tmp_path / "broken")
     shutil.copytree(folder, broken)
-    edges = spark.read.parquet(os.path.join(folder, "credit_edges"))
+    build = cat.open_catalog(spark, broken).folder
+    edges = spark.read.parquet(os.path.join(cat.open_catalog(spark, folder).folder, "credit_edges"))
     busiest = edges.groupBy("nconst").count().orderBy(F.desc("count")).first()["nconst"]
-    edges.where(F.col("nconst") != busiest).write.mode("overwrite").parquet(os.path.join(broken, "credit_edges"))
+    # Deliberately corrupted catalog, made up for the test: the busiest actor's credits are dropped.
+    edges.where(F.col("nconst") != busiest).write.mode("overwrite").parquet(os.path.join(build, "credit_edges"))
     out = io.StringIO()
     assert verification.run(spark, sf001, broken, out=out) == 1
     assert "FAIL costar:" in out.getvalue()
