@@ -51,14 +51,18 @@ def titles_dimension(title_basics: DataFrame) -> DataFrame:
 
 
 def served_titles(title_basics: DataFrame) -> DataFrame:
-    """Titles as served: one row per tconst (copies collapse), missing text as ''."""
+    """Titles as served: one row per tconst, missing text as ''.
+
+    Dump rows sharing a tconst are identical copies, so a distinct over the
+    served columns collapses them (a hash aggregate, unlike keeping a first row).
+    """
     t = titles_dimension(title_basics)
     return t.select(
         "tconst",
         serve_text("primary_title").alias("primary_title"),
         serve_text("title_type").alias("title_type"),
         "start_year",
-    ).dropDuplicates(["tconst"])
+    ).distinct()
 
 
 def known_ids(df: DataFrame, col: str) -> DataFrame:
@@ -75,14 +79,16 @@ def alive_condition(birth: Column, death: Column, cfg: CatalogConfig) -> Column:
 
 
 def alive_people(name_basics: DataFrame, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
-    """One row per person with a row that has no death year and a plausible birth year."""
+    """One row per person with a row that has no death year and a plausible birth year.
+
+    Dump rows sharing an nconst are identical copies, so a distinct over the
+    kept columns leaves one row per person.
+    """
     p = people_dimension(name_basics)
-    chosen = F.min(F.struct("primary_name", "birth_year"))
     return (
         p.where(alive_condition(F.col("birth_year"), F.col("death_year"), cfg))
-        .groupBy("nconst")
-        .agg(chosen.alias("_p"))
-        .select("nconst", "_p.primary_name", "_p.birth_year")
+        .select("nconst", "primary_name", "birth_year")
+        .distinct()
     )
 
 
@@ -220,7 +226,7 @@ def person_filmography(edges: DataFrame, title_basics: DataFrame) -> DataFrame:
 def person_lookup(requests: DataFrame, name_basics: DataFrame) -> DataFrame:
     """Every distinct actor id of the request log resolved to a person and name, or not."""
     ids = requests.select(F.explode(F.array("actor1", "actor2")).alias("id")).where(F.col("id").isNotNull()).distinct()
-    people = name_basics.select(F.col("nconst").alias("id"), serve_text("primaryName").alias("_name")).dropDuplicates(["id"])
+    people = name_basics.select(F.col("nconst").alias("id"), serve_text("primaryName").alias("_name")).distinct()
     joined = ids.join(people.withColumn("_known", F.lit(True)), "id", "left")
     return joined.select("id", F.coalesce("_known", F.lit(False)).alias("known"), F.col("_name").alias("primary_name"))
 

@@ -253,7 +253,7 @@ class Catalog:
             F.coalesce("primary_title", F.lit("")).alias("primary_title"),
             F.coalesce("title_type", F.lit("")).alias("title_type"),
             "start_year",
-        ).dropDuplicates(["tconst"])
+        ).distinct()
         found = common.join(titles, "tconst")
         cols = ["tconst", "primary_title", "title_type", "start_year"]
         if bound <= window_limit:
