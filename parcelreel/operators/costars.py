@@ -17,6 +17,7 @@ from parcelreel.operators.credits import credit_counts, known_ids, served_titles
 from parcelreel.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from parcelreel.operators.ranking import with_global_position
 from parcelreel.operators.skew import balanced_join, heavy_keys_of
+from parcelreel.workspace import checkpoint_root
 
 STATUSES = ("malformed", "unknown_actor1", "unknown_actor2", "same_actor", "valid")
 
@@ -87,8 +88,14 @@ def shared_titles(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def co_starring_batch(requests: DataFrame, name_basics: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per distinct request: status, number of shared titles and the smallest one."""
-    v = pair_validation(requests, name_basics)
+    """Per distinct request: status, number of shared titles and the smallest one.
+
+    The validated requests are used four times (pair list, heavy-key passes,
+    the join back), so they are checkpointed once to the shared folder instead
+    of re-reading and re-validating the log each time.
+    """
+    checkpoint_root(requests.sparkSession)
+    v = pair_validation(requests, name_basics).checkpoint(eager=True)
     valid = v.where(F.col("status") == "valid")
     pairs = valid.select(
         F.least("actor1", "actor2").alias("a"), F.greatest("actor1", "actor2").alias("b")
