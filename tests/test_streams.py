@@ -11,6 +11,7 @@ from parcelreel.streaming import commits
 from parcelreel.streaming import latency as latency_stream
 from parcelreel.streaming import orders as order_stream
 
+# An order record made up for the tests.
 GOOD = {"order_id": "ORD-1", "created_at": "2026-03-14T23:20:00+03:30", "city_tier": "other", "membership": "regular",
         "payment_method": "cash_on_delivery",
         "items": [{"seller_id": "SL-1", "is_bulky": False, "weight_grams": 1600, "unit_price": 1000, "quantity": 1, "discount": 0}]}
