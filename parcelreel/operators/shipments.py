@@ -4,7 +4,9 @@ An order is one row whose ``items`` array holds all of its line items, so every
 per-order and per-shipment quantity is computed inside that row with Spark's
 higher-order array functions. Pricing therefore needs no shuffle at all: it is
 a map-only plan that scales with the number of orders and is immune to hot
-sellers, whose items are spread over many orders. Per-seller and per-day
+sellers, whose items are spread over many orders. Each shipment filters its
+order's items, so the work per order grows with items x sellers; an order is a
+cart of a few dozen items at most. Per-seller and per-day
 reports aggregate the priced rows afterwards with partial (map-side)
 aggregation.
 
@@ -116,7 +118,7 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     def fee(s: Column) -> Column:
         wfee = rules.weight_fee(s["weight_grams"], tariff)
         formula = (
-            (F.col("base_fee") + wfee).cast("decimal(20,0)")
+            F.try_add(F.col("base_fee"), wfee).cast("decimal(20,0)")
             * F.when(F.col("night"), factor).otherwise(one)
             + F.col("payment_fee")
         )
@@ -126,15 +128,15 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
             .when(s["bulky"], F.lit(tariff.bulky_fee))
             .when(wfee.isNull() | F.col("local_time").isNull(), F.lit(None))
             .otherwise(formula)
-        ).cast(EXACT_TYPE)
+        ).try_cast(EXACT_TYPE)
         kept = ["shipment_no", "seller_id", "first_pos", "n_items", "item_positions",
                 "weight_grams", "n_bulky_items", "bulky"]
         return F.struct(
             *[s[k].alias(k) for k in kept],
             wfee.alias("weight_fee"),
             exact.alias("exact_fee"),
-            exact.cast(FEE_TYPE).alias("raw_fee"),
-            F.bround(exact, 0).cast("bigint").alias("shipping_fee"),
+            exact.try_cast(FEE_TYPE).alias("raw_fee"),
+            F.bround(exact, 0).try_cast("bigint").alias("shipping_fee"),
         )
 
     df = df.withColumn("shipments", F.transform(shipments_of(F.col("items")), fee))
@@ -142,13 +144,13 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     exact_total = F.aggregate(
         F.col("shipments"),
         F.lit(0).cast(EXACT_TYPE),
-        lambda acc, s: (acc + s["exact_fee"]).cast(EXACT_TYPE),
+        lambda acc, s: F.try_add(acc, s["exact_fee"]).try_cast(EXACT_TYPE),
     )
-    rounded = F.bround(F.col("_exact_total"), 0).cast("bigint")
+    rounded = F.bround(F.col("_exact_total"), 0).try_cast("bigint")
     priced = (
         df.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("error")))
         .withColumn("_exact_total", F.when(ok, exact_total))
-        .withColumn("raw_total", F.col("_exact_total").cast(FEE_TYPE))
+        .withColumn("raw_total", F.col("_exact_total").try_cast(FEE_TYPE))
         .withColumn("n_shipments", F.when(ok, F.size("shipments")))
         .withColumn("total_shipping_fee", F.when(ok, F.least(rounded, _bigint(tariff.order_cap))))
         .withColumn("capped", F.when(ok, rounded > tariff.order_cap))
