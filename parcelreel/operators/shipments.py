@@ -4,9 +4,8 @@ An order is one row whose ``items`` array holds all of its line items, so every
 per-order and per-shipment quantity is computed inside that row with Spark's
 higher-order array functions. Pricing therefore needs no shuffle at all: it is
 a map-only plan that scales with the number of orders and is immune to hot
-sellers, whose items are spread over many orders. Each shipment filters its
-order's items, so the work per order grows with items x sellers; an order is a
-cart of a few dozen items at most. Per-seller and per-day
+sellers, whose items are spread over many orders. Within an order, items are
+sorted by seller once, so the work per order is O(k log k) in its item count. Per-seller and per-day
 reports aggregate the priced rows afterwards with partial (map-side)
 aggregation.
 
@@ -40,30 +39,54 @@ def shipments_of(items: Column) -> Column:
     item_positions, weight_grams (null when any weight or quantity is null,
     or when the total does not fit 64 bits),
     n_bulky_items and bulky (a null is_bulky counts as false).
+
+    The items are tagged with their position and sorted by (seller, position);
+    each seller's items then form one contiguous run, found from the points
+    where the seller changes. Work per order is O(k log k) for k items.
     """
-    indexed = F.transform(items, lambda it, pos: F.struct(pos.alias("pos"), it.alias("it")))
-    sellers = F.array_distinct(F.transform(items, lambda it: it["seller_id"]))
+    n = F.size(items)
+    tagged = F.transform(items, lambda it, pos: F.struct(it["seller_id"].alias("s"), pos.alias("pos"), it.alias("it")))
+    ordered = F.array_sort(tagged)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(
+        positions,
+        lambda j: (j == 0) | ~F.get(ordered, j)["s"].eqNullSafe(F.get(ordered, j - 1)["s"]),
+    )
+    runs = F.transform(
+        starts,
+        lambda lo, g: F.slice(ordered, lo + 1, F.coalesce(F.get(starts, g + 1), n) - lo),
+    )
 
-    def shipment(seller: Column, idx: Column) -> Column:
-        mine = F.filter(indexed, lambda e: e["it"]["seller_id"].eqNullSafe(seller))
-        n_bulky = F.size(F.filter(mine, lambda e: e["it"]["is_bulky"]))
+    def summary(run: Column) -> Column:
+        n_bulky = F.size(F.filter(run, lambda e: e["it"]["is_bulky"]))
         weight = F.aggregate(
-            mine,
+            run,
             _bigint(0),
             lambda acc, e: F.try_add(acc, F.try_multiply(e["it"]["weight_grams"], e["it"]["quantity"])),
         )
         return F.struct(
-            (idx + 1).alias("shipment_no"),
-            seller.alias("seller_id"),
-            F.get(mine, 0)["pos"].alias("first_pos"),
-            F.size(mine).alias("n_items"),
-            F.transform(mine, lambda e: e["pos"]).alias("item_positions"),
+            F.get(run, 0)["pos"].alias("first_pos"),
+            F.get(run, 0)["s"].alias("seller_id"),
+            F.size(run).alias("n_items"),
+            F.transform(run, lambda e: e["pos"]).alias("item_positions"),
             weight.alias("weight_grams"),
             n_bulky.alias("n_bulky_items"),
-            (n_bulky > 0).alias("bulky"),
         )
 
-    return F.transform(sellers, shipment)
+    by_first_item = F.array_sort(F.transform(runs, summary))
+    return F.transform(
+        by_first_item,
+        lambda sh, i: F.struct(
+            (i + 1).alias("shipment_no"),
+            sh["seller_id"].alias("seller_id"),
+            sh["first_pos"].alias("first_pos"),
+            sh["n_items"].alias("n_items"),
+            sh["item_positions"].alias("item_positions"),
+            sh["weight_grams"].alias("weight_grams"),
+            sh["n_bulky_items"].alias("n_bulky_items"),
+            (sh["n_bulky_items"] > 0).alias("bulky"),
+        ),
+    )
 
 
 def net_amount_of(items: Column) -> Column:
