@@ -32,29 +32,35 @@ def _bigint(v: int) -> Column:
     return F.lit(v).cast("bigint")
 
 
-def shipments_of(items: Column) -> Column:
-    """Array of shipment structs for an items array, in first-appearance order.
+def with_shipments(orders: DataFrame, items: str = "items", name: str = "shipments") -> DataFrame:
+    """Add the array of shipment structs of every order, in first-appearance order.
 
     Fields: shipment_no (1-based), seller_id, first_pos, n_items,
     item_positions, weight_grams (null when any weight or quantity is null,
-    or when the total does not fit 64 bits),
-    n_bulky_items and bulky (a null is_bulky counts as false).
+    or when the total does not fit 64 bits), n_bulky_items and bulky (a null
+    is_bulky counts as false).
 
     The items are tagged with their position and sorted by (seller, position);
-    each seller's items then form one contiguous run, found from the points
-    where the seller changes. Work per order is O(k log k) for k items.
+    each seller's items then form one contiguous run, found where the seller
+    changes. The sorted array and the run starts are materialised as columns
+    first, because a lambda that refers to an array expression re-evaluates it
+    for every element; with them as columns the work per order is O(k log k)
+    for k items.
     """
     n = F.size(items)
-    tagged = F.transform(items, lambda it, pos: F.struct(it["seller_id"].alias("s"), pos.alias("pos"), it.alias("it")))
-    ordered = F.array_sort(tagged)
+    tagged = F.transform(F.col(items), lambda it, pos: F.struct(it["seller_id"].alias("s"), pos.alias("pos"), it.alias("it")))
+    df = evaluate_once(orders.withColumn("_sorted", F.array_sort(tagged)))
     positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    sorted_items = F.col("_sorted")
     starts = F.filter(
         positions,
-        lambda j: (j == 0) | ~F.get(ordered, j)["s"].eqNullSafe(F.get(ordered, j - 1)["s"]),
+        lambda j: (j == 0) | ~F.get(sorted_items, j)["s"].eqNullSafe(F.get(sorted_items, j - 1)["s"]),
     )
+    df = evaluate_once(df.withColumn("_starts", starts))
+    run_starts = F.col("_starts")
     runs = F.transform(
-        starts,
-        lambda lo, g: F.slice(ordered, lo + 1, F.coalesce(F.get(starts, g + 1), n) - lo),
+        run_starts,
+        lambda lo, g: F.slice(sorted_items, lo + 1, F.coalesce(F.get(run_starts, g + 1), n) - lo),
     )
 
     def summary(run: Column) -> Column:
@@ -74,7 +80,7 @@ def shipments_of(items: Column) -> Column:
         )
 
     by_first_item = F.array_sort(F.transform(runs, summary))
-    return F.transform(
+    shipments = F.transform(
         by_first_item,
         lambda sh, i: F.struct(
             (i + 1).alias("shipment_no"),
@@ -87,6 +93,7 @@ def shipments_of(items: Column) -> Column:
             (sh["n_bulky_items"] > 0).alias("bulky"),
         ),
     )
+    return evaluate_once(df.withColumn(name, shipments).drop("_sorted", "_starts"))
 
 
 def net_amount_of(items: Column) -> Column:
@@ -137,6 +144,9 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
         .withColumn("base_fee", rules.base_fee(F.col("city_tier"), tariff))
         .withColumn("payment_fee", rules.payment_fee(F.col("payment_method"), tariff))
     )
+    # Materialise the order-level values the per-shipment lambda reads, so they
+    # are computed once per order rather than once per shipment.
+    df = with_shipments(evaluate_once(df), name="_base_shipments")
 
     def fee(s: Column) -> Column:
         wfee = rules.weight_fee(s["weight_grams"], tariff)
@@ -162,7 +172,7 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
             F.bround(exact, 0).try_cast("bigint").alias("shipping_fee"),
         )
 
-    df = df.withColumn("shipments", F.transform(shipments_of(F.col("items")), fee))
+    df = df.withColumn("shipments", F.transform(F.col("_base_shipments"), fee)).drop("_base_shipments")
     ok = has_items(F.col("items")) & ~F.exists(F.col("shipments"), lambda s: s["exact_fee"].isNull())
     exact_total = F.aggregate(
         F.col("shipments"),

@@ -36,7 +36,7 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (order, seller) shipment in first-appearance order."""
-    orders = _orders(spark, tables_dir).select("order_pos", ship.shipments_of(F.col("items")).alias("shipments"))
+    orders = ship.with_shipments(_orders(spark, tables_dir).select("order_pos", "items"))
     return ship.shipment_rows(orders).select(
         "order_pos", "first_pos", "shipment_no", "seller_id", "n_items", "item_positions"
     )
@@ -44,13 +44,13 @@ def shipment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipment_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total grams per shipment; null when any weight or quantity is missing."""
-    orders = _orders(spark, tables_dir).select("order_pos", ship.shipments_of(F.col("items")).alias("shipments"))
+    orders = ship.with_shipments(_orders(spark, tables_dir).select("order_pos", "items"))
     return ship.shipment_rows(orders).select("order_pos", "first_pos", "seller_id", "weight_grams")
 
 
 def shipment_bulky(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a shipment holds a bulky item, and how many it holds."""
-    orders = _orders(spark, tables_dir).select("order_pos", ship.shipments_of(F.col("items")).alias("shipments"))
+    orders = ship.with_shipments(_orders(spark, tables_dir).select("order_pos", "items"))
     return ship.shipment_rows(orders).select("order_pos", "first_pos", "seller_id", "bulky", "n_bulky_items")
 
 

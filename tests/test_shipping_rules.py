@@ -213,3 +213,15 @@ def test_overflow_marks_the_order_instead_of_failing(spark):
     huge = 4_000_000_000_000_000_000
     got = _priced(spark, [order(0, [item(grams=huge, qty=4)]), order(1, [item(price=huge, qty=4)]), order(2)])
     assert got[0]["status"] == "error" and got[1]["status"] == "error" and got[2]["status"] == "ok"
+
+
+def test_a_huge_order_is_split_in_near_linear_time(spark):
+    import random
+    import time
+
+    rng = random.Random(3)
+    items = [item(seller=f"S{rng.randrange(3000)}", grams=rng.randrange(2000), price=10) for _ in range(20000)]
+    t0 = time.perf_counter()
+    r = priced_orders(orders(spark, [order(0, items)])).first()
+    assert r["n_shipments"] == len({i[1] for i in items})
+    assert time.perf_counter() - t0 < 60
