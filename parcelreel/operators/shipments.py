@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions import clock, tariff as rules
+from parcelreel.operators.materialize import evaluate_once
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 
 # Published unrounded fees; the exact type carries enough scale for any factor.
@@ -192,17 +193,6 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     return evaluate_once(priced)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Materialise every column of ``df`` in one generator step.
-
-    A filter on a computed column (such as ``status == 'ok'``) would otherwise
-    be pushed below the projection with the expression substituted, so the
-    array functions would run twice per order. Columns produced by a generator
-    are computed once, and predicates on them stay above it.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def result_shipments(shipments: Column) -> Column:
     """The published shipment list: seller and rounded fee, in shipment order."""
     return F.transform(shipments, lambda s: F.struct(s["seller_id"].alias("seller_id"), s["shipping_fee"].alias("shipping_fee")))
