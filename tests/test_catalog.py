@@ -102,3 +102,6 @@ def test_point_lookups_use_the_sorted_tables(spark, sf001, built):
     assert served == direct and served
     with pytest.raises(InvalidPair):
         c.co_starring("nm0000001", "nm0000001")
+    page = c.solo_page(2, 10)
+    assert page.total == c.manifest.first()["ep1_total"]
+    assert [r["rank"] for r in page.rows.orderBy("rank").collect()] == list(range(10, 20))
