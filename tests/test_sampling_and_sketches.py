@@ -85,3 +85,37 @@ def test_approximate_percentiles_are_within_rank_bound(spark, sf001):
         for name, p in PERCENTILES:
             ranks = [i for i, x in enumerate(xs) if x == r[name]]
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n + 1
+
+
+def test_bench_pair_pools(spark, sf001, tmp_path):
+    pools = bench.bench_pair_pools(spark, sf001, n=50, out_dir=str(tmp_path / "pools")).collect()
+    by_profile = collections.defaultdict(list)
+    for r in pools:
+        by_profile[r["profile"]].append(r)
+    assert set(by_profile) == {"costars", "heavy", "typical", "mixed"}
+    for profile in ("heavy", "typical", "mixed"):
+        assert sorted(r["draw"] for r in by_profile[profile]) == list(range(50))
+    assert sorted(r["draw"] for r in by_profile["costars"]) == list(range(len(by_profile["costars"])))
+    cohorts = collections.defaultdict(set)
+    for r in bench.actor_cohorts(spark, sf001).collect():
+        cohorts[r["profile"]].add(r["nconst"])
+    for profile in ("heavy", "typical", "mixed"):
+        assert all(r["actor1"] != r["actor2"] and {r["actor1"], r["actor2"]} <= cohorts[profile] for r in by_profile[profile])
+    raw = Dumps(spark, sf001).title_principals.where(F.col("category").isin("actor", "actress"))
+    together = collections.defaultdict(set)
+    for r in raw.collect():
+        together[r["tconst"]].add(r["nconst"])
+    assert all(any({r["actor1"], r["actor2"]} <= ns for ns in together.values()) for r in by_profile["costars"][:50])
+
+
+def test_typical_cohort_falls_back_to_everyone(spark):
+    postings = spark.createDataFrame(
+        [("nm1", [], 0), ("nm2", ["t"] * 3, 3), ("nm3", ["t"] * 7, 7), ("nm4", ["t"], 1)],
+        "nconst string, titles array<string>, n_credits bigint",
+    )
+    got = collections.defaultdict(set)
+    for r in sampling.actor_cohorts(postings).collect():
+        got[r["profile"]].add(r["nconst"])
+    assert got["typical"] == {"nm2", "nm3", "nm4"} == got["mixed"]
+    assert got["heavy"] == {"nm3", "nm2"}
+    assert sampling.actor_pair_sample(postings.where(F.col("nconst") == "nm2"), 42, 10).count() == 0
