@@ -12,7 +12,8 @@ Exactly once: each attempt at a micro-batch writes to folders of its own and
 is then committed (see ``streaming.commits``); readers take one committed
 attempt per micro-batch, and nothing is overwritten or deleted. Reading the
 counted rows deduplicates request ids again, so even copies separated by more
-than the watermark count once.
+than the watermark count once. Counted rows are stored partitioned by run and
+profile, so each micro-batch reads only the groups it touched.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelreel.operators import latency
 from parcelreel.streaming import commits
@@ -59,15 +61,37 @@ def start(
     )
 
     names = [c.name for c in COSTAR_REQUESTS.fields]
+    stored = StructType(
+        [f for f in COSTAR_REQUESTS.fields if f.name not in GROUP]
+        + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
+        + [StructField(g, StringType()) for g in GROUP]
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = commits.new_attempt()
         written = commits.attempt_path(f["rows"], batch_id, attempt)
-        batch.select(*names).write.parquet(written)
-        touched = spark.read.parquet(written).select(*[F.col(g).alias("_t_" + g) for g in GROUP]).distinct()
+        # Partitioned by (run, profile) so a later micro-batch reads only the
+        # folders of the groups it touches, not the whole history.
+        batch.select(*names).write.partitionBy(*GROUP).parquet(written)
+        touched = spark.read.schema(stored).parquet(f["rows"]).where(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
+        ).select(*GROUP).distinct().collect()
+        if not touched:
+            commits.record_commit(spark, f["commits"], batch_id, attempt)
+            return
+        runs = sorted({r["run_id"] for r in touched})
+        profiles = sorted({r["profile"] for r in touched})
         this = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        everything = commits.committed(spark, f["rows"], f["commits"], this).select(*names)
-        mine = everything.join(touched, [F.col(g).eqNullSafe(F.col("_t_" + g)) for g in GROUP], "left_semi")
+        everything = spark.read.schema(stored).parquet(f["rows"]).where(
+            F.col("run_id").isin(runs) & F.col("profile").isin(profiles)
+        )
+        keep = commits.chosen_attempts(spark, f["commits"]).unionByName(this)
+        wanted = spark.createDataFrame([(r["run_id"], r["profile"]) for r in touched], "_t_run string, _t_profile string")
+        mine = (
+            everything.join(keep, ["batch_id", "attempt"], "left_semi")
+            .join(wanted, (F.col("run_id") == F.col("_t_run")) & (F.col("profile") == F.col("_t_profile")), "left_semi")
+            .select(*names)
+        )
         (
             latency.latency_summary(mine)
             .withColumn("at", F.lit(batch_id).cast("bigint"))
