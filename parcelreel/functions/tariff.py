@@ -16,7 +16,8 @@ def base_fee(city_tier: Column, tariff: Tariff) -> Column:
 
 def weight_fee(weight_grams: Column, tariff: Tariff) -> Column:
     """A step fee for every started step above the free allowance; null weight stays null."""
-    extra = F.greatest(F.try_subtract(weight_grams, F.lit(tariff.weight_allowance_grams).cast("bigint")), F.lit(0).cast("bigint"))
+    allowance = F.lit(tariff.weight_allowance_grams).cast("bigint")
+    extra = F.greatest(F.try_subtract(weight_grams, allowance), F.lit(0).cast("bigint"))
     steps = F.ceil(extra / F.lit(tariff.weight_step_grams))
     return F.when(weight_grams.isNotNull(), F.try_multiply(steps, F.lit(tariff.weight_step_fee).cast("bigint")))
 

@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
             balanced_join(e, labels, "nconst", keys=heavy["nconst"]).groupBy("tconst").agg(F.min("label").alias("tlabel"))
         )
         person = (
-            balanced_join(e, title_label, "tconst", keys=heavy["tconst"]).groupBy("nconst").agg(F.min("tlabel").alias("label"))
+            balanced_join(e, title_label, "tconst", keys=heavy["tconst"])
+            .groupBy("nconst")
+            .agg(F.min("tlabel").alias("label"))
         )
         jump = person.select(F.col("nconst").alias("label"), F.col("label").alias("_ll"))
         person = person.join(jump, "label", "left").select(

@@ -49,7 +49,9 @@ def with_shipments(orders: DataFrame, items: str = "items", name: str = "shipmen
     for k items.
     """
     n = F.size(items)
-    tagged = F.transform(F.col(items), lambda it, pos: F.struct(it["seller_id"].alias("s"), pos.alias("pos"), it.alias("it")))
+    tagged = F.transform(
+        F.col(items), lambda it, pos: F.struct(it["seller_id"].alias("s"), pos.alias("pos"), it.alias("it"))
+    )
     df = evaluate_once(orders.withColumn("_sorted", F.array_sort(tagged)))
     positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     sorted_items = F.col("_sorted")
@@ -195,7 +197,9 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
 
 def result_shipments(shipments: Column) -> Column:
     """The published shipment list: seller and rounded fee, in shipment order."""
-    return F.transform(shipments, lambda s: F.struct(s["seller_id"].alias("seller_id"), s["shipping_fee"].alias("shipping_fee")))
+    return F.transform(
+        shipments, lambda s: F.struct(s["seller_id"].alias("seller_id"), s["shipping_fee"].alias("shipping_fee"))
+    )
 
 
 def priced_orders(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF, keys: tuple[str, ...] = ("order_pos",)) -> DataFrame:

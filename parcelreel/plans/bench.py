@@ -68,7 +68,9 @@ def bench_pair_pools(
     costars = costar_pair_sample(spark, tables_dir, max(2 * n, 5000), seed, cfg)
     numbered = costars.select(
         F.lit("costars").alias("profile"),
-        (F.row_number().over(Window.orderBy(sampling.seeded_hash(seed, "tconst"), "tconst")) - 1).cast("bigint").alias("draw"),
+        (F.row_number().over(Window.orderBy(sampling.seeded_hash(seed, "tconst"), "tconst")) - 1)
+        .cast("bigint")
+        .alias("draw"),
         "actor1", "actor2",
     )
     cohorts = actor_cohorts(spark, tables_dir, cfg)
