@@ -1,0 +1 @@
+"""Column expressions: tariff rules, business time, and text rules of the dumps."""

@@ -1,0 +1 @@
+"""Readers with declared schemas, strict dump parsing and order-record validation."""
