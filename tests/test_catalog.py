@@ -105,3 +105,18 @@ def test_point_lookups_use_the_sorted_tables(spark, sf001, built):
     page = c.solo_page(2, 10)
     assert page.total == c.manifest.first()["ep1_total"]
     assert [r["rank"] for r in page.rows.orderBy("rank").collect()] == list(range(10, 20))
+
+
+def test_manifest_statistics_equal_the_stats_jobs(spark, sf001, built):
+    from parcelreel.plans import credits
+
+    folder, _ = built
+    m = cat.open_catalog(spark, folder).manifest.first().asDict()
+    expected = {
+        **credits.dimension_stats(spark, sf001).first().asDict(),
+        **{k: v for k, v in credits.creator_stats(spark, sf001).first().asDict().items() if k != "loose_titles"},
+        **credits.credit_stats(spark, sf001).first().asDict(),
+    }
+    assert len(expected) == 10
+    assert {k: m[k] for k in expected} == expected
+    assert m["build_seconds"] > 0 and m["built_at"] is not None
