@@ -22,42 +22,54 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """(nconst, component, component_size): component is the smallest id of each group.
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, component) for every end of ``links`` (a, b): the smallest node each one can reach.
 
-    Labels start as each person's own id; every round a title takes the
-    smallest label of its people and each person the smallest label of its
-    titles, followed by one pointer jump (a label's own label). Labels only
-    decrease and are always ids of the same component, so the fixed point is
-    the component minimum.
+    Alternates two steps until the links no longer change: every node tells its
+    larger neighbours, then its smaller ones, of the smallest node next to it.
+    Distances shrink by a constant factor each time, so even a long chain takes
+    few rounds, and there are never more links than at the start.
     """
-    e = _persist(edges.select("nconst", "tconst").distinct())
-    heavy = heavy_keys_of(e, ["nconst", "tconst"])
-    labels = _persist(e.select("nconst").distinct().withColumn("label", F.col("nconst")))
-    for _ in range(max_iterations):
-        title_label = (
-            balanced_join(e, labels, "nconst", keys=heavy["nconst"]).groupBy("tconst").agg(F.min("label").alias("tlabel"))
+    edges = _persist(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(F.col("a").alias("_n")).agg(F.min("b").alias("_m"))
+        larger = (
+            both.join(least, F.col("a") == F.col("_n")).where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "_m").alias("b")).distinct()
         )
-        person = (
-            balanced_join(e, title_label, "tconst", keys=heavy["tconst"])
-            .groupBy("nconst")
-            .agg(F.min("tlabel").alias("label"))
+        least = larger.groupBy(F.col("a").alias("_n")).agg(F.min("b").alias("_m"))
+        # Each smaller neighbour learns of the smallest one, which itself is told to the node.
+        told = F.when(F.col("b") == F.col("_m"), F.col("a")).otherwise(F.col("b"))
+        edges = _persist(
+            larger.join(least, F.col("a") == F.col("_n")).select(told.alias("a"), F.col("_m").alias("b")).distinct()
         )
-        jump = person.select(F.col("nconst").alias("label"), F.col("label").alias("_ll"))
-        person = person.join(jump, "label", "left").select(
-            "nconst", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        )
-        person = _persist(person)
-        changed = person.join(labels.withColumnRenamed("label", "_old"), "nconst").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = person
-        if changed == 0:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select("nconst", F.col("label").alias("component"), "component_size")
+        state = now
+    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(nconst, component, component_size): component is the smallest id of each group.
+
+    Every person of a title is linked to the title's smallest person, which
+    keeps the number of links below the number of credits.
+    """
+    e = _persist(edges.select("nconst", "tconst").distinct())
+    first = e.groupBy("tconst").agg(F.min("nconst").alias("b"))
+    linked = smallest_reachable(e.join(first, "tconst").select(F.col("nconst").alias("a"), "b"))
+    labels = (
+        e.select("nconst").distinct().join(linked, F.col("nconst") == F.col("node"), "left")
+        .select("nconst", F.coalesce("component", "nconst").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("nconst", "component", "component_size")
 
 
 def hop_distances(edges: DataFrame, source: str, max_hops: int = 10_000) -> DataFrame:
