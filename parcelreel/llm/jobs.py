@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelreel.llm import line_rules, packing, sharding
+from parcelreel.llm import decontamination, line_rules, near_duplicates, packing, quality, sharding
 from parcelreel.llm.common import read_table
 
 SHARDS = 40
@@ -33,3 +33,27 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it survives the removal of repeated lines."""
     return line_rules.judge_documents(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(parts: int, remainder: int) -> Column:
+    """Documents kept from learning: those whose id has this remainder under crc32."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.train(docs, read_table(spark, tables_dir, "labels").where(~held_out(5, 0)))
+    scored = docs.select("doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"), model.column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group, named by its smallest document id."""
+    return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a passage of a benchmark item, with the item."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(docs, items).drop("text_hash")
