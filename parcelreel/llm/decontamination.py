@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.llm.common import by_batch, stored
@@ -31,6 +31,11 @@ _WORD = re.compile(r"\w+")
 HIT = "array<struct<seed: long, at: int>>"
 
 
+def text_hash(text: Column) -> Column:
+    """Tells apart documents whose keys are equal or missing."""
+    return F.xxhash64(text)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the lower-cased words of a text, without punctuation."""
     return np.array([xxhash.xxh64_intdigest(w) for w in _WORD.findall((text or "").lower())], np.uint64)
@@ -100,10 +105,13 @@ def find_leaks(
         ).withColumn("item_row", F.monotonically_increasing_id()),
         "benchmark-seeds",
     )
-    # At most 2^FILTER_BITS values and a few lengths, however large the benchmark is.
+    # At most twice 2^FILTER_BITS values and a few lengths, however large the benchmark is.
     low = (1 << FILTER_BITS) - 1
-    wanted = items.select(F.explode("hits.seed").alias("seed")).select(F.col("seed").bitwiseAND(low).alias("bit"))
-    bits = np.zeros(low + 1, bool)
+    parts = F.array(
+        F.col("seed").bitwiseAND(low), F.shiftrightunsigned("seed", FILTER_BITS).bitwiseAND(low) + F.lit(low + 1)
+    )
+    wanted = items.select(F.explode("hits.seed").alias("seed")).select(F.explode(parts).alias("bit"))
+    bits = np.zeros(2 * (low + 1), bool)
     bits[wanted.distinct().toPandas()["bit"].to_numpy(np.int64)] = True
     lengths = items.select(F.size("item_words").alias("n")).where(F.col("n").between(SHORTEST, SPAN - 1)).distinct()
     masks = MASKS + tuple("1" * r["n"] for r in lengths.collect())
@@ -112,10 +120,11 @@ def find_leaks(
     def regions(columns: dict[str, list]) -> dict[str, object]:
         maybe = np.unpackbits(filtered.value).view(bool)
         out: dict[str, list] = {c: [] for c in ("key", "text_hash", "words", "hits")}
-        for k, body in zip(columns["key"], columns["text"]):
+        for k, own_hash, body in zip(columns["key"], columns["text_hash"], columns["text"]):
             words = word_hashes(body)
             found, places = seeds(words, masks)
             hit = maybe[found & np.uint64(low)]
+            hit &= maybe[((found >> np.uint64(FILTER_BITS)) & np.uint64(low)) + np.uint64(low + 1)]
             if not hit.any():
                 continue
             order = np.argsort(places[hit], kind="stable")
@@ -123,7 +132,7 @@ def find_leaks(
             for part in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > 2 * MARGIN) + 1):
                 start = max(0, int(places[part[0]]) - MARGIN)
                 out["key"].append(k)
-                out["text_hash"].append(xxhash.xxh64_intdigest(body) - (1 << 63))
+                out["text_hash"].append(own_hash)
                 out["words"].append(_signed(words[start : int(places[part[-1]]) + SPAN + MARGIN]))
                 at = (places[part] - start).tolist()
                 out["hits"].append([{"seed": s, "at": a} for s, a in zip(_signed(found[part]), at)])
@@ -131,7 +140,8 @@ def find_leaks(
 
     near = stored(
         by_batch(
-            docs.select(F.col(key).alias("key"), F.col(text).alias("text")), regions,
+            docs.select(F.col(key).alias("key"), text_hash(F.col(text)).alias("text_hash"), F.col(text).alias("text")),
+            regions,
             f"key {key_type}, text_hash long, words array<long>, hits {HIT}",
         ).withColumn("region", F.monotonically_increasing_id()),
         "benchmark-hits",

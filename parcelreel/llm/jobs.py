@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelreel.llm import decontamination, line_rules, near_duplicates, packing, quality, sharding
+from parcelreel.llm import (
+    decontamination,
+    language,
+    licences,
+    line_rules,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    suffix_tree,
+)
 from parcelreel.llm.common import read_table
 
 SHARDS = 40
@@ -57,3 +68,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a passage of a benchmark item, with the item."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return decontamination.find_leaks(docs, items).drop("text_hash")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents with a known one."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train(docs.where(~held_out(3, 1)))
+    rows = docs.select("doc_id", F.coalesce(held_out(3, 1), F.lit(False)).alias("held_out"), "text")
+    return language.identify(rows, model).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train(docs))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their families."""
+    return licences.find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    apart = docs.select("doc_id", F.coalesce(held_out(5, 1), F.lit(False)).alias("held_out"), "text")
+    scored = suffix_tree.score_texts(apart.select(F.struct("doc_id", "held_out").alias("doc"), "text"), apart.where("not held_out"), "doc")
+    return scored.select("doc.doc_id", "doc.held_out", *scored.columns[1:])

@@ -180,3 +180,24 @@ def group_near_duplicates(
     return marked.join(of_point, "point").select(
         F.col("key").alias(key), "text_hash", F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4,
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key, then text hash.
+
+    Rows without a key lose to others; of rows equal in key and text one stays.
+    """
+    groups = group_near_duplicates(docs.select(key, text), key, text, shingle, distance)
+    order = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("k"), F.col("text_hash").alias("h"))
+    rows = groups.select("component_id", "fingerprint", order.alias("row")).groupBy("component_id", "fingerprint", "row")
+    rows = rows.agg(F.count("*").alias("copies"))
+    # Groups of rows without keys have no name and are told apart by fingerprint.
+    name = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
+    first = rows.groupBy(name.alias("name")).agg(F.min(F.struct("row", "copies")).alias("first"))
+    first = stored(first.select("first.row.k", "first.row.h", "first.copies"), "first-of-group")
+    same = F.col(key).eqNullSafe(F.col("k")) & (F.xxhash64(text) == F.col("h"))
+    single = docs.join(first.where("copies = 1"), same, "left_semi")
+    # Only rows repeated with key and text are compared as a whole.
+    return single.unionByName(docs.join(first.where("copies > 1"), same, "left_semi").dropDuplicates([key, text]))
