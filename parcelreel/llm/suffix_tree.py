@@ -31,8 +31,8 @@ DEPTH = 4
 ALPHABET = 63
 #: Contexts must make up this share of all positions, which bounds their number.
 LEAST_SHARE = 1e-5
-#: Words of the table that every task gets.
-HEAD = 500_000
+#: Words that make up this share of all tokens are in the table that every task gets; there are at most 2.5 million.
+HEAD_SHARE = 4e-7
 _CHUNK = 1 << 21
 
 
@@ -162,7 +162,7 @@ def grow_tree(grams: DataFrame, divergence: float = 0.01, smoothing: float = 5.0
         # Each length has at most 1 / LEAST_SHARE such contexts, with 64 symbols each.
         .where(F.col("all") >= LEAST_SHARE * total)
         .select("length", "context", F.explode("next").alias("x")).select("length", "context", "x.next", "x.n")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     flat = np.full(ALPHABET + 1, 1 / (ALPHABET + 1))
     root = np.zeros((1, ALPHABET + 1))
@@ -205,7 +205,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     tree = grow_tree(counts.where("not is_word").select("code", "n"))
     size = words.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = size[0] or 0, size[1]
-    head = words.orderBy(F.desc("n"), "code").limit(HEAD).toPandas().sort_values("code")
+    head = words.where(F.col("n") >= HEAD_SHARE * tokens).toArrow().to_pandas().sort_values("code")
     sent = spark.sparkContext.broadcast((tree, head["code"].to_numpy(np.int64), head["n"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
