@@ -112,7 +112,7 @@ def find_leaks(
     )
     wanted = items.select(F.explode("hits.seed").alias("seed")).select(F.explode(parts).alias("bit"))
     bits = np.zeros(2 * (low + 1), bool)
-    bits[wanted.distinct().toPandas()["bit"].to_numpy(np.int64)] = True
+    bits[wanted.distinct().toArrow()["bit"].to_numpy()] = True
     lengths = items.select(F.size("item_words").alias("n")).where(F.col("n").between(SHORTEST, SPAN - 1)).distinct()
     masks = MASKS + tuple("1" * r["n"] for r in lengths.collect())
     filtered = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
