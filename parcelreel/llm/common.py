@@ -56,11 +56,12 @@ def class_sample(df: DataFrame, label: str, draw: Column, per_class: int) -> Dat
     """About ``per_class`` rows of every value of ``label``, never more than twice that per class on average.
 
     ``draw`` is a stable number in [0, 1) for each row; a class with fewer rows
-    is taken whole. The class counts are one small aggregate.
+    is taken whole. Classes are few, so their counts are sent to every task and
+    no row moves.
     """
     sizes = df.groupBy(F.col(label).alias("_class")).agg(F.count("*").alias("_size"))
     return (
-        df.join(sizes, F.col(label).eqNullSafe(F.col("_class")))
+        df.join(F.broadcast(sizes), F.col(label).eqNullSafe(F.col("_class")))
         .where(draw * F.col("_size") < F.lit(per_class))
         .drop("_class", "_size")
     )

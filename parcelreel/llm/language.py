@@ -11,18 +11,19 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreel.llm.common import by_batch, class_sample, hash_share
+from parcelreel.llm.common import by_batch, class_sample, hash_share, stored
 
 UNDETERMINED = "und"
 LONGEST = 5
 #: Word scores a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -34,45 +35,51 @@ def pieces(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams, one value per language of ``languages``."""
+    """Rows of log frequencies, one column per language, and the row of each known word and n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    logs: np.ndarray
 
     def word_score(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.logs[known]
         for size in range(LONGEST, 0, -1):
             if found := [self.grams[g] for g in pieces(word, size) if g in self.grams]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return self.logs[found].sum(0) / len(found)
+        return self.logs[:0].sum(0)
+
+    @cached_property
+    def scorer(self) -> Scorer:
+        """Made once in each Python worker and kept from task to task."""
+        return Scorer(self)
 
 
 class Scorer(dict):
-    """Row numbers of word scores, filled as words are met."""
+    """Row numbers of word scores, filled as words are met and emptied when there are too many."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.used = model, 0
-        self.scores = np.zeros((REMEMBERED, len(model.languages)))
+        self.model = model
+        self.most = min(REMEMBERED, 20_000_000 // max(1, len(model.languages)))
+        self.scores = np.zeros((self.most, len(model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
-        self.scores[self.used] = self.model.word_score(word)
-        self[word] = self.used
-        self.used += 1
-        return self[word]
+        row = self[word] = len(self)
+        self.scores[row] = self.model.word_score(word)
+        return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; undetermined with probability 0 for a text without letters."""
         if not text or not self.model.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        words, total = _WORD.findall(text.lower()), np.zeros(len(self.model.languages))
-        for i in range(0, len(words), REMEMBERED // 3):
-            if self.used > REMEMBERED // 2:
+        words, total, step = _WORD.findall(text.lower()), np.zeros(len(self.model.languages)), self.most // 4
+        for i in range(0, len(words), step):
+            if len(self) > self.most - step:
                 self.clear()
-                self.used = 0
-            total += self.scores[[self[w] for w in words[i : i + REMEMBERED // 3]]].sum(0)
+            rows = np.array([self[w] for w in words[i : i + step]])
+            total += self.scores[rows].sum(0, dtype=np.float64)
         best = int(np.argmax(total))
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -102,16 +109,20 @@ def train(
     known = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     sample = class_sample(known, "lang", hash_share("text"), per_language)
     counts = by_batch(sample, _count_batch, "lang string, unit string, gram boolean, n long")
-    counts = counts.groupBy("gram", "unit", "lang").agg(F.sum("n").alias("n"))
-    of_unit = counts.groupBy("gram", "unit").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    kept = [of_unit.where(F.col("gram") == g).orderBy(F.desc("all"), "unit").limit(units).collect() for g in (False, True)]
-    languages = sorted({language for row in kept[0] for language in row["by"]})
-    tables = []
-    for rows in kept:
-        n = np.array([[row["by"].get(language, 0) for language in languages] for row in rows], float).reshape(-1, len(languages))
-        logs = np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(rows) + 1)))
-        tables.append({row["unit"]: vector for row, vector in zip(rows, logs - logs.max(1, initial=-np.inf, keepdims=True))})
-    return LanguageModel(languages, *tables)
+    counts = stored(counts.groupBy("gram", "unit", "lang").agg(F.sum("n").alias("n")), "language-counts")
+    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    # One column per language.
+    of_unit = counts.groupBy("gram", "unit").agg(
+        F.sum("n").alias("all"), *[F.sum(F.when(F.col("lang") == v, F.col("n")).otherwise(0)).alias(f"n{i}") for i, v in enumerate(languages)]
+    )
+    tables, logs = [], []
+    for gram in (False, True):
+        kept = of_unit.where(F.col("gram") == gram).orderBy(F.desc("all"), "unit").limit(units).toArrow()
+        n = np.array([kept[f"n{i}"].to_numpy() for i in range(len(languages))], float).T.reshape(-1, len(languages))
+        found = np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(n) + 1)))
+        tables.append({unit: row for row, unit in enumerate(kept["unit"].to_pylist(), sum(map(len, logs)))})
+        logs.append(found - found.max(1, initial=-np.inf, keepdims=True))
+    return LanguageModel(languages, *tables, np.concatenate(logs).astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(sent.value)
+        scorer = sent.value.scorer
         for texts in batches:
             yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score"])
 
