@@ -111,6 +111,8 @@ def train(
     counts = by_batch(sample, _count_batch, "lang string, unit string, gram boolean, n long")
     counts = stored(counts.groupBy("gram", "unit", "lang").agg(F.sum("n").alias("n")), "language-counts")
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
     # One column per language.
     of_unit = counts.groupBy("gram", "unit").agg(
         F.sum("n").alias("all"), *[F.sum(F.when(F.col("lang") == v, F.col("n")).otherwise(0)).alias(f"n{i}") for i, v in enumerate(languages)]

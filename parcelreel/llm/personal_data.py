@@ -112,12 +112,12 @@ class SkipChain:
 
     shapes: dict[str, np.ndarray] = field(default_factory=dict)
     chain: np.ndarray = field(default_factory=lambda: np.zeros((len(LABELS), len(LABELS))))
-    skip: np.ndarray = field(default_factory=lambda: np.eye(len(LABELS)) * 3.0)
+    skip: np.ndarray = field(default_factory=lambda: np.eye(len(LABELS)) * 4.0)
     rounds: int = 10
 
     def marginals(self, nodes: list[Node]) -> np.ndarray:
         """Label probabilities of every node after loopy message passing."""
-        rare = np.log([0.01] * len(KINDS) + [0.96])
+        rare = np.log([0.05] * len(KINDS) + [0.8])
         own = np.array([self.shapes.get(n.shape, rare) for n in nodes])
         for i, node in enumerate(nodes):
             if node.label is not None:
