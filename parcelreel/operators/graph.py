@@ -10,6 +10,8 @@ recomputes one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("nconst", "component", "component_size")
 
 
-def hop_distances(edges: DataFrame, source: str, max_hops: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """(nconst, hops) for every person reachable from ``source``; breadth-first over titles."""
     spark = edges.sparkSession
     e = _persist(edges.select("nconst", "tconst").distinct())
@@ -83,7 +85,7 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int = 10_000) -> Data
         return visited
     frontier = visited.select("nconst")
     seen_titles = spark.createDataFrame([], "tconst string")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         titles = balanced_join(e, frontier, "nconst", "left_semi", keys=heavy["nconst"]).select("tconst").distinct().join(
             seen_titles, "tconst", "left_anti"
         )

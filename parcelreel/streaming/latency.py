@@ -42,7 +42,6 @@ def start(
     spark: SparkSession,
     source_glob: str,
     state_dir: str,
-    lateness: str = "7 hours",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -51,11 +50,7 @@ def start(
     reader = spark.readStream.schema(COSTAR_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = (
-        reader.parquet(source_glob)
-        .withWatermark("logged_at", lateness)
-        .dropDuplicates(["request_id", "logged_at"])
-    )
+    rows = reader.parquet(source_glob)
     counted = rows.where(
         (F.col("warmup") == F.lit(False)) & (F.col("status") == 200) & F.col("latency_ms").isNotNull()
     )
@@ -91,6 +86,8 @@ def start(
             everything.join(keep, ["batch_id", "attempt"], "left_semi")
             .join(wanted, (F.col("run_id") == F.col("_t_run")) & (F.col("profile") == F.col("_t_profile")), "left_semi")
             .select(*names)
+            # Copies of a row may arrive in any batch, however late.
+            .distinct()
         )
         (
             latency.latency_summary(mine)

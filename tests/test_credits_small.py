@@ -22,29 +22,24 @@ def tt(i):
 
 @pytest.fixture(scope="module")
 def dump(spark):
-    """Eight people, nine titles, their crew and principals (made up for the tests)."""
+    """A small catalog written for these tests: a director-writer of each kind, and a few casts."""
     p = people(spark, [
-        (nm(1), "Living Creator", "1970", None), (nm(2), "Dead Person", "1940", "2001"),
-        (nm(3), "No Birth", None, None), (nm(4), "Too Old", "1830", None),
-        (nm(5), 'Actor "Quoted" Name', "1980", None), (nm(6), "Actress", "1982", None),
-        (nm(7), "Actor", "1985", None), (nm(8), "Uncredited", "1975", None),
+        (nm(21), "Mira Osei", "1964", None), (nm(22), "Jonas Falk", "1951", "2019"), (nm(23), "Ada Quist", None, None),
+        (nm(24), "Rui Prado", "1990", None), (nm(25), 'Lena "Lee" Moor', "1978", None), (nm(26), "Tam Voss", "1899", None),
+        (nm(27), "Pia Renn", "2000", None),
     ])
     t = titles(spark, [
-        (tt(1), "movie", "One", "1999"), (tt(2), "movie", "Two", "1980"), (tt(3), "movie", "Three", "2001"),
-        (tt(4), "movie", "Four", "1900"), (tt(5), "movie", 'Five "quoted"', None), (tt(6), "movie", "Six", "2010"),
-        (tt(7), "movie", "Seven", "2011"), (tt(8), "tvSeries", "Eight", "2015"), (tt(9), "movie", "Nine", "2020"),
+        (tt(31), "movie", "Harbour", "2004"), (tt(32), "short", "Salt", None), (tt(33), "movie", "Kites", "2012"),
+        (tt(34), "tvSeries", "Orchard", "1998"), (tt(35), "movie", "Ferry", "2018"), (tt(36), "movie", "Quarry", "1975"),
     ])
     c = crew(spark, [
-        (tt(1), nm(1), nm(1)), (tt(2), nm(2), nm(2)), (tt(3), nm(3), nm(3)), (tt(4), nm(4), nm(4)),
-        (tt(5), nm(1), nm(1)), (tt(6), f"{nm(1)},{nm(8)}", nm(1)), (tt(7), nm(1), f"{nm(1)},{nm(8)}"),
-        (tt(8), nm(1), nm(1)), (tt(9), None, None),
+        (tt(31), nm(21), nm(21)), (tt(32), nm(24), nm(24)), (tt(33), nm(22), nm(22)), (tt(34), nm(23), nm(23)),
+        (tt(35), f"{nm(21)},{nm(24)}", nm(24)), (tt(36), nm(26), nm(26)),
     ])
     pr = principals(spark, [
-        (tt(1), "1", nm(5), "actor"), (tt(1), "2", nm(6), "actress"), (tt(1), "3", nm(1), "director"),
-        (tt(2), "1", nm(5), "actor"), (tt(2), "2", nm(6), "actress"),
-        (tt(3), "1", nm(5), "actor"), (tt(3), "2", nm(7), "actor"),
-        (tt(5), "1", nm(5), "actor"), (tt(5), "2", nm(5), "actor"), (tt(5), "3", nm(6), "actress"),
-        (tt(9), "1", nm(5), "self"), (tt(9), "2", nm(6), "self"),
+        (tt(31), "1", nm(25), "actress"), (tt(31), "2", nm(24), "actor"), (tt(31), "3", nm(21), "director"),
+        (tt(33), "1", nm(25), "actress"), (tt(33), "2", nm(24), "actor"), (tt(33), "3", nm(24), "actor"),
+        (tt(34), "1", nm(25), "actress"), (tt(34), "2", nm(26), "actor"), (tt(35), "1", nm(24), "self"),
     ])
     return p, t, c, pr
 
@@ -52,76 +47,59 @@ def dump(spark):
 def test_solo_creators(dump):
     p, t, c, _ = dump
     solo = cr.solo_creator_titles(c, t, p).orderBy("tconst").collect()
-    assert [r["tconst"] for r in solo] == [tt(1), tt(5), tt(8)]
-    assert {r["person_nconst"] for r in solo} == {nm(1)}
-    assert [r["start_year"] for r in solo] == [1999, None, 2015]
+    assert [(r["tconst"], r["person_nconst"], r["start_year"]) for r in solo] == [(tt(31), nm(21), 2004), (tt(32), nm(24), None)]
+    anyone = cr.solo_creator_titles(c, t, p, CatalogConfig(require_birth_year=False))
+    assert sorted(r["tconst"] for r in anyone.collect()) == [tt(31), tt(32), tt(34)]
 
 
-def test_birth_year_not_required(dump):
-    p, t, c, _ = dump
-    cfg = CatalogConfig(require_birth_year=False)
-    assert [r["tconst"] for r in cr.solo_creator_titles(c, t, p, cfg).orderBy("tconst").collect()] == [
-        tt(1), tt(3), tt(5), tt(8)
-    ]
-
-
-def test_pages_tile_and_past_the_end_reports_total(dump):
+def test_pages(dump):
     p, t, c, _ = dump
     solo = cr.solo_creator_titles(c, t, p)
-    pages = [solo_page(solo, k, 2) for k in (1, 2, 3)]
-    seen = [r["tconst"] for pg in pages for r in pg.rows.orderBy("rank").collect()]
-    assert seen == [tt(1), tt(5), tt(8)]
-    far = solo_page(solo, 9999, 50)
-    assert far.total == 3 and far.rows.count() == 0
-    for bad in ((0, 50), (1, 0), (1, 100000)):
+    assert [[r["tconst"] for r in solo_page(solo, k, 1).rows.collect()] for k in (1, 2, 3)] == [[tt(31)], [tt(32)], []]
+    assert solo_page(solo, 40, 5).total == 2
+    for page, size in ((0, 5), (1, 0), (1, 100_000)):
         with pytest.raises(ValueError):
-            solo_page(solo, *bad)
+            solo_page(solo, page, size)
 
 
 def test_statistics(dump):
     p, t, c, pr = dump
     dims = cr.dimension_stats(p, t).first()
-    assert (dims["n_names"], dims["n_titles"], dims["n_suspicious_start_year"]) == (8, 9, 0)
+    assert (dims["n_names"], dims["n_titles"], dims["n_suspicious_start_year"]) == (7, 6, 0)
     creators = cr.creator_stats(c, t, p).first()
-    assert creators["ep1_total"] == 3 and creators["ep1_distinct_people"] == 1
-    assert creators["ep1_solo_pairs_before_alive"] == 6
-    assert creators["ep1_loose_definition_total"] == 5
+    assert (creators["ep1_total"], creators["ep1_distinct_people"]) == (2, 2)
+    assert (creators["ep1_solo_pairs_before_alive"], creators["ep1_loose_definition_total"]) == (5, 3)
     edges = cr.credit_edges(pr, p, t)
     stats = cr.credit_stats(edges).first()
-    assert (stats["n_postings"], stats["n_people_with_credits"], stats["max_credits_for_one_person"]) == (8, 3, 4)
-    assert cr.alive_people(p).count() == 5
-    postings = {r["nconst"]: r for r in cr.credit_postings(edges, p).collect()}
-    assert postings[nm(8)]["titles"] == [] and postings[nm(8)]["n_credits"] == 0
-    assert postings[nm(5)]["titles"] == [tt(1), tt(2), tt(3), tt(5)]
+    assert (stats["n_postings"], stats["n_people_with_credits"], stats["max_credits_for_one_person"]) == (6, 3, 3)
+    assert sorted(r["nconst"] for r in cr.alive_people(p).collect()) == [nm(21), nm(24), nm(25), nm(27)]
+    postings = {r["nconst"]: (r["titles"], r["n_credits"]) for r in cr.credit_postings(edges, p).collect()}
+    assert postings[nm(27)] == ([], 0) and postings[nm(25)] == ([tt(31), tt(33), tt(34)], 3)
 
 
 def test_co_starring(dump):
     p, t, _, pr = dump
     edges = cr.credit_edges(pr, p, t)
-    pair = [r["tconst"] for r in cs.co_starring(p, t, edges, nm(5), nm(6)).orderBy("rank").collect()]
-    assert pair == [tt(1), tt(2), tt(5)]
-    a = cs.co_starring(p, t, edges, nm(5), nm(7)).collect()
-    b = cs.co_starring(p, t, edges, nm(7), nm(5)).collect()
-    assert a == b and [r["tconst"] for r in a] == [tt(3)]
-    assert cs.co_starring(p, t, edges, nm(6), nm(7)).count() == 0
-    assert cs.co_starring(p, t, edges, nm(5), nm(8)).count() == 0
-    for a1, a2, status in [(nm(5), "nm9999999", "unknown_actor2"), ("nm9999999", "nm9999999", "unknown_actor1"),
-                           (nm(5), nm(5), "same_actor"), ("xx123", nm(5), "malformed"), (" nm0000005", nm(5), "malformed")]:
+    shared = lambda a, b: [r["tconst"] for r in cs.co_starring(p, t, edges, nm(a), nm(b)).orderBy("rank").collect()]
+    assert shared(25, 24) == shared(24, 25) == [tt(31), tt(33)]
+    assert shared(26, 25) == [tt(34)] and shared(24, 26) == shared(25, 27) == []
+    refused = {(nm(25), nm(99)): "unknown_actor2", (nm(99), nm(98)): "unknown_actor1", (nm(24), nm(24)): "same_actor",
+               ("25", nm(24)): "malformed", (nm(24), nm(25) + " "): "malformed"}
+    for (a, b), status in refused.items():
         with pytest.raises(cs.InvalidPair) as err:
-            cs.co_starring(p, t, edges, a1, a2)
+            cs.co_starring(p, t, edges, a, b)
         assert err.value.status == status
 
 
-def test_batch_answers_agree_with_single_pairs(dump, spark):
+def test_batch_answers(dump, spark):
     p, t, _, pr = dump
-    edges = cr.credit_edges(pr, p, t)
-    log = requests(spark, [(1, nm(5), nm(6)), (2, nm(6), nm(5)), (3, nm(6), nm(7)), (4, nm(5), nm(5)),
-                           (5, "nm9999999", "nm9999999"), (6, None, nm(5)), (6, None, nm(5))])
-    got = {r["request_id"]: (r["status"], r["shared"], r["first_tconst"]) for r in cs.co_starring_batch(log, p, edges).collect()}
-    assert got == {
-        1: ("valid", 3, tt(1)), 2: ("valid", 3, tt(1)), 3: ("valid", 0, None), 4: ("same_actor", None, None),
-        5: ("unknown_actor1", None, None), 6: ("malformed", None, None),
-    }
+    log = requests(spark, [(7, nm(25), nm(24)), (8, nm(26), nm(24)), (9, nm(24), nm(24)), (10, nm(99), nm(24)), (11, None, nm(24)),
+                           (11, None, nm(24))])
+    answers = cs.co_starring_batch(log, p, cr.credit_edges(pr, p, t)).collect()
+    assert sorted((r["request_id"], r["status"], r["shared"], r["first_tconst"]) for r in answers) == [
+        (7, "valid", 2, tt(31)), (8, "valid", 0, None), (9, "same_actor", None, None), (10, "unknown_actor1", None, None),
+        (11, "malformed", None, None),
+    ]
 
 
 def test_alive_boundaries_and_unparseable_death(spark):

@@ -142,3 +142,16 @@ def test_balanced_join_equals_plain_join(spark, how):
     got = sorted(map(str, balanced_join(big, keyed, "k", how, share=0.1).collect()))
     want = sorted(map(str, big.join(keyed, "k", how).collect()))
     assert got == want
+
+
+def test_long_chain_is_one_group(spark):
+    from parcelreel.operators.graph import connected_components, hop_distances
+
+    # Each title links two neighbours of a chain of 500 people.
+    rows = [(f"nm{i + k:04d}", f"tt{i:04d}") for i in range(499) for k in (0, 1)]
+    edges = spark.createDataFrame(rows, "nconst string, tconst string")
+    groups = connected_components(edges).collect()
+    assert len(groups) == 500
+    assert {(r["component"], r["component_size"]) for r in groups} == {("nm0000", 500)}
+    near = hop_distances(edges.where("tconst < 'tt0006'"), "nm0000").collect()
+    assert {r["nconst"]: r["hops"] for r in near} == {f"nm{i:04d}": i for i in range(7)}

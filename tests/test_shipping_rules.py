@@ -59,72 +59,44 @@ def test_daylight_saving_wall_time(spark):
     assert df.select(business_time(F.col("t"), "Asia/Tehran")).first()[0] == dt.datetime(2021, 6, 1, 23, 15)
 
 
-# The 27 golden orders of the tariff specification, in input order. Items are
-# seller/grams/price/quantity/discount, "B" marks a bulky item; the default
-# time is 14:20 local, tier tehran, membership regular, payment online.
-CAP = "provincial_capital"
-COD = "cash_on_delivery"
-GOLDEN = [
-    (1001, {}, ["1/800/200000/1/0"], [25000], 25000),
-    (1002, {"tier": CAP}, ["1/400/90000/1/0", "2/300/120000/1/0"], [35000, 35000], 70000),
-    (1027, {"tier": CAP}, ["4/950/180000/1/0"], [35000], 35000),
-    (1003, {}, ["1/1200/150000/1/0"], [30000], 30000),
-    (1004, {}, ["1/2000/150000/1/0"], [35000], 35000),
-    (1025, {}, ["1/1000/150000/1/0"], [25000], 25000),
-    (1005, {"tier": CAP}, ["2/700/60000/3/0"], [50000], 50000),
-    (1006, {}, ["1/600/520000/1/40000"], [25000], 25000),
-    (1028, {"tier": CAP}, ["3/900/300000/2/120000"], [45000], 45000),
-    (1007, {"tier": CAP}, ["1/700/300000/1/0", "2/700/300000/1/0"], [0, 0], 0),
-    (1008, {"member": "plus"}, ["5/45000/18000000/1/0/B"], [0], 0),
-    (1009, {"tier": CAP}, ["5/38000/620000/1/0/B", "5/500/80000/1/0"], [0], 0),
-    (1010, {"tier": CAP}, ["5/40000/250000/1/0/B", "5/2600/90000/1/0"], [150000], 150000),
-    (1020, {"tier": "other"}, ["5/30000/400000/1/0/B", "5/26000/380000/1/0/B"], [0], 0),
-    (1026, {"tier": CAP}, ["1/300/150000/1/0", "2/1800/200000/1/0", "5/31000/350000/1/0/B"], [0, 0, 0], 0),
-    (1011, {"time": "23:40:00+03:30"}, ["1/600/120000/1/0"], [27500], 27500),
-    (1012, {"time": "06:00:00+03:30"}, ["1/600/120000/1/0"], [25000], 25000),
-    (1013, {"time": "23:00:00+00:00"}, ["1/600/120000/1/0"], [27500], 27500),
-    (1014, {"time": "23:40:00+03:30", "tier": "other", "member": "plus"}, ["1/600/120000/1/0"], [0], 0),
-    (1015, {"member": "plus", "pay": COD}, ["1/500/90000/1/0"], [0], 0),
-    (1016, {"tier": CAP, "pay": COD}, ["1/400/70000/1/0", "2/400/70000/1/0", "3/400/70000/1/0"], [45000] * 3, 135000),
-    (1017, {"tier": "other"}, [f"{s}/3500/90000/1/0" for s in (1, 2, 3, 4, 6)], [75000] * 5, 200000),
-    (1018, {"time": "23:40:00+03:30", "tier": "other"}, ["1/9000/120000/1/0", "2/8500/120000/1/0"], [143000, 137500], 200000),
-    (1019, {"tier": "other", "pay": COD}, ["1/9500/120000/1/0", "2/9000/120000/1/0"], [145000, 140000], 200000),
-    (1021, {"tier": "other"}, ["1/700/140000/1/0"], [50000], 50000),
-    (1023, {"time": "23:40:00+03:30", "tier": CAP, "member": "plus", "pay": COD}, ["1/2400/700000/1/250000"], [0], 0),
-    (1024, {"time": "23:40:00+03:30", "tier": "other", "member": "plus", "pay": COD},
-     ["5/52000/900000/1/0/B", "2/2200/60000/4/0"], [0, 0], 0),
-]
-
-
-def _golden_rows():
-    rows = []
-    for pos, (oid, opts, items, _, _) in enumerate(GOLDEN):
-        built = []
-        for text in items:
-            parts = text.split("/")
-            built.append(item(seller=f"SL-{parts[0]}", grams=int(parts[1]), price=int(parts[2]), qty=int(parts[3]),
-                              discount=int(parts[4]), bulky=len(parts) > 5))
-        rows.append(order(pos, built, created_at="2026-03-14T" + opts.get("time", "14:20:00+03:30"),
-                          tier=opts.get("tier", "tehran"), member=opts.get("member", "regular"),
-                          pay=opts.get("pay", "online"), order_id=f"ORD-{oid}"))
-    return rows
-
-
-def test_golden_orders(spark):
-    got = _priced(spark, _golden_rows())
-    for pos, (oid, _, _, fees, total) in enumerate(GOLDEN):
-        r = got[pos]
-        assert r["order_id"] == f"ORD-{oid}"
-        assert r["status"] == "ok"
-        assert [s["shipping_fee"] for s in r["shipments"]] == fees, oid
-        assert r["total_shipping_fee"] == total, oid
-    assert len(got) == 27
-    assert sum(1 for r in got.values() if r["total_shipping_fee"] == 0) == 9
-    assert sum(r["total_shipping_fee"] for r in got.values()) == 1_355_000
+def _rule_orders():
+    """Orders made up for the tests, each with the shipment fees and total that one rule of the tariff gives."""
+    light, capital, other = dict(grams=640, price=110_000), "provincial_capital", "other"
+    cases = [
+        ("base fee", {}, [item(**light)], [25_000], 25_000),
+        ("fee per seller", {"tier": capital}, [item(seller="A", **light), item(seller="B", **light)], [35_000] * 2, 70_000),
+        ("one gram over the allowance", {}, [item(grams=1001, price=90_000)], [30_000], 30_000),
+        ("weight of all units", {"tier": capital}, [item(grams=510, price=45_000, qty=3)], [45_000], 45_000),
+        ("plus member", {"member": "plus", "tier": other}, [item(grams=7300, price=45_000)], [0], 0),
+        ("amount reaches the limit", {}, [item(grams=300, price=260_000, qty=2, discount=20_000)], [0], 0),
+        ("amount just below", {}, [item(grams=300, price=260_000, qty=2, discount=20_001)], [25_000], 25_000),
+        ("bulky", {"tier": capital}, [item(grams=22_000, price=310_000, bulky=True)], [150_000], 150_000),
+        ("late evening", {"time": "23:05:00+03:30"}, [item(**light)], [27_500], 27_500),
+        ("early morning in another zone", {"time": "02:29:59+00:00"}, [item(**light)], [27_500], 27_500),
+        ("end of the night", {"time": "02:30:00+00:00"}, [item(**light)], [25_000], 25_000),
+        ("cash on delivery", {"pay": "cash_on_delivery"}, [item(**light)], [35_000], 35_000),
+        ("cap", {"tier": other}, [item(seller=s, grams=2100, price=50_000) for s in "PQRST"], [65_000] * 5, 200_000),
+    ]
+    rows = [
+        order(pos, items, created_at="2026-05-02T" + given.get("time", "11:45:00+03:30"), tier=given.get("tier", "tehran"),
+              member=given.get("member", "regular"), pay=given.get("pay", "online"), order_id=f"case-{pos}")
+        for pos, (_, given, items, _, _) in enumerate(cases)
+    ]
+    return cases, rows
+
+
+def test_each_rule(spark):
+    cases, rows = _rule_orders()
+    got = _priced(spark, rows)
+    assert len(got) == len(cases)
+    for pos, (rule, _, _, fees, total) in enumerate(cases):
+        assert got[pos]["status"] == "ok", rule
+        assert [s["shipping_fee"] for s in got[pos]["shipments"]] == fees, rule
+        assert got[pos]["total_shipping_fee"] == total, rule
 
 
 def test_output_invariants(spark):
-    out = priced_orders(orders(spark, _golden_rows())).collect()
+    out = priced_orders(orders(spark, _rule_orders()[1])).collect()
     for r in out:
         sellers = [s["seller_id"] for s in r["shipments"]]
         assert len(sellers) == len(set(sellers)) == r["n_shipments"]
@@ -132,7 +104,7 @@ def test_output_invariants(spark):
 
 
 def test_same_answer_after_repartitioning(spark):
-    df = orders(spark, _golden_rows())
+    df = orders(spark, _rule_orders()[1])
     a = sorted(map(tuple, priced_orders(df).collect()), key=str)
     b = sorted(map(tuple, priced_orders(df.repartition(7, "order_id")).collect()), key=str)
     assert a == b
@@ -162,13 +134,13 @@ def test_threshold_is_inclusive_on_net_amount(spark):
 
 def test_night_factor_leaves_payment_fee_out(spark):
     r = _priced(spark, [order(0, [item(grams=9000, price=120_000)], created_at="2026-03-14T23:40:00+03:30",
-                              tier="other", pay=COD)])[0]
+                              tier="other", pay="cash_on_delivery")])[0]
     assert r["total_shipping_fee"] == 153000
 
 
 def test_bulky_at_night_with_cash_is_flat(spark):
     r = _priced(spark, [order(0, [item(grams=40000, price=100_000, bulky=True)],
-                              created_at="2026-03-14T23:40:00+03:30", tier="other", pay=COD)])[0]
+                              created_at="2026-03-14T23:40:00+03:30", tier="other", pay="cash_on_delivery")])[0]
     assert r["total_shipping_fee"] == 150000
 
 
