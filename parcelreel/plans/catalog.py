@@ -111,8 +111,8 @@ def require_inputs(spark: SparkSession, tables_dir: str) -> None:
         raise FileNotFoundError(f"missing input dumps in {tables_dir}: {missing}")
 
 
-def _write_sorted(df: DataFrame, key: str, path: str) -> None:
-    df.repartitionByRange(key).sortWithinPartitions(key).write.parquet(path)
+def _write_sorted(df: DataFrame, keys: tuple[str, ...], path: str) -> None:
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
 
 
 def build(
@@ -140,12 +140,13 @@ def build(
         }
         # The four tables depend only on the dumps: write them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(folder, name))
-                       for name, key in TABLES[:4]]
+            # The titles of a very busy person spread over many files.
+            keys = {name: (key,) for name, key in TABLES[:4]} | {"credit_edges": ("nconst", "tconst")}
+            futures = [pool.submit(_write_sorted, table, keys[name], _table_path(folder, name)) for name, table in tables.items()]
             for f in futures:
                 f.result()
         edges = spark.read.parquet(_table_path(folder, "credit_edges"))
-        _write_sorted(cr.credit_postings(edges, names), "nconst", _table_path(folder, "credit_postings"))
+        _write_sorted(cr.credit_postings(edges, names), ("nconst",), _table_path(folder, "credit_postings"))
         stats = _statistics(spark, folder, names, titles, crew, cfg)
         row = stats.select(
             F.lit(parcelreel.__version__).alias("version"),
@@ -271,13 +272,18 @@ def open_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
     return Catalog(spark, _build_dir(catalog_dir, latest), f"{_manifests(catalog_dir)}/{latest}")
 
 
-def catalog_build(spark: SparkSession, tables_dir: str, catalog_dir: str | None = None, force: bool = False) -> DataFrame:
+def catalog_build(
+    spark: SparkSession, tables_dir: str, catalog_dir: str | None = None, force: bool = False,
+    cfg: CatalogConfig = DEFAULT_CATALOG,
+) -> DataFrame:
     """Build a catalog (into a fresh folder by default) and list its tables with row counts."""
-    return build(spark, tables_dir, catalog_dir or fresh_folder(spark, "catalog"), force=force)
+    return build(spark, tables_dir, catalog_dir or fresh_folder(spark, "catalog"), cfg, force)
 
 
-def catalog_manifest(spark: SparkSession, tables_dir: str, catalog_dir: str | None = None) -> DataFrame:
+def catalog_manifest(
+    spark: SparkSession, tables_dir: str, catalog_dir: str | None = None, cfg: CatalogConfig = DEFAULT_CATALOG
+) -> DataFrame:
     """Build a catalog (into a fresh folder by default) and return its manifest record."""
     folder = catalog_dir or fresh_folder(spark, "catalog")
-    build(spark, tables_dir, folder)
+    build(spark, tables_dir, folder, cfg)
     return open_catalog(spark, folder).manifest
