@@ -72,6 +72,15 @@ METRICS = (
 )
 
 
+def built_with(catalog: cat.Catalog) -> CatalogConfig:
+    """The parameters in the catalog's own manifest."""
+    made = catalog.manifest.first()
+    return CatalogConfig(
+        reference_year=made["reference_year"], max_age=made["max_age"], require_birth_year=made["require_birth_year"],
+        categories=tuple(made["categories"]),
+    )
+
+
 def reconcile(catalog: cat.Catalog, recount: DataFrame) -> DataFrame:
     """One row per metric: catalog value, recount value, difference, ok."""
     served = catalog.table("solo_creator_titles").agg(F.count("*").alias("served_solo_total"))
@@ -93,7 +102,8 @@ def stats_reconciliation(spark: SparkSession, tables_dir: str, catalog_dir: str
     """Catalog counters against the raw recount (builds the catalog when needed)."""
     folder = catalog_dir or fresh_folder(spark, "catalog")
     cat.build(spark, tables_dir, folder)
-    return reconcile(cat.open_catalog(spark, folder), raw_recount(spark, tables_dir))
+    catalog = cat.open_catalog(spark, folder)
+    return reconcile(catalog, raw_recount(spark, tables_dir, built_with(catalog)))
 
 
 def check_costars(catalog: cat.Catalog, requests: DataFrame, principals: DataFrame, title_basics: DataFrame,
@@ -157,7 +167,7 @@ def costar_reconciliation(spark: SparkSession, tables_dir: str, catalog_dir: str
 def verification_checks(spark: SparkSession, tables_dir: str, catalog_dir: str) -> DataFrame:
     """All checks of an opened catalog: metrics first, then one row per co-star pair."""
     catalog = cat.open_catalog(spark, catalog_dir)
-    metrics = reconcile(catalog, raw_recount(spark, tables_dir)).select(
+    metrics = reconcile(catalog, raw_recount(spark, tables_dir, built_with(catalog))).select(
         F.col("metric").alias("check"), F.col("recount_value").alias("expected"),
         F.col("catalog_value").alias("actual"), "ok",
     )
@@ -186,7 +196,7 @@ def run(spark: SparkSession, tables_dir: str, catalog_dir: str, out=sys.stdout)
     """The command-line verification: print statistics, recount and failures; 1 when any check fails."""
     catalog = cat.open_catalog(spark, catalog_dir)
     print("catalog:", catalog.manifest.first().asDict(), file=out)
-    print("recount:", raw_recount(spark, tables_dir).first().asDict(), file=out)
+    print("recount:", raw_recount(spark, tables_dir, built_with(catalog)).first().asDict(), file=out)
     checks = verification_checks(spark, tables_dir, catalog_dir)
     failed = checks.where(~F.col("ok")).orderBy("check")
     n_failed = 0

@@ -120,3 +120,17 @@ def test_manifest_statistics_equal_the_stats_jobs(spark, sf001, built):
     assert len(expected) == 10
     assert {k: m[k] for k in expected} == expected
     assert m["build_seconds"] > 0 and m["built_at"] is not None
+
+
+def test_recount_uses_the_catalogs_own_settings(spark, sf001, tmp_path):
+    from parcelreel.plans.catalog import catalog_build, open_catalog
+    from parcelreel.plans.verification import built_with, raw_recount, stats_reconciliation
+    from parcelreel.settings import CatalogConfig
+
+    folder, cfg = str(tmp_path / "catalog"), CatalogConfig(reference_year=2000, max_age=60)
+    catalog_build(spark, sf001, folder, cfg=cfg)
+    assert built_with(open_catalog(spark, folder)) == cfg
+    # Catalog and recount may differ over death years that are not numbers, so only the recount is compared.
+    recounted = {r["metric"]: r["recount_value"] for r in stats_reconciliation(spark, sf001, folder).collect()}
+    assert recounted["ep1_total"] == raw_recount(spark, sf001, cfg).first()["strict_total"]
+    assert recounted["ep1_total"] != raw_recount(spark, sf001).first()["strict_total"]
