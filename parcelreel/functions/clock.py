@@ -21,8 +21,8 @@ ISO_LOCAL_TIME = (
 )
 
 
-def business_time(created_at: Column, zone: str) -> Column:
-    """Wall-clock time in ``zone`` as timestamp_ntz, or null when unparseable."""
+def _read(created_at: Column) -> tuple[Column, Column, Column]:
+    """The text's wall-clock time, the same in UTC (null without a valid offset), and whether it names no offset."""
     matches = created_at.rlike(ISO_LOCAL_TIME)
     day = F.regexp_extract(created_at, ISO_LOCAL_TIME, 1)
     hhmm = F.regexp_extract(created_at, ISO_LOCAL_TIME, 2)
@@ -34,14 +34,26 @@ def business_time(created_at: Column, zone: str) -> Column:
     sign = F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.substring(suffix, 2, 2).cast("int")
     off_m = F.substring(suffix, 5, 2).cast("int")
-    offset_ok = (off_h <= 23) & (off_m <= 59)
+    offset_ok = (suffix == "Z") | ((off_h <= 23) & (off_m <= 59))
     offset_minutes = F.when(suffix == "Z", F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
-    utc = F.timestamp_add("MINUTE", -offset_minutes, naive)
-    converted = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-    return (
-        F.when(suffix == "", naive)
-        .when((suffix == "Z") | offset_ok, converted)
-    )
+    return naive, F.when(offset_ok, F.timestamp_add("MINUTE", -offset_minutes, naive)), suffix == ""
+
+
+def business_time(created_at: Column, zone: str) -> Column:
+    """Wall-clock time in ``zone`` as timestamp_ntz, or null when unparseable."""
+    naive, utc, local = _read(created_at)
+    return F.when(local, naive).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
+
+
+def instant(created_at: Column, zone: str) -> Column:
+    """The moment that the text names, or null when unparseable.
+
+    Without an offset it is wall time in ``zone``; of a time that occurs twice
+    there, the earlier moment counts.
+    """
+    naive, utc, local = _read(created_at)
+    moment = F.when(local, F.convert_timezone(F.lit(zone), F.lit("UTC"), naive)).otherwise(utc)
+    return F.concat(moment.cast("string"), F.lit("Z")).try_cast("timestamp")
 
 
 def is_night(local_time: Column, start_hour: int, end_hour: int) -> Column:

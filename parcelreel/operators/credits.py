@@ -191,6 +191,21 @@ def credit_edges(
     return balanced_join(known_titles, people, "nconst", "left_semi", keys=heavy).select("nconst", "tconst")
 
 
+def credits_of(
+    people: list[str], title_principals: DataFrame, name_basics: DataFrame, title_basics: DataFrame,
+    categories: tuple[str, ...] = DEFAULT_CATALOG.categories,
+) -> DataFrame:
+    """The ``credit_edges`` of a few people; the filter on their ids reaches both scans."""
+    theirs = acting_credit_filter(title_principals.where(F.col("nconst").isin(people)), categories)
+    known = known_ids(name_basics.where(F.col("nconst").isin(people)), "nconst")
+    return (
+        theirs.select("nconst", "tconst").distinct()
+        .join(known, "nconst", "left_semi")
+        .join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
+        .select("nconst", "tconst")
+    )
+
+
 def credit_postings(edges: DataFrame, name_basics: DataFrame) -> DataFrame:
     """Per known person, the ascending title list and its length, zero included."""
     lists = edges.groupBy("nconst").agg(F.sort_array(F.collect_list("tconst")).alias("titles"))

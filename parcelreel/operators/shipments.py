@@ -116,6 +116,28 @@ def has_items(items: Column) -> Column:
     return F.coalesce(F.size(items) > 0, F.lit(False))
 
 
+def weighed_fee(weight_fee: Column, tariff: Tariff) -> Column:
+    """Exact fee of a normal shipment of a priced order: base and weight fee, dearer at night, plus payment.
+
+    Null when the weight fee or the business time is missing.
+    """
+    # The night factor keeps its exact decimal value; fees are rounded half to even from the exact value.
+    factor = F.when(F.col("night"), F.lit(Decimal(tariff.night_factor))).otherwise(F.lit(Decimal(1)))
+    fee = F.try_add(F.col("base_fee"), weight_fee).cast("decimal(20,0)") * factor + F.col("payment_fee")
+    return F.when(weight_fee.isNotNull() & F.col("local_time").isNotNull(), fee).try_cast(EXACT_TYPE)
+
+
+def exact_sum(fees: Column) -> Column:
+    """Sum of exact fees; null when one is null or the sum does not fit."""
+    return F.aggregate(fees, F.lit(0).cast(EXACT_TYPE), lambda acc, fee: F.try_add(acc, fee).try_cast(EXACT_TYPE))
+
+
+def charged_total(exact_total: Column, tariff: Tariff) -> Column:
+    """The rounded order total, capped; null when the total is."""
+    rounded = F.bround(exact_total, 0).try_cast("bigint")
+    return F.when(rounded > tariff.order_cap, _bigint(tariff.order_cap)).otherwise(rounded)
+
+
 def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Attach every pricing stage to an order table.
 
@@ -130,10 +152,6 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     unparseable makes that shipment's fee null and the order an 'error';
     values of branches not taken never matter.
     """
-    # The night factor keeps its exact decimal value; fees are computed exactly
-    # and rounded half to even from that exact value.
-    factor = F.lit(Decimal(tariff.night_factor))
-    one = F.lit(Decimal(1))
     # The destination city never affects the price (the tier does), so it is not read.
     df = (
         orders.drop("destination_city")
@@ -153,17 +171,11 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
 
     def fee(s: Column) -> Column:
         wfee = rules.weight_fee(s["weight_grams"], tariff)
-        formula = (
-            F.try_add(F.col("base_fee"), wfee).cast("decimal(20,0)")
-            * F.when(F.col("night"), factor).otherwise(one)
-            + F.col("payment_fee")
-        )
         exact = (
             F.when(F.col("free").isNull(), F.lit(None))
             .when(F.col("free"), F.lit(0))
             .when(s["bulky"], F.lit(tariff.bulky_fee))
-            .when(wfee.isNull() | F.col("local_time").isNull(), F.lit(None))
-            .otherwise(formula)
+            .otherwise(weighed_fee(wfee, tariff))
         ).try_cast(EXACT_TYPE)
         kept = ["shipment_no", "seller_id", "first_pos", "n_items", "item_positions",
                 "weight_grams", "n_bulky_items", "bulky"]
@@ -177,18 +189,14 @@ def price(orders: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
 
     df = df.withColumn("shipments", F.transform(F.col("_base_shipments"), fee)).drop("_base_shipments")
     ok = has_items(F.col("items")) & ~F.exists(F.col("shipments"), lambda s: s["exact_fee"].isNull())
-    exact_total = F.aggregate(
-        F.col("shipments"),
-        F.lit(0).cast(EXACT_TYPE),
-        lambda acc, s: F.try_add(acc, s["exact_fee"]).try_cast(EXACT_TYPE),
-    )
+    exact_total = exact_sum(F.col("shipments")["exact_fee"])
     rounded = F.bround(F.col("_exact_total"), 0).try_cast("bigint")
     priced = (
         df.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("error")))
         .withColumn("_exact_total", F.when(ok, exact_total))
         .withColumn("raw_total", F.col("_exact_total").try_cast(FEE_TYPE))
         .withColumn("n_shipments", F.when(ok, F.size("shipments")))
-        .withColumn("total_shipping_fee", F.when(ok, F.least(rounded, _bigint(tariff.order_cap))))
+        .withColumn("total_shipping_fee", F.when(ok, charged_total(F.col("_exact_total"), tariff)))
         .withColumn("capped", F.when(ok, rounded > tariff.order_cap))
         .drop("_exact_total")
     )

@@ -14,12 +14,13 @@ overwritten or deleted.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
@@ -31,6 +32,8 @@ from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.tables import DUMP_SCHEMAS, read_table
 from parcelreel.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 # Written tables and the natural id each one is sorted by.
 TABLES = (
     ("people_dimension", "nconst"),
@@ -223,44 +226,64 @@ class Catalog:
         """The person's acting titles (ascending) and their count, or no row for an unknown id."""
         return self.table("credit_postings").where(F.col("nconst") == nconst)
 
-    def co_starring(self, actor1: str, actor2: str, window_limit: int = 1_000_000) -> DataFrame:
-        """Titles two actors share, ranked by title id; raises InvalidPair for a bad pair.
+    def lookup(self, nconst: str) -> DataFrame:
+        """A person's catalog row repeated with each acting title, ranked from 1 in title id order.
 
-        The answer has at most as many rows as the lighter actor has credits,
-        read from the sorted postings table. Up to ``window_limit`` rows the
-        rank is a single ordered window; beyond it, the range-partitioned
-        numbering spreads the work.
+        Someone without credits has one row of rank 0 without a title; an
+        unknown id has no rows.
         """
-        from pyspark.sql import Window
+        credits = self.filmography(nconst).select("nconst", "n_credits", F.posexplode_outer("titles").alias("pos", "tconst"))
+        titles = self.served_titles().where(self._title_range(nconst))
+        return self.person(nconst).distinct().join(credits, "nconst").join(titles, "tconst", "left").select(
+            "nconst", F.coalesce("primary_name", F.lit("")).alias("primary_name"), "birth_year", "death_year", "n_credits",
+            F.coalesce(F.col("pos") + 1, F.lit(0)).cast("bigint").alias("rank"),
+            "tconst", "primary_title", "title_type", "start_year",
+        )
+
+    def lookup_cost(self, nconst: str) -> DataFrame:
+        """(table_name, files_read, files, bytes_read, bytes) of the stored files that a person's lookup cannot skip."""
+        here, cost = F.col("nconst") == nconst, None
+        needed = {"people_dimension": here, "credit_postings": here, "titles_dimension": self._title_range(nconst)}
+        for name, condition in needed.items():
+            fs, path = _path(self.spark, _table_path(self.folder, name))
+            sizes = [f.getLen() for f in fs.listStatus(path) if f.getPath().getName().endswith(".parquet")]
+            read = self.table(name).where(condition).select("_metadata.file_path", "_metadata.file_size").distinct()
+            row = read.agg(F.count("*").alias("files_read"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes_read")).select(
+                F.lit(name).alias("table_name"), "files_read", F.lit(len(sizes)).alias("files"),
+                "bytes_read", F.lit(sum(sizes)).cast("bigint").alias("bytes"),
+            )
+            cost = row if cost is None else cost.unionByName(row)
+        return cost
+
+    def _title_range(self, nconst: str) -> Column:
+        """Titles from a person's first to last one: a filter by which a scan skips the files before and after."""
+        ends = self.filmography(nconst).select(F.array_min("titles"), F.array_max("titles")).first()
+        first, last = ends or (None, None)
+        return F.col("tconst").between(F.lit(first), F.lit(last))
+
+    def served_titles(self) -> DataFrame:
+        """One row per title with missing text as ''."""
+        return self.table("titles_dimension").select(
+            "tconst",
+            F.coalesce("primary_title", F.lit("")).alias("primary_title"),
+            F.coalesce("title_type", F.lit("")).alias("title_type"),
+            "start_year",
+        ).distinct()
 
+    def co_starring(self, actor1: str, actor2: str) -> DataFrame:
+        """Titles two actors share, ranked by title id; raises InvalidPair for a bad pair."""
         from parcelreel.operators import costars as cs
         from parcelreel.operators.ranking import with_global_position
 
-        ids = [x for x in (actor1, actor2) if x is not None]
         status = cs.validate_pair(self.table("people_dimension"), actor1, actor2)
         if status != "valid":
             raise cs.InvalidPair(status, actor1, actor2)
-        counts = {
-            r["nconst"]: r["n_credits"]
-            for r in self.table("credit_postings").where(F.col("nconst").isin(ids)).select("nconst", "n_credits").collect()
-        }
-        bound = min(counts.get(actor1, 0), counts.get(actor2, 0))
         edges = self.table("credit_edges")
         common = edges.where(F.col("nconst") == actor1).select("tconst").intersect(
             edges.where(F.col("nconst") == actor2).select("tconst")
         )
-        titles = self.table("titles_dimension").select(
-            "tconst",
-            F.coalesce("primary_title", F.lit("")).alias("primary_title"),
-            F.coalesce("title_type", F.lit("")).alias("title_type"),
-            "start_year",
-        ).distinct()
-        found = common.join(titles, "tconst")
-        cols = ["tconst", "primary_title", "title_type", "start_year"]
-        if bound <= window_limit:
-            return found.select(F.row_number().over(Window.orderBy("tconst")).cast("bigint").alias("rank"), *cols)
-        ranked = with_global_position(found, ["tconst"], "_p")
-        return ranked.select((F.col("_p") + 1).alias("rank"), *cols)
+        ranked = with_global_position(common.join(self.served_titles(), "tconst"), ["tconst"], "_p")
+        return ranked.select((F.col("_p") + 1).alias("rank"), "tconst", "primary_title", "title_type", "start_year")
 
 
 def open_catalog(spark: SparkSession, catalog_dir: str) -> Catalog:
@@ -287,3 +310,19 @@ def catalog_manifest(
     folder = catalog_dir or fresh_folder(spark, "catalog")
     build(spark, tables_dir, folder, cfg)
     return open_catalog(spark, folder).manifest
+
+
+def catalog_point_lookup(
+    spark: SparkSession, tables_dir: str, nconst: str = "nm0000001", catalog_dir: str | None = None
+) -> DataFrame:
+    """One person's row and filmography from the stored catalog (built into a fresh folder by default).
+
+    Logs how much of each stored table holds the rows that the lookup needs.
+    """
+    folder = catalog_dir or fresh_folder(spark, "catalog")
+    if not catalog_dir:
+        build(spark, tables_dir, folder)
+    catalog = open_catalog(spark, folder)
+    for r in catalog.lookup_cost(nconst).collect():
+        log.info("%s: %d of %d files, %d of %d bytes hold the answer", *r)
+    return catalog.lookup(nconst)

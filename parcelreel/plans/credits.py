@@ -30,6 +30,9 @@ class Dumps:
     def edges(self, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
         return cr.credit_edges(self.title_principals, self.name_basics, self.title_basics, cfg.categories)
 
+    def credits_of(self, people: list[str], cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
+        return cr.credits_of(people, self.title_principals, self.name_basics, self.title_basics, cfg.categories)
+
 
 def people_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated people with integer years."""
@@ -146,7 +149,7 @@ def person_credits(
     The filter on the person reaches the principals scan; the rank comes from
     a range-partitioned sort, so even the busiest person is numbered in parallel.
     """
-    mine = Dumps(spark, tables_dir).edges(cfg).where(F.col("nconst") == nconst).select("tconst")
+    mine = Dumps(spark, tables_dir).credits_of([nconst], cfg).select("tconst")
     return with_global_position(mine, ["tconst"], "_p").select((F.col("_p") + 1).alias("rank"), "tconst")
 
 

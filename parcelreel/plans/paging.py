@@ -1,4 +1,4 @@
-"""Pages of solo-creator titles in title id order, with the total of all pages."""
+"""Pages of results in title id order, with the total of all pages."""
 
 from __future__ import annotations
 
@@ -28,6 +28,16 @@ def check_page(page: int, page_size: int, cfg: CatalogConfig = DEFAULT_CATALOG)
         raise ValueError(f"page_size must be 1 to {cfg.max_page_size}, got {page_size}")
 
 
+def page_of(ranked: DataFrame, page: int, page_size: int) -> Page:
+    """The page of a table whose ``rank`` runs from 1 without gaps."""
+    total = ranked.count()
+    first = (page - 1) * page_size + 1
+    rows = ranked.where(F.col("rank").between(first, first + page_size - 1)).select(
+        "*", F.lit(total).cast("bigint").alias("total"), F.lit(page).alias("page"), F.lit(page_size).alias("page_size")
+    )
+    return Page(rows, total, page, page_size)
+
+
 def solo_page(solo: DataFrame, page: int = 1, page_size: int = 50, cfg: CatalogConfig = DEFAULT_CATALOG) -> Page:
     """Rows at 0-based ranks [(page-1)*size, page*size) of ``solo`` sorted by tconst.
 

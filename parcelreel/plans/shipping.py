@@ -8,9 +8,10 @@ duplicate-id reports shuffle, and those aggregate partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreel.operators import policies
 from parcelreel.operators import shipments as ship
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 from parcelreel.sources.tables import read_table, spread
@@ -182,3 +183,34 @@ def daily_shipping_report(spark: SparkSession, tables_dir: str, tariff: Tariff =
         F.count_if(F.col("night")).alias("night_orders"),
         F.sum("total_shipping_fee").alias("total_fees"),
     )
+
+
+def order_warnings(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Orders with unknown or contradictory data that pricing accepts, with what they are charged.
+
+    One row per order and warning: an unknown city tier or payment method, or
+    a city whose tier should be another one.
+    """
+    tier, method = F.col("city_tier"), F.col("payment_method")
+
+    def unless(fine: Column, warning: str, value: Column) -> Column:
+        return F.when(~F.coalesce(fine, F.lit(False)), F.struct(F.lit(warning).alias("warning"), value.alias("value")))
+
+    warnings = [
+        unless(tier.isin(*tariff.known_tiers), "unknown_city_tier", tier),
+        unless(method.isin(*tariff.known_payment_methods), "unknown_payment_method", method),
+        *[
+            F.when(F.col("destination_city") == city, unless(tier == right, "city_tier_conflict", tier))
+            for city, right in tariff.tier_of_city
+        ],
+    ]
+    doubtful = _orders(spark, tables_dir).withColumn("_warnings", F.array_compact(F.array(*warnings)))
+    priced = ship.price(doubtful.where(F.size("_warnings") > 0), tariff)
+    return priced.select("order_pos", "order_id", "total_shipping_fee", F.explode("_warnings").alias("w")).select(
+        "order_pos", "w.warning", "order_id", "w.value", "total_shipping_fee"
+    )
+
+
+def shipping_policy_comparison(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Income from shipping under each alternative rule for bulky goods, against the current rules."""
+    return policies.compare(_priced(spark, tables_dir, tariff), tariff)

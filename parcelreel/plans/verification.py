@@ -11,19 +11,18 @@ principal rows for logged pairs of well-credited people.
 from __future__ import annotations
 
 import sys
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreel.operators import costars as cs
+from parcelreel.operators.skew import balanced_join, heavy_keys
 from parcelreel.plans import catalog as cat
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.tables import read_table
 from parcelreel.workspace import fresh_folder
 
-# Exact acting categories of the raw spot check.
-RAW_ACTING = ("actor", "actress")
-
 
 def _year_ok(text: Column, lo: int, hi: int) -> Column:
     t = F.trim(text)
@@ -81,7 +80,7 @@ def built_with(catalog: cat.Catalog) -> CatalogConfig:
     )
 
 
-def reconcile(catalog: cat.Catalog, recount: DataFrame) -> DataFrame:
+def reconcile(catalog: cat.Catalog, recount: DataFrame, metrics: tuple[tuple[str, str, str], ...] = METRICS) -> DataFrame:
     """One row per metric: catalog value, recount value, difference, ok."""
     served = catalog.table("solo_creator_titles").agg(F.count("*").alias("served_solo_total"))
     from parcelreel.operators.scalars import side_by_side
@@ -89,7 +88,7 @@ def reconcile(catalog: cat.Catalog, recount: DataFrame) -> DataFrame:
     both = side_by_side(catalog.manifest, served, recount.select(*[F.col(c).alias("r_" + c) for c in recount.columns]))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(c).cast("bigint").alias("catalog_value"), F.col("r_" + r).cast("bigint").alias("recount_value"))
-        for m, c, r in METRICS
+        for m, c, r in metrics
     ]))
     return both.select(stacked.alias("m")).select(
         "m.metric", "m.catalog_value", "m.recount_value",
@@ -106,13 +105,62 @@ def stats_reconciliation(spark: SparkSession, tables_dir: str, catalog_dir: str
     return reconcile(catalog, raw_recount(spark, tables_dir, built_with(catalog)))
 
 
+#: Settings worth comparing: the defaults, people without a birth year, an earlier year and age, and people as themselves.
+AUDITED = {
+    "default": DEFAULT_CATALOG,
+    "lenient": replace(DEFAULT_CATALOG, require_birth_year=False),
+    "earlier": replace(DEFAULT_CATALOG, reference_year=2000, max_age=80),
+    "self": replace(DEFAULT_CATALOG, categories=("actor", "actress", "self")),
+}
+
+
+def raw_postings(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
+    """Distinct (person, title) pairs of raw principal rows in the categories, with both ids known, counted."""
+    rows = read_table(spark, tables_dir, "title_principals").where(F.col("category").isin(list(cfg.categories)))
+    names, titles = read_table(spark, tables_dir, "name_basics"), read_table(spark, tables_dir, "title_basics")
+    known = rows.select("nconst", "tconst").distinct().join(titles.select("tconst").distinct(), "tconst", "left_semi")
+    people = names.select("nconst").distinct()
+    both = balanced_join(known, people, "nconst", "left_semi", keys=heavy_keys(rows, "nconst"))
+    return both.agg(F.count("*").alias("n_postings"))
+
+
+def catalog_settings_audit(
+    spark: SparkSession, tables_dir: str, settings: dict[str, CatalogConfig] = AUDITED
+) -> DataFrame:
+    """A catalog under each of several settings, recounted with the parameters in its own manifest.
+
+    One row per setting and metric: catalog value, recount value, their difference and whether they agree.
+    """
+    from parcelreel.operators.scalars import side_by_side
+
+    audit = None
+    for name, cfg in settings.items():
+        folder = fresh_folder(spark, f"catalog-{name}")
+        cat.build(spark, tables_dir, folder, cfg)
+        catalog = cat.open_catalog(spark, folder)
+        made = built_with(catalog)
+        recount = side_by_side(raw_recount(spark, tables_dir, made), raw_postings(spark, tables_dir, made))
+        rows = reconcile(catalog, recount, (*METRICS, ("n_postings", "n_postings", "n_postings")))
+        rows = rows.select(F.lit(name).alias("setting"), "*")
+        audit = rows if audit is None else audit.unionByName(rows)
+    return audit
+
+
+def run_audit(spark: SparkSession, tables_dir: str, out=sys.stdout) -> int:
+    """The command-line audit: print every metric that disagrees; 1 when any does."""
+    failed = catalog_settings_audit(spark, tables_dir).where(~F.col("ok")).orderBy("setting", "metric").collect()
+    for r in failed:
+        print(f"FAIL {r['setting']} {r['metric']}: catalog {r['catalog_value']} recount {r['recount_value']}", file=out)
+    return 1 if failed else 0
+
+
 def check_costars(catalog: cat.Catalog, requests: DataFrame, principals: DataFrame, title_basics: DataFrame,
                   min_credits: int = 3) -> DataFrame:
     """Served co-star title sets against raw principal rows for logged pairs.
 
     Pairs: distinct (actor1, actor2) of valid log rows whose people both have
     at least ``min_credits`` credits in the catalog. Expected titles come from
-    raw rows with an exact acting category for both people, known title or not.
+    raw rows in the catalog's own categories for both people, known title or not.
     """
     people = catalog.table("people_dimension")
     postings = catalog.table("credit_postings").select("nconst", "n_credits")
@@ -127,7 +175,7 @@ def check_costars(catalog: cat.Catalog, requests: DataFrame, principals: DataFra
     )
     keyed = pairs.select("actor1", "actor2", F.col("actor1").alias("a"), F.col("actor2").alias("b"))
     served = cs.shared_titles(keyed.select("a", "b").distinct(), edges)
-    raw = principals.where(F.col("category").isin(list(RAW_ACTING))).select("nconst", "tconst").distinct()
+    raw = principals.where(F.col("category").isin(list(built_with(catalog).categories))).select("nconst", "tconst").distinct()
     expected = cs.shared_titles(keyed.select("a", "b").distinct(), raw)
     known = title_basics.select("tconst").distinct().withColumn("_known", F.lit(True))
     expected = expected.join(known, "tconst", "left").select("a", "b", "tconst", F.coalesce("_known", F.lit(False)).alias("known"))

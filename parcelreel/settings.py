@@ -26,6 +26,10 @@ class Tariff:
     online_method: str = "online"
     payment_fee: int = 10_000
     order_cap: int = 200_000
+    # Values that orders should carry; pricing accepts any other text silently.
+    known_tiers: tuple[str, ...] = ("tehran", "provincial_capital", "other")
+    known_payment_methods: tuple[str, ...] = ("online", "cash_on_delivery")
+    tier_of_city: tuple[tuple[str, str], ...] = (("تهران", "tehran"),)
 
 
 @dataclass(frozen=True)

@@ -85,11 +85,17 @@ ORDER_BATCHES = StructType([
     StructField("body", StringType()),
 ])
 
+BATCH_SCHEDULE = StructType([
+    StructField("batch_file", StringType()),
+    StructField("expected_lag_minutes", LongType()),
+])
+
 SCHEMAS: dict[str, StructType] = {
     **DUMP_SCHEMAS,
     "costar_requests": COSTAR_REQUESTS,
     "shop_orders": SHOP_ORDERS,
     "order_batches": ORDER_BATCHES,
+    "batch_schedule": BATCH_SCHEDULE,
 }
 
 
