@@ -16,7 +16,7 @@ from parcelreel.functions.text import PERSON_ID_PATTERN
 from parcelreel.operators.credits import credit_counts, known_ids, served_titles
 from parcelreel.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from parcelreel.operators.ranking import with_global_position
-from parcelreel.operators.skew import balanced_join, heavy_keys_of
+from parcelreel.operators.skew import balanced_join, heavy_keys, heavy_keys_of
 from parcelreel.workspace import checkpoint_root
 
 STATUSES = ("malformed", "unknown_actor1", "unknown_actor2", "same_actor", "valid")
@@ -82,7 +82,19 @@ def shared_titles(pairs: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(F.col("_a_light"), F.col("b")).otherwise(F.col("a")).alias("_heavy"),
         )
     )
-    expanded = sized.join(edges.withColumnRenamed("nconst", "_light"), "_light")
+    # An actor may be the lighter one of very many pairs: their pairs are dealt
+    # over the salts, and their titles are repeated once for each. That adds
+    # less than the answer's own rows, which are one per pair and title.
+    checkpoint_root(edges.sparkSession)
+    sized = sized.checkpoint(eager=True)
+    busy = heavy_keys(sized, "_light")
+    salts = F.lit(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_busy = F.coalesce(F.col("_light").isin(busy), F.lit(False))
+    dealt = sized.withColumn("_salt", F.when(is_busy, F.pmod(F.xxhash64("a", "b"), salts)).otherwise(0))
+    titles = edges.withColumnRenamed("nconst", "_light").withColumn(
+        "_salt", F.explode(F.when(is_busy, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(F.lit(0))))
+    )
+    expanded = dealt.join(titles, ["_light", "_salt"]).drop("_salt")
     probe = edges.select(F.col("nconst").alias("_heavy"), "tconst")
     return expanded.join(probe, ["_heavy", "tconst"], "left_semi").select("a", "b", "tconst")
 

@@ -2,19 +2,15 @@
 
 Counted rows are timed (not warm-up), successful (HTTP 200) requests with a
 latency; a request logged twice counts once. Exact percentiles interpolate
-linearly at position (n - 1) * p of the ascending latencies. They are found
-by ranking every row inside its (run, profile) group with one range-
-partitioned sort, so even a group holding most of the log is ranked by many
-tasks, and then joining the few ranks each percentile needs.
+linearly at position (n - 1) * p of the ascending latencies. Equal latencies
+are counted before anything is ordered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelreel.operators.ranking import with_group_rank
-
 PERCENTILES = (("p50_ms", 0.50), ("p90_ms", 0.90), ("p95_ms", 0.95), ("p99_ms", 0.99))
 GROUP = ["run_id", "profile"]
 
@@ -48,38 +44,43 @@ def _group_stats(counted: DataFrame) -> DataFrame:
     )
 
 
-def exact_percentiles(counted: DataFrame, value: str = "latency_ms") -> DataFrame:
-    """Per group, linearly interpolated percentiles of ``value`` (unrounded)."""
-    ranked = with_group_rank(counted.select(*GROUP, value), GROUP, [value], "_r")
-    n = counted.groupBy(*GROUP).agg(F.count("*").alias("_n"))
-    targets = n.select(
-        *GROUP,
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("name"), ((F.col("_n") - 1) * F.lit(p)).alias("k"))
-            for name, p in PERCENTILES
-        ])).alias("t"),
-        "_n",
-    ).select(
-        *GROUP, "t.name", "t.k",
-        F.floor("t.k").cast("bigint").alias("lo"),
-        F.least(F.floor("t.k").cast("bigint") + 1, F.col("_n") - 1).alias("hi"),
-    )
-    needed = targets.select(*GROUP, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_r")).distinct()
-    values = ranked.join(needed, [*GROUP, "_r"], "left_semi")
-    lo = values.select(*GROUP, F.col("_r").alias("lo"), F.col(value).alias("v_lo"))
-    hi = values.select(*GROUP, F.col("_r").alias("hi"), F.col(value).alias("v_hi"))
-    interpolated = (
-        targets.join(lo, [*GROUP, "lo"]).join(hi, [*GROUP, "hi"])
-        .select(*GROUP, "name", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("k") - F.col("lo"))).alias("v"))
+def value_counts(counted: DataFrame, value: str = "latency_ms") -> DataFrame:
+    """(run_id, profile, value, n): how often each value occurs in each group."""
+    return counted.groupBy(*GROUP, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+
+
+def exact_percentiles(counts: DataFrame) -> DataFrame:
+    """Per group, linearly interpolated percentiles (unrounded) of the counted values.
+
+    A value covers the 0-based ranks from the number of smaller values on.
+    Running totals are taken over whole milliseconds first and then inside
+    each, so no task has to order all values of a busy group.
+    """
+    whole = counts.withColumn("_ms", F.floor("value"))
+    group, key = Window.partitionBy(*GROUP), [*GROUP, "_ms"]
+    before = group.orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
+    starts = whole.groupBy(*key).agg(F.sum("n").alias("_n")).select(
+        *key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(group).alias("total")
     )
-    return interpolated.groupBy(*GROUP).pivot("name", [name for name, _ in PERCENTILES]).agg(F.first("v"))
+    inside = F.sum("n").over(Window.partitionBy(*key).orderBy("value"))
+    placed = whole.withColumn("_inside", inside).join(starts, key).withColumn("end", F.col("_start") + F.col("_inside"))
+    lowest, highest = F.col("end") - F.col("n"), F.col("end") - 1
+    parts = []
+    for name, share in PERCENTILES:
+        k = (F.col("total") - 1) * F.lit(share)
+        below = F.floor(k).cast("bigint")
+        above = F.least(below + 1, F.col("total") - 1)
+        at = F.max(F.when(below.between(lowest, highest), F.col("value")))
+        after = F.max(F.when(above.between(lowest, highest), F.col("value")))
+        parts.append((at + (after - at) * (F.first(k) - F.first(below))).alias(name))
+    return placed.groupBy(*GROUP).agg(*parts)
 
 
 def latency_summary(requests: DataFrame) -> DataFrame:
     """Per (run, profile): counts, exact percentiles, max, mean and result-size statistics."""
     counted = counted_requests(requests)
     stats = _group_stats(counted)
-    pct = exact_percentiles(counted)
+    pct = exact_percentiles(value_counts(counted))
     nonempty = F.col("nonempty_results")
     return stats.join(pct, GROUP).select(
         *GROUP,
@@ -115,8 +116,6 @@ def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> D
 
 def request_status_counts(requests: DataFrame) -> DataFrame:
     """Timed requests per (run, profile, status) and each status's share of its group."""
-    from pyspark.sql import Window
-
     counts = timed_requests(requests).groupBy(*GROUP, "status").agg(F.count("*").alias("requests"))
     total = F.sum("requests").over(Window.partitionBy(*GROUP))
     return counts.select(*GROUP, "status", "requests", (F.col("requests") / total).alias("share"))

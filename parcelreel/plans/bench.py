@@ -9,7 +9,7 @@ from parcelreel.operators import credits as cr
 from parcelreel.operators import latency, sampling
 from parcelreel.plans.credits import Dumps
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
-from parcelreel.workspace import fresh_folder
+from parcelreel.workspace import checkpoint_root, fresh_folder
 
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,14 +27,12 @@ def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.request_status_counts(Dumps(spark, tables_dir).costar_requests)
 
 
-def _postings(spark: SparkSession, tables_dir: str, cfg: CatalogConfig) -> DataFrame:
-    d = Dumps(spark, tables_dir)
-    return cr.credit_postings(d.edges(cfg), d.name_basics)
-
-
 def actor_cohorts(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
     """Heavy, typical and mixed actor cohorts by credit count."""
-    return sampling.actor_cohorts(_postings(spark, tables_dir, cfg))
+    counts = cr.credit_counts(Dumps(spark, tables_dir).edges(cfg))
+    checkpoint_root(spark)
+    # Read several times below: counted, ranked and filtered.
+    return sampling.actor_cohorts(counts.checkpoint(eager=True))
 
 
 def actor_pair_sample(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreel.functions.tariff import is_free_membership
 from parcelreel.operators import policies
 from parcelreel.operators import shipments as ship
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
@@ -118,9 +119,11 @@ def order_net_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def free_shipping(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Whether each order with items ships free, by membership or net amount."""
-    return _priced(spark, tables_dir, tariff).where(ship.has_items(F.col("items"))).select(
-        "order_pos", "net_amount", "is_plus", "free"
+    member = is_free_membership(F.col("membership"), tariff)
+    amounts = _orders(spark, tables_dir).where(ship.has_items(F.col("items"))).select(
+        "order_pos", ship.net_amount_of(F.col("items")).alias("net_amount"), member.alias("is_plus")
     )
+    return amounts.withColumn("free", F.col("is_plus") | (F.col("net_amount") >= tariff.free_threshold))
 
 
 def order_total_cap(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:

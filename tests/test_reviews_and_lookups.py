@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from parcelreel.operators import costars as cs
 from parcelreel.operators import lateness, policies
 from parcelreel.operators import shipments as ship
 from parcelreel.plans import catalog, costars, credits, shipping, verification
@@ -152,3 +153,20 @@ def test_settings_audit_recounts_each_catalog_by_its_own_settings(spark, small_t
     assert len(rows) == 12 and all(ok for _, ok in rows.values())
     assert [rows[s, "ep1_total"][0] for s in settings] == [1, 2]
     assert [rows[s, "n_postings"][0] for s in settings] == [4, 4]
+
+
+@pytest.mark.parametrize("parts", ["1", "7"])
+def test_a_busy_lighter_actor_meets_everyone(spark, parts):
+    """One actor of two credits is asked for with many actors of three."""
+    others = [f"nm{i}" for i in range(10, 40)]
+    edges = [("nm1", "tt1"), ("nm1", "tt2")] + [(o, t) for o in others for t in ("tt2", "tt3", "tt4")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        found = cs.shared_titles(
+            spark.createDataFrame([("nm1", o) for o in others], "a string, b string"),
+            spark.createDataFrame(edges, "nconst string, tconst string"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == [("nm1", o, "tt2") for o in others]
