@@ -28,7 +28,9 @@ from pyspark.sql.types import (
 
 import parcelreel
 from parcelreel.operators import credits as cr
+from parcelreel.operators.skew import balanced_join
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
+from parcelreel.sources.dumps import ingest
 from parcelreel.sources.tables import DUMP_SCHEMAS, read_table
 from parcelreel.workspace import fresh_folder
 
@@ -326,3 +328,30 @@ def catalog_point_lookup(
     for r in catalog.lookup_cost(nconst).collect():
         log.info("%s: %d of %d files, %d of %d bytes hold the answer", *r)
     return catalog.lookup(nconst)
+
+
+def build_from_files(
+    spark: SparkSession, files: dict[str, str], catalog_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG
+) -> Catalog:
+    """Build a catalog from the original tab-separated dump files, one path for each dump's name.
+
+    The dumps are stored once as Parquet in a fresh shared folder and the
+    catalog is built from those tables. A missing file fails the job before
+    anything is written.
+    """
+    missing = [name for name in DUMP_SCHEMAS if name not in files or not exists(spark, files[name])]
+    if missing:
+        raise FileNotFoundError(f"missing dump files: {missing}")
+    tables = fresh_folder(spark, "dumps")
+    ingest(spark, files, tables)
+    build(spark, tables, catalog_dir, cfg)
+    return open_catalog(spark, catalog_dir)
+
+
+def creators_with_credits(catalog: Catalog) -> DataFrame:
+    """The catalog's solo creators with each one's number of acting credits."""
+    counts = catalog.table("credit_postings").select(
+        F.col("nconst").alias("person_nconst"), F.col("n_credits").alias("person_credits")
+    )
+    creators = catalog.table("solo_creator_titles")
+    return balanced_join(creators, counts, "person_nconst", "left").select(*creators.columns, "person_credits")
