@@ -355,3 +355,54 @@ def creators_with_credits(catalog: Catalog) -> DataFrame:
     )
     creators = catalog.table("solo_creator_titles")
     return balanced_join(creators, counts, "person_nconst", "left").select(*creators.columns, "person_credits")
+
+
+def built_with(catalog: Catalog) -> CatalogConfig:
+    """The parameters in the catalog's own manifest."""
+    made = catalog.manifest.first()
+    return CatalogConfig(
+        reference_year=made["reference_year"], max_age=made["max_age"], require_birth_year=made["require_birth_year"],
+        categories=tuple(made["categories"]),
+    )
+
+
+def changes(earlier: Catalog, later: Catalog) -> DataFrame:
+    """(table_name, n_keys, added, removed, changed) of every table between two builds.
+
+    Each build sends one small row per stored row: its key and a hash of its
+    other columns. Repeated rows count once.
+    """
+    report = None
+    for name, key in TABLES:
+        keys = ["nconst", "tconst"] if name == "credit_edges" else [key]
+
+        def marked(build: Catalog, new: bool) -> DataFrame:
+            table = build.table(name)
+            others = [c for c in table.columns if c not in keys]
+            # The hash passes over nulls, so it is also told where they are.
+            content = F.xxhash64(F.lit(name), *others, *[F.col(c).isNull() for c in others])
+            return table.select(*keys, content.alias("_content"), F.lit(new).alias("_new"))
+
+        both = marked(earlier, False).unionByName(marked(later, True)).groupBy(*keys).agg(
+            F.bool_or("_new").alias("now"), F.bool_or(~F.col("_new")).alias("before"),
+            (F.min("_content") != F.max("_content")).alias("differs"),
+        )
+        row = both.agg(
+            F.count_if("now").alias("n_keys"),
+            F.count_if(F.col("now") & ~F.col("before")).alias("added"),
+            F.count_if(F.col("before") & ~F.col("now")).alias("removed"),
+            F.count_if(F.col("now") & F.col("before") & F.col("differs")).alias("changed"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
+def refresh(spark: SparkSession, tables_dir: str, catalog_dir: str) -> DataFrame:
+    """Bring a finished catalog up to date with newer dumps, under its own settings, and report the changes.
+
+    The tables are written beside those of the earlier build, which serves
+    lookups until the new manifest is complete.
+    """
+    earlier = open_catalog(spark, catalog_dir)
+    build(spark, tables_dir, catalog_dir, built_with(earlier), force=True)
+    return changes(earlier, open_catalog(spark, catalog_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from parcelreel.operators import costars as cs
 from parcelreel.operators.skew import balanced_join, heavy_keys
 from parcelreel.plans import catalog as cat
+from parcelreel.plans.catalog import built_with
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.tables import read_table
 from parcelreel.workspace import fresh_folder
@@ -71,15 +72,6 @@ METRICS = (
 )
 
 
-def built_with(catalog: cat.Catalog) -> CatalogConfig:
-    """The parameters in the catalog's own manifest."""
-    made = catalog.manifest.first()
-    return CatalogConfig(
-        reference_year=made["reference_year"], max_age=made["max_age"], require_birth_year=made["require_birth_year"],
-        categories=tuple(made["categories"]),
-    )
-
-
 def reconcile(catalog: cat.Catalog, recount: DataFrame, metrics: tuple[tuple[str, str, str], ...] = METRICS) -> DataFrame:
     """One row per metric: catalog value, recount value, difference, ok."""
     served = catalog.table("solo_creator_titles").agg(F.count("*").alias("served_solo_total"))

@@ -170,3 +170,24 @@ def test_a_busy_lighter_actor_meets_everyone(spark, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, found)) == [("nm1", o, "tt2") for o in others]
+
+
+def test_refresh_reports_changed_keys_and_keeps_settings(spark, small_tables, tmp_path):
+    newer = tmp_path / "newer"
+    titles = [("tt1", "movie", "One", "1999"), ("tt2", None, "movie", None), ("tt4", "short", "Four", None)]
+    changed = {
+        "title_basics": b.titles(spark, titles),
+        **{n: spark.read.parquet(f"{small_tables}/{n}.parquet") for n in ("name_basics", "title_crew", "title_principals")},
+    }
+    _write(changed, newer)
+    folder = str(tmp_path / "catalog")
+    catalog.catalog_build(spark, small_tables, folder, cfg=replace(DEFAULT_CATALOG, categories=("actor", "actress", "self")))
+    rows = {r.table_name: tuple(r)[1:] for r in catalog.refresh(spark, str(newer), folder).collect()}
+    assert rows == {
+        "people_dimension": (3, 0, 0, 0),
+        "titles_dimension": (3, 1, 1, 1),
+        "solo_creator_titles": (1, 0, 0, 0),
+        "credit_edges": (4, 0, 1, 0),
+        "credit_postings": (3, 0, 0, 1),
+    }
+    assert catalog.open_catalog(spark, folder).manifest.first().categories == ["actor", "actress", "self"]
