@@ -1,38 +1,44 @@
-"""Score texts with a probabilistic suffix tree over characters, beside a plain word-frequency score.
+"""Score texts with a probabilistic suffix tree over words, beside a plain word-frequency score.
 
-The tree predicts the next UTF-8 byte of a text from the longest context it
-keeps, up to four bytes. A context is kept when it is frequent enough and its
-next-byte distribution diverges from that of the context one byte shorter;
-distributions are smoothed towards the shorter context. Counts cover all
-training texts.
+The tree predicts the next word from the longest context it keeps: none, one or
+two words before it. A context keeps those next words whose frequency diverges
+from what the context one word shorter predicts; all others fall back to that
+shorter context, with the probability that is left. Distributions are smoothed
+towards the shorter context too. Counts cover all training texts, and the tree
+grows with them.
 
-Word counts grow with the corpus, so they are never sent out whole: a bounded
-table of the most frequent words goes to every task, and the other words of
-each text are joined with the counts.
+In logarithms a text's score is therefore a sum over the words, pairs and
+triples it contains: each one in the tree has a fixed gain. The gains of the
+most frequent ones are sent to every task; the others are joined.
+
+A word is a 64-bit hash. In a pair or triple a word and a context are 32-bit
+hashes, side by side in one number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.llm.common import stored
 
-#: Ends a text and fills the context before it; white space never occurs in a word.
+#: Begins and ends a text; white space never occurs in a word.
 END = b"\n"
-DEPTH = 4
-#: Bytes with a symbol of their own; all others share one more symbol.
-ALPHABET = 63
-#: Contexts must make up this share of all positions, which bounds their number.
-LEAST_SHARE = 1e-5
-#: Words that make up this share of all tokens are in the table that every task gets; there are at most 2.5 million.
+#: Pairs and triples seen less often are left to the shorter context.
+LEAST_SEEN = 3
+#: Pairs seen at least this often may be contexts.
+LEAST_CONTEXT = 8
+#: What makes up this share of all tokens is sent to every task: at most 2.5 million words, pairs and triples each.
 HEAD_SHARE = 4e-7
+FILTER_BITS = 27
+_BLOCK_BITS = 15
+_LOW = (1 << 32) - 1
 _CHUNK = 1 << 21
 
 
@@ -42,210 +48,212 @@ def words_of(text: str | None) -> list[bytes]:
 
 def hashes_of(words: list[bytes]) -> np.ndarray:
     """Hashes of a text's words and of its end."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, [*words, END]), np.uint64).view(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, [*words, END]), np.uint64)
+
 
+def folded(code: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of a 64-bit code; ``folded_column`` gives the same."""
+    low = code & _LOW
+    return (code >> 32) ^ ((low << 9 | low >> 23) & _LOW)
 
-def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with their counts added up."""
-    every, n = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(every, kind="stable")
-    every, n = every[order], n[order]
-    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, int)
-    return every[first], np.add.reduceat(n, first) if len(first) else n
 
+def folded_column(code: str) -> Column:
+    low = F.col(code).bitwiseAND(_LOW)
+    turned = F.shiftleft(low, 9).bitwiseOR(F.shiftright(low, 23)).bitwiseAND(_LOW)
+    return F.shiftrightunsigned(code, 32).bitwiseXOR(turned)
 
-class Tally:
-    """Counts of keys that arrive in arrays, summed up whenever many have gathered."""
 
-    def __init__(self):
-        self.keys, self.counts, self.waiting, self.size = [], [], [], 0
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    """Every word of a text after the one before it; the first follows an end."""
+    short = np.concatenate([words[-1:], words]) >> 32
+    return short[:-1] << 32 | short[1:]
 
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(keys)
-        self.size += len(keys)
-        if self.size >= _CHUNK:
-            self.settle()
 
-    def settle(self) -> None:
-        if self.waiting:
-            keys, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
-            self.keys.append(keys)
-            self.counts.append(counts)
-            self.waiting, self.size = [], 0
-        if len(self.keys) > 4:
-            keys, counts = summed(self.keys, self.counts)
-            self.keys, self.counts = [keys], [counts]
+def triples_of(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Every word but the first after the pair before it."""
+    return folded(pairs[:-1]) << 32 | words[1:] >> 32
 
-    def result(self) -> tuple[np.ndarray, np.ndarray]:
-        self.settle()
-        return summed(self.keys, self.counts) if self.keys else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
+def filter_of(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds every ``code``, and by chance some others."""
+    place = codes.select(F.shiftright(folded_column("code"), 32 - FILTER_BITS).alias("place"))
+    blocks = place.groupBy(F.shiftright("place", _BLOCK_BITS).alias("block")).agg(
+        F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << _BLOCK_BITS) - 1)).alias("bits")
+    )
+    bitmap = np.zeros((1 << (FILTER_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
+    for row in blocks.toLocalIterator():
+        bitmap[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
 
-def _grams(words: list[bytes]) -> np.ndarray:
-    """Every byte of a text with the four before it, as one number each."""
-    raw = np.frombuffer(END * DEPTH + b" ".join(words) + END, np.uint8).astype(np.int64)
-    total = raw[: len(raw) - DEPTH]
-    for i in range(1, DEPTH + 1):
-        total = total << 8 | raw[i : len(raw) - DEPTH + i]
-    return total
 
+def in_filter(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = folded(codes) >> (32 - FILTER_BITS)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).view(bool)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, grams = Tally(), Tally()
-    for batch in batches:
-        for text in batch.column(0):
-            found = words_of(text.as_py())
-            words.add(hashes_of(found))
-            grams.add(_grams(found))
-    for is_word, tally in ((True, words), (False, grams)):
-        keys, counts = tally.result()
-        for i in range(0, len(keys), 100_000):
-            part = keys[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), is_word)), pa.array(part), pa.array(counts[i : i + 100_000], pa.int64())],
-                ["is_word", "code", "n"],
-            )
-
-
-@dataclass
-class SuffixTree:
-    """Kept contexts per length as symbol codes, and the log10 next-symbol distribution of each state."""
-
-    symbols: np.ndarray
-    contexts: list[np.ndarray]
-    logs: np.ndarray
-
-    def states(self) -> np.ndarray:
-        """The longest kept suffix of every possible context of ``DEPTH`` symbols."""
-        table, state = np.zeros(1 << (6 * DEPTH), np.int32), 1
-        for length, kept in enumerate(self.contexts, 1):
-            table.reshape(-1, 1 << (6 * length))[:, kept] = np.arange(state, state + len(kept), dtype=np.int32)
-            state += len(kept)
-        return table
-
-    def score(self, words: list[bytes], states: np.ndarray) -> float:
-        """The log10 probability of a text, its end included."""
-        raw = self.symbols[np.frombuffer(END * DEPTH + b" ".join(words) + END, np.uint8)]
-        context = raw[: len(raw) - DEPTH]
-        for i in range(1, DEPTH):
-            context = context << 6 | raw[i : len(raw) - DEPTH + i]
-        following = raw[DEPTH:]
-        # Bytes that share a symbol are equally likely.
-        shared = np.count_nonzero(following == ALPHABET) * np.log10(256 - ALPHABET)
-        return float(self.logs[states[context], following].sum(dtype=np.float64) - shared)
-
-
-def grow_tree(grams: DataFrame, divergence: float = 0.01, smoothing: float = 5.0) -> SuffixTree:
-    """Build the tree from the counts ``n`` of five-byte sequences ``code``.
-
-    A context is kept when knowing its first byte changes the expected log
-    probability of the next byte by at least ``divergence`` nats.
+
+def count_codes(texts: DataFrame, codes_of: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> DataFrame:
+    """(kind, code, n): how often each code occurs, where ``kind`` is its array's place in what ``codes_of`` returns."""
+
+    def summed(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        for kind, parts in enumerate(zip(*waiting)):
+            codes, n = np.unique(np.concatenate(parts), return_counts=True)
+            for i in range(0, len(codes), 100_000):
+                part = codes[i : i + 100_000].view(np.int64)
+                columns = [pa.array(np.full(len(part), kind, np.int32)), pa.array(part), pa.array(n[i : i + 100_000], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["kind", "code", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                waiting.append(codes_of(hashes_of(words_of(text.as_py()))))
+                size += len(waiting[-1][0])
+                if size >= _CHUNK:
+                    yield from summed(waiting)
+                    waiting, size = [], 0
+        yield from summed(waiting)
+
+    return texts.mapInArrow(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
+
+
+def diverging(grams: DataFrame, smoothing: float, divergence: float) -> tuple[DataFrame, DataFrame]:
+    """The next words that contexts keep, and (context, back): the log10 factor of all other next words.
+
+    ``grams`` holds (code, context, n, of_context, parent): a next word's count,
+    its context's count and its probability after the shorter context.
+    """
+    own = (F.col("n") + smoothing * F.col("parent")) / (F.col("of_context") + smoothing)
+    kept = stored(
+        grams.select("code", "context", "n", "parent", own.alias("own"))
+        .where(F.col("n") * F.abs(F.ln(F.col("own") / F.col("parent"))) >= divergence), "kept-contexts",
+    )
+    left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-9))
+    backs = kept.groupBy("context").agg(F.log10(left("own") / left("parent")).alias("back"))
+    gain = F.log10(F.col("own") / F.col("parent")) - F.col("back")
+    return kept.join(backs, "context").select("code", "n", "own", gain.alias("gain")), backs
+
+
+def grow_tree(texts: DataFrame, counts: DataFrame, total: float, smoothing: float, divergence: float) -> DataFrame:
+    """(code, is_word, n, gain) of all words, and of the pairs and triples in the tree.
+
+    ``counts`` holds the words (kind 0) and pairs (kind 1) of the training
+    ``texts``; ``total`` turns a word's count plus a half into its probability.
     """
-    singles = {r["s"]: r["n"] for r in grams.groupBy(F.col("code").bitwiseAND(255).alias("s")).agg(F.sum("n").alias("n")).collect()}
-    frequent = sorted(sorted(singles, key=lambda s: (-singles[s], s))[:ALPHABET])
-    symbols = np.full(256, ALPHABET, np.int64)
-    symbols[frequent] = np.arange(len(frequent))
-    coded = F.lit(0).cast("long")
-    lookup = F.array(*map(F.lit, symbols.tolist()))
-    for i in range(DEPTH, -1, -1):
-        byte = F.shiftrightunsigned("code", 8 * i).bitwiseAND(255).cast("int")
-        coded = F.shiftleft(coded, 6).bitwiseOR(F.element_at(lookup, byte + 1).cast("long"))
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length")
-    mask = F.expr("shiftleft(1L, 6 * (length + 1)) - 1")
-    total = sum(singles.values())
-    counted = (
-        grams.select(coded.alias("code"), "n").groupBy("code").agg(F.sum("n").alias("n"))
-        .select("n", "code", lengths).select("length", F.col("code").bitwiseAND(mask).alias("code"), "n")
-        .groupBy("length", F.shiftrightunsigned("code", 6).alias("context"), F.col("code").bitwiseAND(63).alias("next"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("length", "context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("next"))
-        # Each length has at most 1 / LEAST_SHARE such contexts, with 64 symbols each.
-        .where(F.col("all") >= LEAST_SHARE * total)
-        .select("length", "context", F.explode("next").alias("x")).select("length", "context", "x.next", "x.n")
-        .toArrow().to_pandas()
+    words = counts.where("kind = 0").select("code", "n", F.shiftrightunsigned("code", 32).alias("context"))
+    pairs = counts.where("kind = 1").select("code", "n")
+    context, word = F.shiftrightunsigned("code", 32).alias("context"), F.col("code").bitwiseAND(_LOW).alias("word")
+    short = words.groupBy("context").agg(F.sum("n").alias("of_context"))
+    alone = short.select(F.col("context").alias("word"), ((F.col("of_context") + 0.5) / total).alias("alone"))
+    after_one, backs = diverging(
+        pairs.select("code", "n", context, word).join(short, "context").join(alone, "word").withColumnRenamed("alone", "parent"),
+        smoothing, divergence,
+    )
+
+    frequent = pairs.where(F.col("n") >= LEAST_CONTEXT)
+    bitmap = texts.sparkSession.sparkContext.broadcast(filter_of(frequent))
+
+    def after_frequent(hashes: np.ndarray) -> tuple[np.ndarray]:
+        found = pairs_of(hashes)
+        return (triples_of(hashes, found)[in_filter(bitmap.value, found[:-1])],)
+
+    triples = count_codes(texts, after_frequent).where(F.col("n") >= LEAST_SEEN)
+    contexts = (
+        frequent.groupBy(folded_column("code").alias("context")).agg(F.max(F.struct("n", "code")).alias("pair"))
+        .select("context", F.col("pair.n").alias("of_context"), F.col("pair.code").alias("pair"))
     )
-    flat = np.full(ALPHABET + 1, 1 / (ALPHABET + 1))
-    root = np.zeros((1, ALPHABET + 1))
-    at_root = counted[counted["length"] == 0]
-    root[0, at_root["next"]] = at_root["n"]
-    root = (root + smoothing * flat) / (root.sum() + smoothing)
-    shorter, parents, kept, logs = np.zeros(1, np.int64), root, [], [root]
-    for length in range(1, DEPTH + 1):
-        rows = counted[counted["length"] == length]
-        contexts, place = np.unique(rows["context"].to_numpy(np.int64), return_inverse=True)
-        n = np.zeros((len(contexts), ALPHABET + 1))
-        n[place, rows["next"].to_numpy()] = rows["n"]
-        # A frequent context has a frequent suffix, so its parent is always there.
-        parent = parents[np.searchsorted(shorter, contexts & ((1 << (6 * (length - 1))) - 1))]
-        own = (n + smoothing * parent) / (n.sum(1, keepdims=True) + smoothing)
-        keep = (own * np.log(own / parent)).sum(1) >= divergence
-        own[~keep] = parent[~keep]
-        kept.append(contexts[keep])
-        logs.append(own[keep])
-        shorter, parents = contexts, own
-    return SuffixTree(symbols, kept, np.log10(np.concatenate(logs)).astype(np.float32))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    shorter = F.col("pair").bitwiseAND(_LOW)
+    parent = F.coalesce("own", F.col("alone") * F.pow(F.lit(10.0), F.coalesce("back", F.lit(0.0))))
+    after_two, pair_backs = diverging(
+        triples.select("code", "n", context, word).join(contexts, "context")
+        .withColumns({"last": shorter, "suffix": F.shiftleft(shorter, 32).bitwiseOR(F.col("word"))})
+        .join(after_one.select(F.col("code").alias("suffix"), "own"), "suffix", "left")
+        .join(backs.withColumnRenamed("context", "last"), "last", "left")
+        .join(alone, "word").withColumn("parent", parent),
+        smoothing, divergence,
+    )
+    of_pairs = pair_backs.join(contexts, "context").select(F.col("pair").alias("code"), F.col("of_context").alias("n"), F.col("back").alias("gain"))
+    grams = (
+        after_one.drop("own").unionByName(after_two.drop("own")).unionByName(of_pairs)
+        .groupBy("code").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
+    )
+    return (
+        words.join(backs, "context", "left").select("code", F.lit(True).alias("is_word"), "n", F.coalesce("back", F.lit(0.0)).alias("gain"))
+        .unionByName(grams.withColumn("is_word", F.lit(False)))
+    )
+
+
+def _score(sent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bitmap, codes, seen, gains = sent.value
+    logs = np.log10(seen + 0.5)
+    for batch in batches:
+        rows = []
+        for text in batch.column(1):
+            words = hashes_of(words_of(text.as_py()))
+            pairs = pairs_of(words)
+            every = np.concatenate([words, pairs, triples_of(words, pairs)])
+            maybe = np.flatnonzero(in_filter(bitmap, every))
+            every = every[maybe].view(np.int64)
+            at = np.searchsorted(codes, every)
+            at[at == len(codes)] = 0
+            known = codes[at] == every if len(codes) else np.zeros(len(every), bool)
+            plain = at[known & (maybe < len(words))]
+            rows.append((len(words), len(plain), logs[plain].sum(), gains[at[known]].sum(), every[~known]))
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *map(pa.array, columns, kinds)], ["key", "n_tokens", "n_head", "head_logs", "head_gain", "rest"]
+        )
+
+
+def score_texts(
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
+    smoothing: float = 20.0, divergence: float = 4.0,
+) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) of every text of ``docs``, learned from ``training``.
 
     Tokens are the lower-cased words and one end per text. ``base_score`` sums
     log10((c + 0.5) / (N + 0.5 (V + 1))) over them, with the token's count c
     among the N training tokens and V distinct ones; ``n_known`` tokens have
     been seen in training. ``score`` is the tree's log10 probability of the
-    text. Null texts count as empty. Without training texts nothing is known
-    and all symbols are equally likely. Other columns are ignored.
+    text; its shortest context is that word-frequency model. A context keeps a
+    next word when its count times the change in log probability is at least
+    ``divergence`` nats. Null texts count as empty. Without training texts
+    nothing is known and both scores are zero. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    texts = training.select(text)
     counts = stored(
-        training.select(text).mapInArrow(_count, "is_word boolean, code long, n long")
-        .groupBy("is_word", "code").agg(F.sum("n").alias("n")), "corpus-counts",
+        count_codes(texts, lambda words: (words, pairs_of(words))).where((F.col("kind") == 0) | (F.col("n") >= LEAST_SEEN)),
+        "corpus-counts",
     )
-    words = counts.where("is_word").select("code", "n")
-    tree = grow_tree(counts.where("not is_word").select("code", "n"))
-    size = words.agg(F.sum("n"), F.count("*")).first()
-    tokens, distinct = size[0] or 0, size[1]
-    head = words.where(F.col("n") >= HEAD_SHARE * tokens).toArrow().to_pandas().sort_values("code")
-    sent = spark.sparkContext.broadcast((tree, head["code"].to_numpy(np.int64), head["n"].to_numpy(np.int64)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, codes, seen = sent.value
-        if not len(codes):
-            codes, seen = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        states, logs = tree.states(), np.log10(seen + 0.5)
-        for batch in batches:
-            rows = []
-            for body in batch.column(1):
-                found = words_of(body.as_py())
-                hashes = hashes_of(found)
-                at = np.searchsorted(codes, hashes)
-                at[at == len(codes)] = 0
-                known = (codes[at] == hashes) & (seen[at] > 0)
-                likely = tree.score(found, states)
-                rows.append((len(hashes), np.count_nonzero(known), logs[at[known]].sum(), likely, hashes[~known]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns, kinds)], ["key", "n_tokens", "n_head", "head_logs", "score", "rest"]
-            )
+    size = counts.where("kind = 0").agg(F.sum("n"), F.count("*")).first()
+    tokens = size[0] or 0
+    total = tokens + 0.5 * (size[1] + 1)
+    tree = stored(grow_tree(texts, counts, total, smoothing, divergence), "suffix-tree")
+    head = tree.where(F.col("n") >= HEAD_SHARE * tokens).select("code", "n", "gain").toArrow().sort_by("code")
+    sent = docs.sparkSession.sparkContext.broadcast((filter_of(tree), *(head[c].to_numpy() for c in ("code", "n", "gain"))))
 
     kind = docs.schema[key].dataType.simpleString()
     scored = stored(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .mapInArrow(score, f"key {kind}, n_tokens long, n_head long, head_logs double, score double, rest array<long>")
+        .mapInArrow(partial(_score, sent), f"key {kind}, n_tokens long, n_head long, head_logs double, head_gain double, rest array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "head-scores",
     )
-    # Words beyond the head: one row per text and word, joined with the counts.
+    # What is not in the head: one row per text and code, joined with the tree.
     rare = (
-        scored.select("row", F.explode("rest").alias("code")).join(words, "code")
-        .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("rare_logs"))
+        scored.select("row", F.explode("rest").alias("code"))
+        .join(tree.where(F.col("n") < HEAD_SHARE * tokens), "code").groupBy("row")
+        .agg(
+            F.count_if("is_word").alias("n_rare"), F.sum("gain").alias("rare_gain"),
+            F.sum(F.when(F.col("is_word"), F.log10(F.col("n") + 0.5)).otherwise(0.0)).alias("rare_logs"),
+        )
     )
-    none = F.lit(0)
+    joined = scored.join(rare, "row", "left").na.fill(0, ["n_rare", "rare_gain", "rare_logs"])
+    known = F.col("n_head") + F.col("n_rare")
     base = (
-        F.col("head_logs") + F.coalesce("rare_logs", none.cast("double")) + F.size("rest") * F.log10(F.lit(0.5))
-        - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
+        F.col("head_logs") + F.col("rare_logs") + (F.col("n_tokens") - known) * F.log10(F.lit(0.5))
+        - F.col("n_tokens") * F.log10(F.lit(total))
     )
-    return scored.join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_head") + F.coalesce("n_rare", none)).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+    return joined.select(
+        F.col("key").alias(key), "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("head_gain") + F.col("rare_gain")).alias("score"),
     )

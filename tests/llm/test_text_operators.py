@@ -219,6 +219,61 @@ def test_likelihoods_match_plain_counts(spark, odd_rows):
     assert suffix_tree.score_texts(odd_rows, training.limit(0)).where("n_known > 0").count() == 0
 
 
+def plain_tree_score(training: list[list[str]], text: list[str], smoothing: float, divergence: float) -> float:
+    """The log10 probability of a text, each word looked up after its longest context with a distribution of its own."""
+    grams = [Counter(tuple(t[i : i + size]) for t in ([""] + t for t in training) for i in range(len(t) - size + 1)) for size in (1, 2, 3)]
+    words = Counter(w for t in training for w in t)
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+    own: dict[tuple, dict[str, float]] = {}
+
+    def probability(context: tuple, word: str) -> float:
+        if not context:
+            return (words[word] + 0.5) / total
+        kept, shorter = own.get(context, {}), context[1:]
+        if word in kept:
+            return kept[word]
+        left = (1 - sum(kept.values())) / (1 - sum(probability(shorter, w) for w in kept))
+        return left * probability(shorter, word)
+
+    for size in (1, 2):
+        found: dict[tuple, dict[str, float]] = {}
+        for gram, n in grams[size].items():
+            context, word = gram[:-1], gram[-1]
+            seen = words[context[0]] if size == 1 else grams[1][context]
+            if context == ("",):
+                seen = len(training)
+            if n < suffix_tree.LEAST_SEEN or size == 2 and seen < suffix_tree.LEAST_CONTEXT:
+                continue
+            parent = probability(context[1:], word)
+            p = (n + smoothing * parent) / (seen + smoothing)
+            if n * abs(math.log(p / parent)) >= divergence:
+                found.setdefault(context, {})[word] = p
+        own.update(found)
+    padded = [""] + text
+    return sum(math.log10(probability(tuple(padded[max(0, i - 2) : i]), padded[i])) for i in range(1, len(padded)))
+
+
+@pytest.mark.parametrize("head_share", [4e-7, 0.01, 1.1])
+def test_suffix_tree_scores_match_a_plain_model_whatever_is_joined(spark, monkeypatch, head_share):
+    monkeypatch.setattr(suffix_tree, "HEAD_SHARE", head_share)
+    draw = random.Random(5)
+
+    def chained(n: int) -> str:
+        """Words that often follow from the two before them."""
+        at = [0, 1]
+        for _ in range(n):
+            at.append((at[-1] * 3 + at[-2]) % len(EN) if draw.random() < 0.7 else draw.randrange(len(EN)))
+        return " ".join(EN[i] for i in at)
+
+    texts = [chained(40) for _ in range(60)] + ["the of", "", "unseen words only"]
+    learned = [t.split() + ["\n"] for t in texts[:50]]
+    docs = table(spark, texts)
+    found = {r["doc_id"]: r for r in suffix_tree.score_texts(docs, docs.where("doc_id < 50")).collect()}
+    for i, text in enumerate(texts):
+        assert found[i]["score"] == pytest.approx(plain_tree_score(learned, text.split() + ["\n"], 20.0, 4.0))
+    assert all(found[i]["score"] > found[i]["base_score"] + 5 for i in range(50, 60))
+
+
 def test_repeated_lines_leave_depleted_documents(spark, odd_rows):
     banner = "All rights to this page belong to its owner and to nobody else at all"
     texts = [f"{banner}\n{prose(i, 60)}" for i in range(30)] + [f"{banner}\nonly three words"] + [prose(99, 60)] * 40
