@@ -57,8 +57,8 @@ def folded(code: np.ndarray) -> np.ndarray:
     return (code >> 32) ^ ((low << 9 | low >> 23) & _LOW)
 
 
-def folded_column(code: str) -> Column:
-    low = F.col(code).bitwiseAND(_LOW)
+def folded_column(code: Column) -> Column:
+    low = code.bitwiseAND(_LOW)
     turned = F.shiftleft(low, 9).bitwiseOR(F.shiftright(low, 23)).bitwiseAND(_LOW)
     return F.shiftrightunsigned(code, 32).bitwiseXOR(turned)
 
@@ -75,9 +75,11 @@ def triples_of(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def filter_of(codes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds every ``code``, and by chance some others."""
-    place = codes.select(F.shiftright(folded_column("code"), 32 - FILTER_BITS).alias("place"))
-    blocks = place.groupBy(F.shiftright("place", _BLOCK_BITS).alias("block")).agg(
+    """A bitmap of fixed size that marks two places for every ``code``; by chance some others find both marked too."""
+    code = F.col("code")
+    swapped = F.shiftleft(code, 32).bitwiseOR(F.shiftrightunsigned(code, 32))
+    places = F.array(*(F.shiftright(folded_column(c), 32 - FILTER_BITS) for c in (code, swapped)))
+    blocks = codes.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", _BLOCK_BITS).alias("block")).agg(
         F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << _BLOCK_BITS) - 1)).alias("bits")
     )
     bitmap = np.zeros((1 << (FILTER_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
@@ -87,8 +89,13 @@ def filter_of(codes: DataFrame) -> np.ndarray:
 
 
 def in_filter(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    place = folded(codes) >> (32 - FILTER_BITS)
-    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).view(bool)
+    """Positions of the codes that the bitmap may hold."""
+    maybe = np.arange(len(codes))
+    for half in (0, 32):
+        own = codes[maybe]
+        place = folded(own << half | own >> half) >> (32 - FILTER_BITS)
+        maybe = maybe[(bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).view(bool)]
+    return maybe
 
 
 def count_codes(texts: DataFrame, codes_of: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> DataFrame:
@@ -158,7 +165,7 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: float, smoothing: floa
 
     triples = count_codes(texts, after_frequent).where(F.col("n") >= LEAST_SEEN)
     contexts = (
-        frequent.groupBy(folded_column("code").alias("context")).agg(F.max(F.struct("n", "code")).alias("pair"))
+        frequent.groupBy(folded_column(F.col("code")).alias("context")).agg(F.max(F.struct("n", "code")).alias("pair"))
         .select("context", F.col("pair.n").alias("of_context"), F.col("pair.code").alias("pair"))
     )
     shorter = F.col("pair").bitwiseAND(_LOW)
@@ -191,7 +198,7 @@ def _score(sent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = hashes_of(words_of(text.as_py()))
             pairs = pairs_of(words)
             every = np.concatenate([words, pairs, triples_of(words, pairs)])
-            maybe = np.flatnonzero(in_filter(bitmap, every))
+            maybe = in_filter(bitmap, every)
             every = every[maybe].view(np.int64)
             at = np.searchsorted(codes, every)
             at[at == len(codes)] = 0
