@@ -149,7 +149,9 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: float, smoothing: floa
     words = counts.where("kind = 0").select("code", "n", F.shiftrightunsigned("code", 32).alias("context"))
     pairs = counts.where("kind = 1").select("code", "n")
     context, word = F.shiftrightunsigned("code", 32).alias("context"), F.col("code").bitwiseAND(_LOW).alias("word")
-    short = words.groupBy("context").agg(F.sum("n").alias("of_context"))
+    # A word is seen at least as often as any pair that holds it.
+    usual = words.where(F.col("n") >= LEAST_SEEN)
+    short = usual.groupBy("context").agg(F.sum("n").alias("of_context"))
     alone = short.select(F.col("context").alias("word"), ((F.col("of_context") + 0.5) / total).alias("alone"))
     after_one, backs = diverging(
         pairs.select("code", "n", context, word).join(short, "context").join(alone, "word").withColumnRenamed("alone", "parent"),
@@ -183,8 +185,10 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: float, smoothing: floa
         after_one.drop("own").unionByName(after_two.drop("own")).unionByName(of_pairs)
         .groupBy("code").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
     )
+    is_word, no_gain = F.lit(True).alias("is_word"), F.lit(0.0)
     return (
-        words.join(backs, "context", "left").select("code", F.lit(True).alias("is_word"), "n", F.coalesce("back", F.lit(0.0)).alias("gain"))
+        usual.join(backs, "context", "left").select("code", is_word, "n", F.coalesce("back", no_gain).alias("gain"))
+        .unionByName(words.where(F.col("n") < LEAST_SEEN).select("code", is_word, "n", no_gain.alias("gain")))
         .unionByName(grams.withColumn("is_word", F.lit(False)))
     )
 
