@@ -4,7 +4,7 @@ A spaced seed is a mask over a few neighbouring words that ignores some of
 them. Both sides hash the words each mask keeps, at every position; equal
 hashes are joined, and around each hit the two word sequences are compared.
 Since the masks ignore different positions, a replaced word hides a passage
-from some seeds only.
+from some seeds only; together they hit every passage that counts as shared.
 """
 
 from __future__ import annotations
@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 
 from parcelreel.llm.common import by_batch, stored
 
-#: Masks over 12 words; a 1 keeps the word, a 0 ignores it.
-MASKS = ("111011001011", "110100110111", "101111010011")
+#: Masks over 12 words; a 1 keeps the word, a 0 ignores it. Wherever the replaced words stand, one of the masks fits
+#: between them in 13 words with one replaced, 14 with two, 15 with three, 20 with four and 25 with five. Any longer
+#: passage with four in five words equal has such a part.
+MASKS = (
+    "100001101111", "110111100001", "111110010001", "111000101101", "001101010111", "111010100011", "110010011110",
+)
 SPAN = 12
+#: An odd factor for each place in a mask, so that the order of words counts.
+_FACTORS = np.array([xxhash.xxh64_intdigest(f"place {k}") | 1 for k in range(SPAN)], np.uint64)
 #: Items shorter than the masks are sought whole, down to this many words.
 SHORTEST = 5
 #: Words compared on either side of the seeds found.
@@ -44,13 +50,14 @@ def word_hashes(text: str | None) -> np.ndarray:
 def seeds(words: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Seed hashes of every mask at every position, and those positions."""
     found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    scaled = words * _FACTORS[:, None]
     for mask in masks:
         n = len(words) - len(mask) + 1
         if n > 0:
             total = np.full(n, xxhash.xxh64_intdigest(mask), np.uint64)
             for at, kept in enumerate(mask):
                 if kept == "1":
-                    total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[at : at + n]
+                    total += scaled[at, at : at + n]
             found.append(total ^ (total >> np.uint64(29)))
             places.append(np.arange(n))
     return np.concatenate(found), np.concatenate(places)
@@ -61,15 +68,14 @@ def masks_of_item(words: int) -> tuple[str, ...]:
 
 
 def best_overlap(ours: np.ndarray, theirs: np.ndarray, shift: int) -> int:
-    """Equal words in the best stretch of ``ours[i + shift]`` against ``theirs[i]`` with four in five equal."""
+    """Most equal words in a stretch of ``ours[i + shift]`` against ``theirs[i]`` with four in five equal."""
     first, end = max(0, -shift), min(len(theirs), len(ours) - shift)
     same = ours[first + shift : end + shift] == theirs[first:end]
     gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
     equal = np.concatenate([[0], np.cumsum(same)])
-    lowest = np.minimum.accumulate(gain)
-    to = int(np.argmax(gain - lowest))
-    start = int(np.argmin(gain[: to + 1]))
-    return int(equal[to] - equal[start])
+    # A stretch qualifies when its gain is not negative; the earliest such start has the most equal words for its end.
+    start = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    return int((equal - equal[start]).max())
 
 
 def _signed(values: np.ndarray) -> list[int]:

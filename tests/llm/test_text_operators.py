@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -196,6 +197,36 @@ def test_leaks_survive_replaced_words(spark, odd_rows):
     assert decontamination.find_leaks(odd_rows, items.limit(0)).count() == 0
 
 
+def test_every_passage_with_four_in_five_words_equal_is_a_leak(spark):
+    for size, replaced in ((13, 1), (14, 2), (15, 3), (20, 4), (25, 5)):
+        away = np.array([sum(1 << i for i in places) for places in itertools.combinations(range(size), replaced)])
+        missed = np.ones(len(away), bool)
+        for mask in decontamination.MASKS:
+            kept = sum(1 << i for i, c in enumerate(mask) if c == "1")
+            for at in range(size - len(mask) + 1):
+                missed &= (away & (kept << at)) != 0
+        assert not missed.any(), size
+    item = [f"word{i}" for i in range(15)]
+    long_item = [f"term{i}" for i in range(60)]
+    texts = [
+        " ".join("other" if i in (5, 10) else w for i, w in enumerate(item)),
+        " ".join("other" if i % 5 == 4 else w for i, w in enumerate(long_item)),
+        " ".join("other" if i % 4 == 3 else w for i, w in enumerate(item)) + " " + " ".join(long_item[:11]),
+    ]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["equal_words"]) for r in found} == {(0, 1, 13), (1, 2, 48), (2, 1, 12)}
+
+
+def test_best_overlap_matches_all_stretches():
+    draw = np.random.default_rng(4)
+    for _ in range(200):
+        ours, theirs = draw.integers(0, 2, 40) * draw.integers(0, 2, 40), np.zeros(40, np.int64)
+        same = ours == theirs
+        most = max(int(same[a:b].sum()) for a in range(41) for b in range(a, 41) if 5 * same[a:b].sum() >= 4 * (b - a))
+        assert decontamination.best_overlap(ours, theirs, 0) == most
+
+
 def test_licence_families(spark):
     lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "His fishing licence was old.",
              "This work is licensed under the GNU General Public License, version 3."]
