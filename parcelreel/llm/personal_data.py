@@ -30,7 +30,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
-_NODE = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++|[^\s@]{1,64}@[^\s@]{1,255}")
+_NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++")
+_NODE = re.compile(_NUMBER.pattern + r"|[^\s@]{1,64}@[^\s@]{1,255}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 Span = tuple[str, int, int]
 
@@ -81,7 +82,7 @@ def nodes_of(text: str, base: list[Span]) -> list[Node]:
     """Mentions that may be personal data; those on a base span carry its label."""
     nodes, spans = [], sorted((s, e, k) for k, s, e in base)
     at = 0
-    for m in _NODE.finditer(text):
+    for m in (_NODE if "@" in text else _NUMBER).finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         mail = "@" in m[0]
         if not mail and len(digits) < 7:
@@ -144,8 +145,8 @@ class SkipChain:
         return np.exp(heard - np.logaddexp.reduce(heard, axis=1, keepdims=True))
 
     def added_spans(self, text: str, base: list[Span], least: float = 0.6) -> list[Span]:
-        """Mentions beside the base spans that are personal data with probability ``least`` or more."""
-        if not base:
+        """Mentions that no base span covers and that are personal data with probability ``least`` or more."""
+        if not _ANY.search(text):
             return []
         nodes = nodes_of(text, base)
         if all(n.label is not None for n in nodes):
@@ -226,11 +227,12 @@ def find_personal_data(docs: DataFrame, model: SkipChain, key: str = "doc_id", t
 
 def mask(text: str | None, model: SkipChain) -> str | None:
     """The text with every span replaced by its kind in brackets; overlapping spans are replaced together."""
-    spans = base_spans(text or "")
+    base = base_spans(text or "")
+    spans = base + model.added_spans(text or "", base)
     if not spans:
         return text
     out, done = [], 0
-    for start, end, kind in sorted((s, e, k) for k, s, e in spans + model.added_spans(text, spans)):
+    for start, end, kind in sorted((s, e, k) for k, s, e in spans):
         if start >= done:
             out += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)

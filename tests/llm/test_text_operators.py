@@ -142,6 +142,16 @@ def test_personal_data(spark, odd_rows):
     assert len(found) == 11 and all(r["spans"] == "" for r in found)
 
 
+def test_numbers_are_judged_in_texts_without_a_base_span(spark):
+    # Card numbers made up for the test; the last one has a wrong digit.
+    right, wrong = "4539 1488 0343 6467", "4539 1488 0343 6468"
+    model = personal_data.train(table(spark, [f"Pay with {right} today, order {i}." for i in range(40)]))
+    assert personal_data.base_spans(f"Pay with {wrong}.") == []
+    found = personal_data.find_personal_data(table(spark, [f"Pay with {wrong}.", "Part 12345678."]), model)
+    assert {r["doc_id"]: r["spans"] for r in found.collect()} == {0: "card:9:28", 1: ""}
+    assert personal_data.mask(f"Pay with {wrong}.", model) == "Pay with [CARD]."
+
+
 def test_email_spans_match_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     draw = random.Random(5)
