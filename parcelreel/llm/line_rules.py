@@ -81,13 +81,13 @@ def _measure_batch(columns: dict[str, list]) -> dict[str, object]:
 
 def judge_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-    host_share: float = 0.05, least_documents: int = 20, least_left: float = 0.3,
+    least_documents: int = 20, least_left: float = 0.3,
 ) -> DataFrame:
     """Measures and verdict of every document.
 
     A line is removed when it occurs in more than ``least_documents`` documents
-    of one host and in more than ``host_share`` of them; exact copies of a text
-    count as one document. A document is rejected when less than ``least_left``
+    of one host, however large the host is; exact copies of a text count as one
+    document. A document is rejected when less than ``least_left``
     of its words remain, or when it fails the base rules: fewer than 10 words,
     or more than a fifth of its words in repeated five-word windows.
 
@@ -105,14 +105,11 @@ def judge_documents(
         "document-lines",
     )
     distinct = measured.groupBy("host", "text_hash").agg(F.min("row").alias("row"))
-    sizes = distinct.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("_documents"))
     common = (
         measured.join(distinct.select("row"), "row", "left_semi")
         .select("host", F.explode("lines.line").alias("line"))
         .groupBy("host", "line").agg(F.count("*").alias("_in"))
         .where(F.col("_in") > least_documents)
-        .join(sizes, F.col("host").eqNullSafe(F.col("_host")))
-        .where(F.col("_in") > F.lit(host_share) * F.col("_documents"))
         .select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     )
     removed = (

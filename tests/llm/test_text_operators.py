@@ -325,6 +325,13 @@ def test_repeated_lines_leave_depleted_documents(spark, odd_rows):
     assert len(odd) == 11 and all(r["base_failed"] for r in odd if r["n_words"] < 10)
 
 
+def test_a_line_repeated_in_a_large_host_is_removed(spark):
+    banner = "Sign up for the weekly letter of this site and never miss a story again"
+    texts = [f"{banner}\n{i} only three words" if i < 25 else prose(i, 40) for i in range(1000)]
+    found = {r["doc_id"]: r for r in line_rules.judge_documents(table(spark, texts)).collect()}
+    assert all(found[i]["removed_words"] >= 14 and not found[i]["kept"] for i in range(25))
+
+
 def test_repeated_windows_match_a_plain_count():
     draw = random.Random(2)
     for _ in range(300):
