@@ -39,11 +39,25 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def has_added(self, lower: bytes) -> bool:
+        return any(token in lower for token in self.added)
+
+    def split(self, text: bytes) -> list[bytes]:
+        """The words of a text in lower case, but as written where they may hold an added token, whose case matters."""
+        lower = text.lower()
+        if not self.has_added(lower):
+            return lower.split()
+        return [word if self.has_added(word.lower()) else word.lower() for word in text.split()]
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
-        # A run of letters and the punctuation after it are split by the tokenizer too.
-        if core and len(core) < len(word) and core.decode("utf-8", "replace")[-1].isalpha():
+        # A run of letters and the punctuation after it are split by the tokenizer too, except in added tokens.
+        if (
+            core and len(core) < len(word) and core.decode("utf-8", "replace")[-1].isalpha()
+            and not self.has_added(word.lower())
+        ):
             return self[core] + self[word[len(core) :]]
         found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         ids = np.array(found, "<u4").tobytes()
@@ -125,7 +139,7 @@ class Packer:
     def add(self, keys: list, texts: list[str | None]) -> dict[str, object]:
         find = self.words.__getitem__
         for key, text in zip(keys, texts):
-            ids = b"".join(map(find, (text or "").encode("utf-8", "replace").lower().split())) + self.end
+            ids = b"".join(map(find, self.words.split((text or "").encode("utf-8", "replace")))) + self.end
             self.open.append((key, 0, ids, len(ids) // 4))
         return self._emit(last=False)
 

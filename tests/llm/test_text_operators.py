@@ -81,9 +81,10 @@ def test_packing_round_trip(spark, odd_rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    docs = odd_rows.where("doc_id is not null").dropDuplicates(["doc_id"])
-    pieces = packing.pack_documents(docs, path, window=512).collect()
-    for i, text in enumerate(ODD):
+    texts = [*ODD, "The End<|endoftext|> <|startoftext|>Begin, <|endoftext|>. <|ENDOFTEXT|> <|endoftext|>"]
+    pieces = packing.pack_documents(table(spark, texts), path, window=512).collect()
+    assert packing.pack_documents(odd_rows, path).where("start = 0").count() == 11
+    for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         own, at = sorted((r for r in pieces if r["doc_id"] == i), key=lambda r: r["start"]), 0
         for r in own:
