@@ -1,6 +1,6 @@
 """Find licence notices in texts and name their licence family.
 
-Lines that mention licensing at all are classified by a logistic regression on
+Lines that mention licensing or may hold a known notice are classified by a logistic regression on
 their words and word pairs, trained on the notices below against ordinary
 lines. A prediction stands when its probability is high enough and the line
 shares the wording of a notice of that family; otherwise the licence is unknown.
@@ -8,6 +8,8 @@ shares the wording of a notice of that family; otherwise the licence is unknown.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
@@ -50,8 +52,9 @@ NOTICES = {
         "SPDX-License-Identifier: BSD-3-Clause",
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met, see the license",
+        "the following conditions are met",
     ),
+    "all rights reserved": ("All rights reserved.", "Copyright by the authors, all rights reserved."),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -76,8 +79,24 @@ MENTIONS = (
     "The city may license street vendors from June.",
     "Copyright law was the subject of her thesis.",
 )
-#: Every notice above has one of these; a line without them cannot match a notice.
-CUE = r"(?i)licen[sc]|permission is hereby|gnu (lesser )?general public"
+MENTION = r"(?i)licen[sc]"
+
+
+def cue(least_wording: float) -> str:
+    """A pattern that every text with this share of the word pairs of a notice matches, or that mentions licensing.
+
+    Of each notice so many words are taken, long ones first, that the pairs
+    without any of them are less than that share.
+    """
+    chosen: set[str] = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        found = re.findall(r"[^\W_]+", notice.lower())
+        both = set(zip(found, found[1:]))
+        for word in sorted(set(found), key=lambda w: (-len(w), w)):
+            if sum(chosen.isdisjoint(pair) for pair in both) < least_wording * len(both):
+                break
+            chosen.add(word)
+    return rf"{MENTION}|(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
 
 
 def words(line: Column) -> Column:
@@ -112,7 +131,7 @@ def train(spark: SparkSession, features: int = 1 << 14) -> PipelineModel:
 def find_licences(
     docs: DataFrame, key: str = "doc_id", text: str = "text", least_probability: float = 0.5, least_wording: float = 0.5,
 ) -> DataFrame:
-    """(key, line_no, family, probability, wording) for every line that mentions licensing.
+    """(key, line_no, family, probability, wording) for every line that mentions licensing or has the wording of a notice.
 
     ``family`` is unknown when the classifier is not sure or when the line has
     less than ``least_wording`` of the word pairs of every notice of the
@@ -122,9 +141,10 @@ def find_licences(
     spark = docs.sparkSession
     model = train(spark)
     labels = model.stages[0].labels
+    may_match = cue(least_wording)
     lines = (
-        docs.where(F.col(text).rlike(CUE)).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(CUE))
+        docs.where(F.col(text).rlike(may_match)).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(may_match))
     )
     # A line is classified once, however many documents carry it.
     distinct = lines.select("line").distinct().withColumn("family", F.lit(UNKNOWN))
@@ -133,13 +153,14 @@ def find_licences(
     guessed = model.transform(distinct).select(
         "line", F.element_at(F.array(*map(F.lit, labels)), F.array_position(chance, best).cast("int")).alias("guess"), best.alias("probability")
     )
-    notices = spark.createDataFrame([(f, n) for f, all_of in NOTICES.items() for n in all_of], "guess string, notice string")
-    notices = notices.select("guess", pairs(words(F.col("notice"))).alias("pairs")).groupBy("guess").agg(F.collect_list("pairs").alias("notices"))
+    notices = spark.createDataFrame([(f, n) for f, all_of in NOTICES.items() for n in all_of], "family string, notice string")
+    notices = notices.select(F.struct("family", pairs(words(F.col("notice"))).alias("pairs")).alias("n")).agg(F.collect_list("n").alias("notices"))
     own = pairs(words(F.col("line")))
-    wording = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("own"))) / F.size(n)))
+    shares = F.transform("notices", lambda n: F.struct((F.size(F.array_intersect(n.pairs, F.col("own"))) / F.size(n.pairs)).alias("share"), n.family.alias("family")))
     judged = (
-        guessed.withColumn("own", own).join(F.broadcast(notices), "guess", "left")
-        .withColumn("wording", F.coalesce(wording, F.lit(0.0)))
+        guessed.withColumn("own", own).crossJoin(F.broadcast(notices)).select("line", "guess", "probability", shares.alias("shares"))
+        .withColumn("wording", F.coalesce(F.array_max(F.filter("shares", lambda s: s.family == F.col("guess")))["share"], F.lit(0.0)))
+        .where(F.col("line").rlike(MENTION) | (F.array_max("shares")["share"] >= least_wording))
         .select(
             "line", "probability", "wording",
             F.when((F.col("probability") >= least_probability) & (F.col("wording") >= least_wording), F.col("guess"))

@@ -246,6 +246,13 @@ def test_licence_families(spark):
     assert found == {9: "MIT", 10: "Apache", 11: "unknown", 12: "GPL"}
 
 
+def test_notices_that_do_not_mention_licensing(spark):
+    lines = ["All rights reserved.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+             "Redistribution of seats is due.", "Permission to use the software was refused."]
+    found = {r["doc_id"]: r["family"] for r in licences.find_licences(table(spark, [f"Some text.\n{line}" for line in lines])).collect()}
+    assert found == {0: "all rights reserved", 1: "BSD"}
+
+
 def test_likelihoods_match_plain_counts(spark, odd_rows):
     training = table(spark, [prose(i, 200, EN if i % 2 else FR) for i in range(30)] + [None])
     tokens = lambda text: [*(text or "").encode().lower().split(), b"\n"]
