@@ -1,9 +1,11 @@
 """Find licence notices in texts and name their licence family.
 
-Lines that mention licensing or may hold a known notice are classified by a logistic regression on
-their words and word pairs, trained on the notices below against ordinary
-lines. A prediction stands when its probability is high enough and the line
-shares the wording of a notice of that family; otherwise the licence is unknown.
+Wrapped lines are joined to paragraphs first. Those that mention licensing or
+may hold a known notice are classified by a logistic regression on their words
+and word pairs, trained on the notices below against ordinary lines. Its
+probabilities are calibrated on labelled paragraphs kept from training. A
+prediction stands when its probability is high enough and the paragraph shares
+the wording of a notice of that family; otherwise the licence is unknown.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,20 +81,35 @@ MENTIONS = (
     "The city may license street vendors from June.",
     "Copyright law was the subject of her thesis.",
 )
+#: The same, kept from training to calibrate the probabilities.
+HELD_OUT_MENTIONS = (
+    "She renewed her pilot license in spring.",
+    "The bar lost its licence after the fire.",
+    "Permission was granted to build the bridge.",
+    "The software was sold to a public company.",
+    "A general version of the story was published by the city.",
+)
+#: The line end, and the number of the next line, between two lines of a wrapped paragraph: the first is long and does
+#: not end a sentence, and the second is not blank.
+WRAP = (
+    r"""\n(?<=[^\n\x0B]{39}[\p{L}\p{N},;()"'-]\r?\n)[0-9]+\x0B(?=[^\n\p{L}\p{N}]*[\p{L}\p{N}])"""
+)
 MENTION = r"(?i)licen[sc]"
+#: Words so frequent in any text that the search for notices starts from others where it can.
+FREQUENT = frozenset("a all and any are be by except file following for free in is it may not of or out that the this to under use with without work you".split())
 
 
 def cue(least_wording: float) -> str:
     """A pattern that every text with this share of the word pairs of a notice matches, or that mentions licensing.
 
-    Of each notice so many words are taken, long ones first, that the pairs
+    Of each notice so many words are taken, rare and long ones first, that the pairs
     without any of them are less than that share.
     """
     chosen: set[str] = set()
     for notice in (n for notices in NOTICES.values() for n in notices):
         found = re.findall(r"[^\W_]+", notice.lower())
         both = set(zip(found, found[1:]))
-        for word in sorted(set(found), key=lambda w: (-len(w), w)):
+        for word in sorted(set(found), key=lambda w: (w in FREQUENT, -len(w), w)):
             if sum(chosen.isdisjoint(pair) for pair in both) < least_wording * len(both):
                 break
             chosen.add(word)
@@ -108,7 +125,32 @@ def pairs(found: Column) -> Column:
     return F.array_distinct(F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def train(spark: SparkSession, features: int = 1 << 14) -> PipelineModel:
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text, each after the number of its first line and a vertical tab."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.concat(i.cast("string"), F.lit("\v"), line))
+    return F.split(F.regexp_replace(F.array_join(numbered, "\n"), WRAP, " "), "\n")
+
+
+def log_odds(probability: Column) -> Column:
+    sure = F.least(F.greatest(probability, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return F.log(sure / (1 - sure))
+
+
+def calibrate(spark: SparkSession, model: PipelineModel) -> tuple[float, float]:
+    """Slope and intercept that turn log odds of predictions into those of being right, from held-out paragraphs."""
+    rows = [(f, f"By the authors of this work. {n[len(n) // 6 :]} Thank you for reading.") for f, all_of in NOTICES.items() for n in all_of]
+    rows += [(UNKNOWN, line) for line in HELD_OUT_MENTIONS]
+    judged = model.transform(spark.createDataFrame(rows, "family string, line string"))
+    judged = judged.select(log_odds(F.array_max(vector_to_array("probability"))).alias("odds"), (F.col("prediction") == F.col("label")).alias("right"))
+    # Each paragraph counts a little as its opposite too, so that few errors do not make the odds endless.
+    both = F.array(*(F.struct(F.lit(v).alias("label"), F.when(F.col("right") == bool(v), 1.0).otherwise(1 / len(rows)).alias("weight")) for v in (0.0, 1.0)))
+    points = judged.select("odds", F.explode(both).alias("p")).select("odds", "p.*")
+    points = VectorAssembler(inputCols=["odds"], outputCol="features").transform(points)
+    fitted = LogisticRegression(weightCol="weight", regParam=0.001).fit(points)
+    return float(fitted.coefficients[0]), float(fitted.intercept)
+
+
+def train(spark: SparkSession) -> PipelineModel:
     """The classifier, fitted on notices, on their halves, and on lines that grant no licence."""
     labelled = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
     labelled += [(UNKNOWN, line) for line in MENTIONS for _ in range(3)]
@@ -121,8 +163,8 @@ def train(spark: SparkSession, features: int = 1 << 14) -> PipelineModel:
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="line", outputCol="one", pattern=r"[^\p{L}\p{N}]+"),
         NGram(inputCol="one", outputCol="two", n=2),
-        HashingTF(inputCol="one", outputCol="one_tf", numFeatures=features, binary=True),
-        HashingTF(inputCol="two", outputCol="two_tf", numFeatures=features, binary=True),
+        CountVectorizer(inputCol="one", outputCol="one_tf", binary=True),
+        CountVectorizer(inputCol="two", outputCol="two_tf", binary=True),
         VectorAssembler(inputCols=["one_tf", "two_tf"], outputCol="features"),
         LogisticRegression(regParam=0.003, maxIter=60, family="multinomial"),
     ]).fit(rows)
@@ -131,9 +173,10 @@ def train(spark: SparkSession, features: int = 1 << 14) -> PipelineModel:
 def find_licences(
     docs: DataFrame, key: str = "doc_id", text: str = "text", least_probability: float = 0.5, least_wording: float = 0.5,
 ) -> DataFrame:
-    """(key, line_no, family, probability, wording) for every line that mentions licensing or has the wording of a notice.
+    """(key, line_no, family, probability, wording) for every paragraph that mentions licensing or has the wording of a notice.
 
-    ``family`` is unknown when the classifier is not sure or when the line has
+    ``line_no`` is the paragraph's first line, from 0. ``family`` is unknown
+    when the classifier is not sure or when the paragraph has
     less than ``least_wording`` of the word pairs of every notice of the
     predicted family. Null and empty texts have no lines. Rows with repeated or
     null keys are searched one by one; other columns of ``docs`` are ignored.
@@ -141,17 +184,20 @@ def find_licences(
     spark = docs.sparkSession
     model = train(spark)
     labels = model.stages[0].labels
+    slope, intercept = calibrate(spark, model)
     may_match = cue(least_wording)
     lines = (
-        docs.where(F.col(text).rlike(may_match)).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+        docs.where(F.col(text).rlike(may_match)).select(F.col(key).alias("key"), F.explode(paragraphs(F.col(text))).alias("line"))
+        .select("key", F.substring_index("line", "\v", 1).cast("int").alias("line_no"), F.expr("substring(line, instr(line, '\v') + 1)").alias("line"))
         .where(F.col("line").rlike(may_match))
     )
-    # A line is classified once, however many documents carry it.
+    # A paragraph is classified once, however many documents carry it.
     distinct = lines.select("line").distinct().withColumn("family", F.lit(UNKNOWN))
     chance = vector_to_array("probability")
     best = F.array_max(chance)
+    right = 1 / (1 + F.exp(-(slope * log_odds(best) + intercept)))
     guessed = model.transform(distinct).select(
-        "line", F.element_at(F.array(*map(F.lit, labels)), F.array_position(chance, best).cast("int")).alias("guess"), best.alias("probability")
+        "line", F.element_at(F.array(*map(F.lit, labels)), F.array_position(chance, best).cast("int")).alias("guess"), right.alias("probability")
     )
     notices = spark.createDataFrame([(f, n) for f, all_of in NOTICES.items() for n in all_of], "family string, notice string")
     notices = notices.select(F.struct("family", pairs(words(F.col("notice"))).alias("pairs")).alias("n")).agg(F.collect_list("n").alias("notices"))

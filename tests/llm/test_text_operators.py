@@ -253,6 +253,15 @@ def test_notices_that_do_not_mention_licensing(spark):
     assert found == {0: "all rights reserved", 1: "BSD"}
 
 
+def test_wrapped_notices_are_read_as_paragraphs(spark):
+    wrapped = ("A tool for maps.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights\nto use it.\n\nReleased under the MIT License.\n"
+               "Licensed under the Apache License, Version 2.0.\nAll rights reserved.")
+    found = [(r["line_no"], r["family"]) for r in licences.find_licences(table(spark, [wrapped])).collect()]
+    assert sorted(found) == [(2, "MIT"), (7, "MIT"), (8, "Apache"), (9, "all rights reserved")]
+
+
 def test_likelihoods_match_plain_counts(spark, odd_rows):
     training = table(spark, [prose(i, 200, EN if i % 2 else FR) for i in range(30)] + [None])
     tokens = lambda text: [*(text or "").encode().lower().split(), b"\n"]
