@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from parcelreel.llm import (
     quality,
     sharding,
     suffix_tree,
+    token_files,
 )
 from parcelreel.llm.common import read_table
+from parcelreel.workspace import fresh_folder
 
 SHARDS = 40
 
@@ -95,3 +98,10 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     apart = docs.select("doc_id", F.coalesce(held_out(5, 1), F.lit(False)).alias("held_out"), "text")
     scored = suffix_tree.score_texts(apart.select(F.struct("doc_id", "held_out").alias("doc"), "text"), apart.where("not held_out"), "doc")
     return scored.select("doc.doc_id", "doc.held_out", *scored.columns[1:])
+
+
+def token_table_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all documents as token ids and return, from the stored files, where each lies and the checksum of its ids."""
+    folder = fresh_folder(spark, "token-table")
+    token_files.write_token_table(read_table(spark, tables_dir, "documents"), folder, tokenizer_file())
+    return token_files.map_documents(spark, folder, zlib.crc32, "ids_crc32 long").withColumnRenamed("key", "doc_id")

@@ -20,58 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelreel.llm.tokens import word_ids
+
 SENTENCE_CUT = 8
 INNER_CUT = 64
-_PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
-_WORDS: dict[str, "WordIds"] = {}
-
-
-class WordIds(dict):
-    """Token ids of words as little-endian bytes, filled as words are met and emptied when it grows too large.
-
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are the ids of its words in a row.
-    """
-
-    def __init__(self, path: str, most: int = 600_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.most = most
-        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def has_added(self, lower: bytes) -> bool:
-        return any(token in lower for token in self.added)
-
-    def split(self, text: bytes) -> list[bytes]:
-        """The words of a text in lower case, but as written where they may hold an added token, whose case matters."""
-        lower = text.lower()
-        if not self.has_added(lower):
-            return lower.split()
-        return [word if self.has_added(word.lower()) else word.lower() for word in text.split()]
-
-    def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        # A run of letters and the punctuation after it are split by the tokenizer too, except in added tokens.
-        if (
-            core and len(core) < len(word) and core.decode("utf-8", "replace")[-1].isalpha()
-            and not self.has_added(word.lower())
-        ):
-            return self[core] + self[word[len(core) :]]
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        ids = np.array(found, "<u4").tobytes()
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-def word_ids(path: str) -> WordIds:
-    """The word table of this Python process, kept from task to task."""
-    if path not in _WORDS:
-        _WORDS[path] = WordIds(path)
-    return _WORDS[path]
 
 
 def sentence_ends(path: str) -> np.ndarray:
@@ -137,10 +89,8 @@ class Packer:
         self.open: list[tuple[object, int, bytes, int]] = []
 
     def add(self, keys: list, texts: list[str | None]) -> dict[str, object]:
-        find = self.words.__getitem__
-        for key, text in zip(keys, texts):
-            ids = b"".join(map(find, self.words.split((text or "").encode("utf-8", "replace")))) + self.end
-            self.open.append((key, 0, ids, len(ids) // 4))
+        for key, ids in zip(keys, self.words.encode(texts)):
+            self.open.append((key, 0, ids + self.end, len(ids) // 4 + 1))
         return self._emit(last=False)
 
     def finish(self) -> dict[str, object]:

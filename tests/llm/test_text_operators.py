@@ -81,7 +81,7 @@ def test_packing_round_trip(spark, odd_rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = [*ODD, "The End<|endoftext|> <|startoftext|>Begin, <|endoftext|>. <|ENDOFTEXT|> <|endoftext|>"]
+    texts = [*ODD, "The End<|endoftext|> <|startoftext|>Begin, <|endoftext|>. <|ENDOFTEXT|> <|endoftext|>", "SAHİBİ, BİRİNCİ! don't é, क़."]
     pieces = packing.pack_documents(table(spark, texts), path, window=512).collect()
     assert packing.pack_documents(odd_rows, path).where("start = 0").count() == 11
     for i, text in enumerate(texts):
