@@ -2,34 +2,37 @@
 
 Such a tokenizer never joins characters across white space, so a text's ids are
 the ids of its words in a row. Words repeat, and a Python process keeps the ids
-of those that it has met. New words are put into one text and encoded by a
-single call, which costs less than a call for each.
+of those that it has met. Of new words, those made of small letters and the
+signs after them go straight to the tokenizer's model, which skips the
+clean-up that they don't need. All others are encoded in full, many by one call.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 
 # Letters and the punctuation after them, which the tokenizer takes apart: a-z, the small letters of Latin-1, ASCII signs.
 _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-/:-@\[-`{-~]*)")
+# The model's characters for the bytes that the byte-level alphabet doesn't print as themselves.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 _TABLES: dict[str, "WordIds"] = {}
 
 
 class WordIds(dict):
     """Ids of words as little-endian 32-bit numbers in bytes; emptied between batches once it holds ``most`` words."""
 
-    def __init__(self, path: str, most: int = 600_000, at_once: int = 50_000):
+    def __init__(self, path: str, most: int = 1_000_000, at_once: int = 50_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.most, self.at_once = most, at_once
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        self.ends_word = np.zeros(self.size, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.find_tokens = self.tokenizer.model.tokenize
+        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain_added = [token for token in self.added if _PLAIN.fullmatch(token)]
 
@@ -48,40 +51,37 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
     def _learn(self, new: set[bytes]) -> None:
-        plain, other = {}, []
+        other = []
         for word in new:
             match = _PLAIN.fullmatch(word)
             if match and not any(token in word for token in self.plain_added):
-                plain[word] = match.groups()
+                letters, signs = match.groups()
+                if not (letters and signs):
+                    self._learn_part(word)
+                else:
+                    self[word] = (self.get(letters) or self._learn_part(letters)) + (self.get(signs) or self._learn_part(signs))
             else:
                 other.append(word)
-        parts = {part for pair in plain.values() for part in pair if part}.difference(self)
-        for some, learn in ((list(parts), self._learn_parts), (other, self._learn_others)):
-            for i in range(0, len(some), self.at_once):
-                learn(some[i : i + self.at_once])
-        self[b""] = b""
-        for word, (letters, signs) in plain.items():
-            if letters and signs:
-                self[word] = self[letters] + self[signs]
-
-    def _learn_parts(self, parts: list[bytes]) -> None:
-        """Learn words of letters alone or signs alone, each of which has one word end."""
-        text = b" ".join(parts).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        self._keep(parts, ids, np.flatnonzero(self.ends_word[ids]) + 1)
-
-    def _learn_others(self, words: list[bytes]) -> None:
+        for i in range(0, len(other), self.at_once):
+            self._learn_in_full(other[i : i + self.at_once])
+
+    def _learn_part(self, part: bytes) -> bytes:
+        """Learn letters alone or signs alone."""
+        written = part.decode("latin-1")
+        if not part.isascii():
+            written = written.translate(_CHARACTERS)
+        ids = self[part] = array("I", [token.id for token in self.find_tokens(written)]).tobytes()
+        return ids
+
+    def _learn_in_full(self, words: list[bytes]) -> None:
         """Learn words of any kind; a token belongs to the word in which it starts."""
         written = [word.decode("utf-8") for word in words]
         found = self.tokenizer.encode(" ".join(written), add_special_tokens=False)
         starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
         ends = np.cumsum([len(word) + 1 for word in written])
-        self._keep(words, np.array(found.ids, "<u4"), np.searchsorted(starts, ends))
-
-    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
-        raw, a = ids.tobytes(), 0
-        for word, b in zip(words, (4 * ends).tolist(), strict=True):
-            self[word] = raw[a:b]
+        ids, a = np.array(found.ids, "<u4").tobytes(), 0
+        for word, b in zip(words, (4 * np.searchsorted(starts, ends)).tolist()):
+            self[word] = ids[a:b]
             a = b
 
 
