@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelreel.plans.batches import RESULT, price_records
+from parcelreel.plans.batches import RESULT, price_accepted, read_once
 from parcelreel.streaming import commits
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 from parcelreel.sources import order_records as rec
@@ -49,10 +49,10 @@ def start(
     records = reader.parquet(source_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*[c.name for c in ORDER_BATCHES.fields])
+        read = read_once(batch.select("batch_file", "line_no", "body"))
         attempt = commits.new_attempt()
-        rec.faulty_files(batch).write.parquet(commits.attempt_path(f["quarantine"], batch_id, attempt))
-        price_records(batch, tariff).write.parquet(commits.attempt_path(f["results"], batch_id, attempt))
+        rec.first_faults(read).write.parquet(commits.attempt_path(f["quarantine"], batch_id, attempt))
+        price_accepted(read, tariff).write.parquet(commits.attempt_path(f["results"], batch_id, attempt))
         commits.record_commit(spark, f["commits"], batch_id, attempt)
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", f["checkpoint"])

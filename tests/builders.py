@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelreel.sources.tables import COSTAR_REQUESTS, NAME_BASICS, SHOP_ORDERS, TITLE_BASICS, TITLE_CREW, TITLE_PRINCIPALS
 
 
-def item(seller="SL-1", grams=500, price=100_000, qty=1, discount=0, bulky=False, item_id="IT-TEST", category="books"):
+def item(seller="SL-1", grams=420, price=73_000, qty=1, discount=0, bulky=False, item_id="lamp-3", category="lighting"):
     return (item_id, seller, category, bulky, grams, price, qty, discount)
 
 
-def order(pos, items=None, created_at="2026-03-14T14:20:00+03:30", tier="tehran", member="regular",
-          pay="online", order_id=None, city="city"):
+def order(pos, items=None, created_at="2026-02-07T11:05:00+03:30", tier="tehran", member="regular",
+          pay="online", order_id=None, city="Yazd"):
     items = [item()] if items is None else items
     return (pos, order_id or f"ORD-{pos}", created_at, city, tier, member, pay, items)
 
