@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreel.functions.tariff import is_free_membership
-from parcelreel.operators import policies
+from parcelreel.operators import invoices, policies
 from parcelreel.operators import shipments as ship
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 from parcelreel.sources.tables import read_table, spread
@@ -217,3 +217,13 @@ def order_warnings(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAUL
 def shipping_policy_comparison(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Income from shipping under each alternative rule for bulky goods, against the current rules."""
     return policies.compare(_priced(spark, tables_dir, tariff), tariff)
+
+
+def order_invoices(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Invoice lines of every priced order, the order cap as a discount line of its own."""
+    return invoices.invoice_lines(price_orders(spark, tables_dir, tariff))
+
+
+def bulky_absorption(spark: SparkSession, tables_dir: str, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Per seller, the weight that ships at no charge beside bulky goods."""
+    return invoices.bulky_absorption(_priced(spark, tables_dir, tariff), tariff)

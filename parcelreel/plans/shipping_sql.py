@@ -237,7 +237,35 @@ FROM priced WHERE status = 'ok'
 GROUP BY 1
 """
 
+# Shipping lines of each priced order, then the discount that the order cap grants.
+ORDER_INVOICES = PRICING_STEPS + """,
+sums AS (
+    SELECT order_pos, sum(shipping_fee) AS fees, count(*) AS n FROM fees_rounded GROUP BY order_pos
+)
+SELECT f.order_pos, CAST(row_number() OVER (PARTITION BY f.order_pos ORDER BY first_pos) - 1 AS INT) AS line_no, p.order_id,
+       'shipping' AS kind, f.seller_id, f.shipping_fee AS amount
+FROM fees_rounded f JOIN priced p USING (order_pos) WHERE p.status = 'ok'
+UNION ALL
+SELECT order_pos, CAST(n AS INT), order_id, 'cap_discount', NULL, CAST(least(rounded_total, 200000) - fees AS BIGINT)
+FROM priced JOIN sums USING (order_pos) WHERE status = 'ok' AND fees > least(rounded_total, 200000)
+"""
+
+# Weight of ordinary items in charged shipments that also hold a bulky item.
+BULKY_ABSORPTION = PRICING_STEPS + """,
+absorbed AS (
+    SELECT l.order_pos, l.it.seller_id AS seller_id, count(*) FILTER (WHERE l.it.is_bulky) AS n_bulky, count(*) AS n,
+           coalesce(sum(l.it.weight_grams * l.it.quantity) FILTER (WHERE NOT coalesce(l.it.is_bulky, false)), 0) AS grams
+    FROM lines l JOIN priced p USING (order_pos) WHERE p.status = 'ok' AND NOT p.free GROUP BY ALL
+)
+SELECT seller_id, count(*) AS mixed_shipments, CAST(sum(grams) AS BIGINT) AS absorbed_grams,
+       CAST(max(grams) AS BIGINT) AS heaviest_grams,
+       CAST(sum((greatest(grams - 1000, 0) + 499) // 500 * 5000) AS BIGINT) AS waived_fees
+FROM absorbed WHERE n_bulky > 0 AND n_bulky < n GROUP BY seller_id
+"""
+
 STATEMENTS = {
+    "order_invoices": ORDER_INVOICES,
+    "bulky_absorption": BULKY_ABSORPTION,
     "price_orders": PRICE_ORDERS,
     "order_lines": ORDER_LINES,
     "shipment_split": SHIPMENT_SPLIT,
