@@ -115,6 +115,34 @@ def solo_creator_titles(
     )
 
 
+def creator_teams(
+    title_crew: DataFrame, title_basics: DataFrame, name_basics: DataFrame, cfg: CatalogConfig = DEFAULT_CATALOG
+) -> DataFrame:
+    """(team, members, living_members, titles, n_titles) of people who directed and wrote titles with nobody else.
+
+    A team is all of a title's directors and all of its writers, two people at
+    least. Unknown titles don't count, nor do teams with an unknown member.
+    Members are looked up once per team, not once per title.
+    """
+    directors, writers = (F.array_sort(F.array_distinct(split_ids(F.col(c)))) for c in ("directors", "writers"))
+    same = title_crew.select("tconst", directors.alias("_team"), writers.alias("_writers")).where(
+        (F.col("_team") == F.col("_writers")) & (F.size("_team") > 1)
+    )
+    credited = same.join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
+    teams = credited.select(F.concat_ws(",", "_team").alias("team"), "tconst").distinct().groupBy("team").agg(
+        F.array_sort(F.collect_list("tconst")).alias("titles"), F.count("*").alias("n_titles")
+    )
+    people = people_dimension(name_basics).groupBy("nconst").agg(
+        F.bool_or(alive_condition(F.col("birth_year"), F.col("death_year"), cfg)).alias("_alive")
+    )
+    members = teams.select("team", F.explode(split_ids(F.col("team"))).alias("nconst"))
+    known = balanced_join(members, people, "nconst", "left").groupBy("team").agg(
+        F.count("*").cast("int").alias("members"), F.count_if("_alive").cast("int").alias("living_members"),
+        F.bool_and(F.col("_alive").isNotNull()).alias("_all_known"),
+    )
+    return teams.join(known.where("_all_known"), "team").select("team", "members", "living_members", "titles", "n_titles")
+
+
 def director_writer_overlap(
     title_crew: DataFrame, title_basics: DataFrame, name_basics: DataFrame, cfg: CatalogConfig = DEFAULT_CATALOG
 ) -> DataFrame:

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelreel.operators.skew import balanced_join, heavy_keys_of
+
 PERCENTILES = (("p50_ms", 0.50), ("p90_ms", 0.90), ("p95_ms", 0.95), ("p99_ms", 0.99))
 GROUP = ["run_id", "profile"]
-
+# Actors by their number of credits, from low to high: nobody known, 0, 1 to 4, 5 to 200, and more.
+CREDIT_CLASSES = ("unknown", "none", "few", "typical", "many")
 
 COLUMNS = ["request_id", "run_id", "profile", "status", "latency_ms", "result_total"]
 
@@ -44,12 +47,12 @@ def _group_stats(counted: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(counted: DataFrame, value: str = "latency_ms") -> DataFrame:
-    """(run_id, profile, value, n): how often each value occurs in each group."""
-    return counted.groupBy(*GROUP, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+def value_counts(counted: DataFrame, value: str = "latency_ms", by: list[str] = GROUP) -> DataFrame:
+    """The columns ``by``, value and n: how often each value occurs in each group."""
+    return counted.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
 
 
-def exact_percentiles(counts: DataFrame) -> DataFrame:
+def exact_percentiles(counts: DataFrame, by: list[str] = GROUP) -> DataFrame:
     """Per group, linearly interpolated percentiles (unrounded) of the counted values.
 
     A value covers the 0-based ranks from the number of smaller values on.
@@ -57,7 +60,7 @@ def exact_percentiles(counts: DataFrame) -> DataFrame:
     each, so no task has to order all values of a busy group.
     """
     whole = counts.withColumn("_ms", F.floor("value"))
-    group, key = Window.partitionBy(*GROUP), [*GROUP, "_ms"]
+    group, key = Window.partitionBy(*by), [*by, "_ms"]
     before = group.orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
     starts = whole.groupBy(*key).agg(F.sum("n").alias("_n")).select(
         *key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(group).alias("total")
@@ -73,7 +76,7 @@ def exact_percentiles(counts: DataFrame) -> DataFrame:
         at = F.max(F.when(below.between(lowest, highest), F.col("value")))
         after = F.max(F.when(above.between(lowest, highest), F.col("value")))
         parts.append((at + (after - at) * (F.first(k) - F.first(below))).alias(name))
-    return placed.groupBy(*GROUP).agg(*parts)
+    return placed.groupBy(*by).agg(*parts)
 
 
 def latency_summary(requests: DataFrame) -> DataFrame:
@@ -96,6 +99,33 @@ def latency_summary(requests: DataFrame) -> DataFrame:
     )
 
 
+def latency_by_credits(requests: DataFrame, credits: DataFrame, budget_ms: float = 100.0) -> DataFrame:
+    """Latency of counted requests by the classes of their two actors, over all profiles of a run.
+
+    ``credits`` has (nconst, n_credits) of every known person. ``over_budget``
+    counts the requests that took longer than ``budget_ms``.
+    """
+    counted = requests.where((F.col("warmup") == F.lit(False)) & (F.col("status") == 200) & F.col("latency_ms").isNotNull())
+    counted = counted.select("request_id", "run_id", "latency_ms", "actor1", "actor2").distinct()
+    n = F.col("n_credits")
+    level = F.when(n == 0, 1).when(n < 5, 2).when(n <= 200, 3).otherwise(4)
+    heavy = heavy_keys_of(requests, ["actor1", "actor2"])
+    for actor, name in (("actor1", "_level1"), ("actor2", "_level2")):
+        levels = credits.select(F.col("nconst").alias(actor), level.alias(name))
+        counted = balanced_join(counted, levels, actor, "left", keys=heavy[actor]).withColumn(name, F.coalesce(name, F.lit(0)))
+    label = F.array(*map(F.lit, CREDIT_CLASSES))
+    counted = counted.select(
+        "run_id", F.get(label, F.greatest("_level1", "_level2")).alias("higher_class"),
+        F.get(label, F.least("_level1", "_level2")).alias("lower_class"), "latency_ms",
+    )
+    by = ["run_id", "higher_class", "lower_class"]
+    counts = value_counts(counted, by=by)
+    totals = counts.groupBy(*by).agg(
+        F.sum("n").alias("requests"), F.coalesce(F.sum(F.when(F.col("value") > budget_ms, F.col("n"))), F.lit(0)).alias("over_budget")
+    )
+    return totals.join(exact_percentiles(counts, by), by).select(*by, "requests", "p50_ms", "p95_ms", "over_budget")
+
+
 def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per (run, profile): approximate percentiles with rank error about n / accuracy.
 

@@ -61,6 +61,26 @@ def with_global_position(
     return out.drop(_LOCAL, "_offset") if keep_partition else out.drop(_PID, _LOCAL, "_offset")
 
 
+def with_running_total(df: DataFrame, order: list[Column | str], value: str, before: str, total: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows ahead of a row in ascending ``order``, and over the whole table.
+
+    Totals run inside range partitions and are shifted by those of the
+    partitions ahead, of which there is one row each.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*cols).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    ahead = (Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(_PID).agg(F.sum(value).alias("_sum"))
+    starts = sums.select(
+        _PID, F.coalesce(F.sum("_sum").over(Window.orderBy(_PID).rowsBetween(*ahead)), F.lit(0)).alias("_start"),
+        F.sum("_sum").over(Window.partitionBy()).alias(total),
+    )
+    inside = F.coalesce(F.sum(value).over(Window.partitionBy(_PID).orderBy(*cols).rowsBetween(*ahead)), F.lit(0))
+    out = ranged.withColumn("_inside", inside).join(F.broadcast(starts), _PID)
+    return out.withColumn(before, F.col("_start") + F.col("_inside")).drop(_PID, "_start", "_inside")
+
+
 def with_group_rank(
     df: DataFrame,
     group: list[str],

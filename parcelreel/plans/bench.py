@@ -17,6 +17,13 @@ def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency.latency_summary(Dumps(spark, tables_dir).costar_requests)
 
 
+def latency_by_credits(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
+    """How lookup latency depends on the two actors' numbers of credits, and where it breaks the 100 ms budget."""
+    d = Dumps(spark, tables_dir)
+    people = cr.known_ids(d.name_basics, "nconst").join(cr.credit_counts(d.edges(cfg)), "nconst", "left")
+    return latency.latency_by_credits(d.costar_requests, people.withColumn("n_credits", F.coalesce("n_credits", F.lit(0))))
+
+
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based latency percentiles per run and profile."""
     return latency.approx_latency_percentiles(Dumps(spark, tables_dir).costar_requests)

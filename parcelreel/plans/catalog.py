@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 import parcelreel
 from parcelreel.operators import credits as cr
 from parcelreel.operators.skew import balanced_join
+from parcelreel.plans.paging import solo_page, store_ranked
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.dumps import ingest
 from parcelreel.sources.tables import DUMP_SCHEMAS, read_table
@@ -146,8 +147,10 @@ def build(
         # The four tables depend only on the dumps: write them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:
             # The titles of a very busy person spread over many files.
-            keys = {name: (key,) for name, key in TABLES[:4]} | {"credit_edges": ("nconst", "tconst")}
-            futures = [pool.submit(_write_sorted, table, keys[name], _table_path(folder, name)) for name, table in tables.items()]
+            keys = {"people_dimension": ("nconst",), "titles_dimension": ("tconst",), "credit_edges": ("nconst", "tconst")}
+            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(folder, name)) for name, key in keys.items()]
+            ranked = _table_path(folder, "solo_creator_titles")
+            futures.append(pool.submit(store_ranked, tables["solo_creator_titles"], ranked))
             for f in futures:
                 f.result()
         edges = spark.read.parquet(_table_path(folder, "credit_edges"))
@@ -215,8 +218,7 @@ class Catalog:
         return rows
 
     def solo_page(self, page: int = 1, page_size: int | None = None):
-        from parcelreel.plans.paging import solo_page
-
+        """One page of the solo-creator titles: a filter on their stored ranks."""
         return solo_page(self.table("solo_creator_titles"), page, page_size or DEFAULT_CATALOG.default_page_size)
 
     def person(self, nconst: str) -> DataFrame:
@@ -353,7 +355,7 @@ def creators_with_credits(catalog: Catalog) -> DataFrame:
     counts = catalog.table("credit_postings").select(
         F.col("nconst").alias("person_nconst"), F.col("n_credits").alias("person_credits")
     )
-    creators = catalog.table("solo_creator_titles")
+    creators = catalog.table("solo_creator_titles").drop("rank")
     return balanced_join(creators, counts, "person_nconst", "left").select(*creators.columns, "person_credits")
 
 
@@ -378,7 +380,8 @@ def changes(earlier: Catalog, later: Catalog) -> DataFrame:
 
         def marked(build: Catalog, new: bool) -> DataFrame:
             table = build.table(name)
-            others = [c for c in table.columns if c not in keys]
+            # One new title moves the ranks of all later ones, which are not changes of their own.
+            others = [c for c in table.columns if c not in (*keys, "rank")]
             # The hash passes over nulls, so it is also told where they are.
             content = F.xxhash64(F.lit(name), *others, *[F.col(c).isNull() for c in others])
             return table.select(*keys, content.alias("_content"), F.lit(new).alias("_new"))

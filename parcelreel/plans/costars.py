@@ -61,7 +61,7 @@ def request_log_replay(spark: SparkSession, tables_dir: str, cfg: CatalogConfig
     """
     d = Dumps(spark, tables_dir)
     logged = d.costar_requests.select("request_id", "run_id", "profile", "status", "result_total").distinct()
-    answers = cs.co_starring_batch(d.costar_requests, d.name_basics, d.edges(cfg))
+    answers = cs.co_starring_batch(d.costar_requests, d.name_basics, d.stored_edges(cfg))
     answers = answers.select("request_id", F.col("status").alias("pair_status"), "shared")
     expected = F.element_at(F.create_map(*[F.lit(x) for pair in HTTP_STATUS.items() for x in pair]), F.col("pair_status"))
     both = logged.join(answers, "request_id").withColumn("expected_status", expected)
@@ -78,12 +78,12 @@ def request_log_replay(spark: SparkSession, tables_dir: str, cfg: CatalogConfig
 def co_starring_batch(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
     """Validity, shared-title count and first shared title of every logged request."""
     d = Dumps(spark, tables_dir)
-    return cs.co_starring_batch(d.costar_requests, d.name_basics, d.edges(cfg))
+    return cs.co_starring_batch(d.costar_requests, d.name_basics, d.stored_edges(cfg))
 
 
 def costar_pair_counts(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
     """Shared-title count of every pair of people who act together."""
-    return cs.costar_pair_counts(Dumps(spark, tables_dir).edges(cfg))
+    return cs.costar_pair_counts(Dumps(spark, tables_dir).stored_edges(cfg))
 
 
 def top_costar_pairs(spark: SparkSession, tables_dir: str, k: int = 100, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
@@ -93,7 +93,7 @@ def top_costar_pairs(spark: SparkSession, tables_dir: str, k: int = 100, cfg: Ca
 
 def costar_degree(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
     """Titles and distinct co-stars per credited person."""
-    edges = Dumps(spark, tables_dir).edges(cfg)
+    edges = Dumps(spark, tables_dir).stored_edges(cfg)
     return cs.costar_degree(edges, cs.costar_pair_counts(edges))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreel.operators import credits as cr
+from parcelreel.operators.materialize import stored
 from parcelreel.operators.ranking import with_global_position
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.tables import read_table
@@ -30,6 +31,10 @@ class Dumps:
     def edges(self, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
         return cr.credit_edges(self.title_principals, self.name_basics, self.title_basics, cfg.categories)
 
+    def stored_edges(self, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
+        """The acting credits, found once and stored for jobs that read them several times."""
+        return stored(self.edges(cfg), "credits")
+
     def credits_of(self, people: list[str], cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
         return cr.credits_of(people, self.title_principals, self.name_basics, self.title_basics, cfg.categories)
 
@@ -153,6 +158,12 @@ def person_credits(
     return with_global_position(mine, ["tconst"], "_p").select((F.col("_p") + 1).alias("rank"), "tconst")
 
 
+def creator_teams(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG) -> DataFrame:
+    """Teams who wrote and directed titles together with nobody else."""
+    d = Dumps(spark, tables_dir)
+    return cr.creator_teams(d.title_crew, d.title_basics, d.name_basics, cfg)
+
+
 def orphan_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References to people or titles that the dumps do not contain."""
     d = Dumps(spark, tables_dir)

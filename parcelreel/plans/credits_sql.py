@@ -392,7 +392,48 @@ SELECT l.run_id, l.profile, l.log_rows, q.requests, l.log_rows - q.requests AS r
 FROM logged l JOIN q USING (run_id, profile)
 """
 
+# Teams who are all directors and all writers of a title.
+CREATOR_TEAMS = f"""WITH {_ALIVE},
+same AS (
+    SELECT tconst, list_sort(list_distinct(string_split(directors, ','))) AS team FROM title_crew
+    WHERE list_sort(list_distinct(string_split(directors, ','))) = list_sort(list_distinct(string_split(writers, ',')))
+      AND tconst IN (SELECT tconst FROM title_basics)
+),
+teams AS (
+    SELECT team, list(tconst ORDER BY tconst) AS titles FROM same WHERE len(team) > 1 GROUP BY team
+),
+members AS (SELECT team, unnest(team) AS nconst FROM teams)
+SELECT array_to_string(t.team, ',') AS team, CAST(len(t.team) AS INT) AS members,
+       CAST((SELECT count(*) FROM members m WHERE m.team = t.team AND m.nconst IN (SELECT nconst FROM alive)) AS INT) AS living_members,
+       titles, len(titles) AS n_titles
+FROM teams t
+WHERE NOT EXISTS (SELECT 1 FROM members m WHERE m.team = t.team AND m.nconst NOT IN (SELECT nconst FROM name_basics))
+"""
+
+# Latency by the credit classes of the two actors.
+LATENCY_BY_CREDITS = f"""WITH {_EDGES},
+levels AS (
+    SELECT p.nconst, CASE WHEN count(e.tconst) = 0 THEN 1 WHEN count(e.tconst) < 5 THEN 2 WHEN count(e.tconst) <= 200 THEN 3 ELSE 4 END AS l
+    FROM (SELECT DISTINCT nconst FROM name_basics) p LEFT JOIN edges e USING (nconst) GROUP BY p.nconst
+),
+counted AS (
+    SELECT DISTINCT request_id, run_id, latency_ms, actor1, actor2 FROM costar_requests
+    WHERE warmup = false AND status = 200 AND latency_ms IS NOT NULL
+),
+classed AS (
+    SELECT run_id, latency_ms, coalesce(a.l, 0) AS l1, coalesce(b.l, 0) AS l2
+    FROM counted LEFT JOIN levels a ON a.nconst = actor1 LEFT JOIN levels b ON b.nconst = actor2
+)
+SELECT run_id, ['unknown', 'none', 'few', 'typical', 'many'][greatest(l1, l2) + 1] AS higher_class,
+       ['unknown', 'none', 'few', 'typical', 'many'][least(l1, l2) + 1] AS lower_class, count(*) AS requests,
+       quantile_cont(latency_ms, 0.50) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms,
+       count(*) FILTER (WHERE latency_ms > 100) AS over_budget
+FROM classed GROUP BY ALL
+"""
+
 STATEMENTS = {
+    "creator_teams": CREATOR_TEAMS,
+    "latency_by_credits": LATENCY_BY_CREDITS,
     "people_dimension": PEOPLE_DIMENSION,
     "titles_dimension": TITLES_DIMENSION,
     "start_year_cleanup": START_YEAR_CLEANUP,

@@ -15,7 +15,7 @@ JOBS = {
         "acting_credit_filter", "credit_edges", "credit_postings", "person_filmography", "credit_stats",
         "person_lookup", "title_lookup", "person_credits", "solo_creator_titles", "director_writer_overlap",
         "creator_stats", "dimension_stats", "solo_creator_counts", "solo_titles_by_year", "orphan_credits",
-        "duplicate_dump_rows", "dense_ids",
+        "duplicate_dump_rows", "dense_ids", "creator_teams",
     )},
     **{n: getattr(costars, n) for n in (
         "pair_validation", "co_starring", "co_starring_batch", "costar_pair_counts", "top_costar_pairs", "costar_degree",
@@ -24,6 +24,7 @@ JOBS = {
     "solo_creator_page": paging.solo_creator_page,
     "raw_recount": verification.raw_recount,
     "latency_summary": bench.latency_summary,
+    "latency_by_credits": bench.latency_by_credits,
     "request_status_counts": bench.request_status_counts,
     "request_log_quality": bench.request_log_quality,
     "actor_cohorts": bench.actor_cohorts,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from parcelreel.operators import costars as cs
 from parcelreel.operators import credits as cr
-from parcelreel.plans.paging import solo_page
+from parcelreel.plans import paging, shards
 from parcelreel.settings import CatalogConfig
 
 from .builders import crew, people, principals, requests, titles
@@ -52,14 +54,31 @@ def test_solo_creators(dump):
     assert sorted(r["tconst"] for r in anyone.collect()) == [tt(31), tt(32), tt(34)]
 
 
-def test_pages(dump):
+def test_pages(spark, dump, tmp_path):
     p, t, c, _ = dump
-    solo = cr.solo_creator_titles(c, t, p)
-    assert [[r["tconst"] for r in solo_page(solo, k, 1).rows.collect()] for k in (1, 2, 3)] == [[tt(31)], [tt(32)], []]
-    assert solo_page(solo, 40, 5).total == 2
+    paging.store_ranked(cr.solo_creator_titles(c, t, p), str(tmp_path / "ranked"))
+    solo = spark.read.parquet(str(tmp_path / "ranked"))
+    assert [[r["tconst"] for r in paging.solo_page(solo, k, 1).rows.collect()] for k in (1, 2, 3)] == [[tt(31)], [tt(32)], []]
+    assert paging.solo_page(solo, 40, 5).total == 2
+    plan = paging.solo_page(solo, 2, 1).rows._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan and "GreaterThanOrEqual(rank,1)" in plan
     for page, size in ((0, 5), (1, 0), (1, 100_000)):
         with pytest.raises(ValueError):
-            solo_page(solo, page, size)
+            paging.solo_page(solo, page, size)
+
+
+def test_page_documents(spark, dump, tmp_path):
+    p, t, c, _ = dump
+    for name, crew, size in (("full", c, 1), ("empty", c.where("false"), 7)):
+        paging.store_ranked(cr.solo_creator_titles(crew, t, p), str(tmp_path / f"{name}-ranked"))
+        paging.store_pages(spark.read.parquet(str(tmp_path / f"{name}-ranked")), str(tmp_path / name), size)
+    second = json.loads(paging.page_document(spark, str(tmp_path / "full"), 2))
+    assert (second["total"], second["page"], second["pageSize"]) == (2, 2, 1)
+    assert [i["tconst"] for i in second["items"]] == [tt(32)] and second["items"][0]["startYear"] is None
+    assert second["items"][0]["person"]["nconst"] == nm(24)
+    beyond = paging.page_document(spark, str(tmp_path / "full"), 3)
+    assert beyond == '{"total":2,"page":3,"pageSize":1,"items":[]}'
+    assert paging.page_document(spark, str(tmp_path / "empty"), 1) == '{"total":0,"page":1,"pageSize":7,"items":[]}'
 
 
 def test_statistics(dump):
@@ -169,3 +188,34 @@ def test_acting_categories_are_exact(spark):
     pr = principals(spark, [("tt1", "1", "nm1", "actor"), ("tt1", "2", "nm2", "Actor"), ("tt1", "3", "nm3", "actress "),
                             ("tt1", "4", "nm4", "self"), ("tt1", "5", "nm5", "actress")])
     assert sorted(r["nconst"] for r in cr.acting_credit_filter(pr).collect()) == ["nm1", "nm5"]
+
+
+def test_creator_teams(spark, dump):
+    p, t, _, _ = dump
+    c = crew(spark, [
+        (tt(31), f"{nm(21)},{nm(22)}", f"{nm(22)},{nm(21)},{nm(22)}"), (tt(32), f"{nm(22)},{nm(21)}", f"{nm(21)},{nm(22)}"),
+        (tt(33), f"{nm(21)},{nm(22)}", f"{nm(21)},{nm(22)},{nm(23)}"), (tt(34), f"{nm(21)},{nm(99)}", f"{nm(21)},{nm(99)}"),
+        (tt(35), f"{nm(21)},{nm(21)}", nm(21)), (tt(36), f"{nm(23)},{nm(26)}", f"{nm(26)},{nm(23)}"), (tt(37), None, None),
+        (tt(99), f"{nm(24)},{nm(25)}", f"{nm(24)},{nm(25)}"),
+    ])
+    assert sorted(map(tuple, cr.creator_teams(c, t, p).collect())) == [
+        (f"{nm(21)},{nm(22)}", 2, 1, [tt(31), tt(32)], 2), (f"{nm(23)},{nm(26)}", 2, 0, [tt(36)], 1),
+    ]
+
+
+@pytest.mark.parametrize("credits", [[3, 0, 40, 1, 2, 2, 0, 5, 9, 1, 0, 0], [0, 0, 0], [7], []])
+def test_balanced_shards_answer_lookups(spark, tmp_path, credits):
+    postings = spark.createDataFrame(
+        [(nm(i), [tt(k) for k in range(n)], n) for i, n in enumerate(credits)], "nconst string, titles array<string>, n_credits long"
+    )
+    folder = str(tmp_path / "shards")
+    shards.store_shards(postings.repartition(3), folder, most=4)
+    found = shards.ranges(spark, folder).orderBy("shard").collect()
+    assert [r["shard"] for r in found] == list(range(len(found))) and len(found) <= 4
+    assert (sum(r["people"] for r in found), sum(r["credits"] for r in found)) == (len(credits), sum(credits))
+    assert all(r["credits"] <= sum(credits) / 4 + max(credits) for r in found)
+    assert all(a["last_nconst"] < b["first_nconst"] for a, b in zip(found, found[1:]))
+    for a, b in ((2, 8), (0, 4), (1, 2)) if len(credits) > 8 else ():
+        answer = shards.shared_titles(spark, folder, nm(a), nm(b))
+        assert answer == [tt(k) for k in range(min(credits[a], credits[b]))]
+    assert shards.shared_titles(spark, folder, nm(900), "nm0") == []
