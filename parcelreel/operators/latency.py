@@ -36,17 +36,6 @@ def counted_requests(requests: DataFrame) -> DataFrame:
     return timed_requests(counted)
 
 
-def _group_stats(counted: DataFrame) -> DataFrame:
-    nonempty = F.count_if(F.col("result_total") > 0)
-    return counted.groupBy(*GROUP).agg(
-        F.count("*").alias("requests"),
-        F.bround(F.max("latency_ms"), 3).alias("max_ms"),
-        F.bround(F.avg("latency_ms"), 3).alias("mean_ms"),
-        nonempty.alias("nonempty_results"),
-        F.sum("result_total").alias("_sum_results"),
-    )
-
-
 def value_counts(counted: DataFrame, value: str = "latency_ms", by: list[str] = GROUP) -> DataFrame:
     """The columns ``by``, value and n: how often each value occurs in each group."""
     return counted.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
@@ -79,26 +68,44 @@ def exact_percentiles(counts: DataFrame, by: list[str] = GROUP) -> DataFrame:
     return placed.groupBy(*by).agg(*parts)
 
 
-def latency_summary(requests: DataFrame) -> DataFrame:
-    """Per (run, profile): counts, exact percentiles, max, mean and result-size statistics."""
-    counted = counted_requests(requests)
-    stats = _group_stats(counted)
-    pct = exact_percentiles(value_counts(counted))
-    nonempty = F.col("nonempty_results")
-    return stats.join(pct, GROUP).select(
+def latency_counts(counted: DataFrame) -> DataFrame:
+    """(run_id, profile, value, n, nonempty, results): requests of each latency, those with results, and their results.
+
+    Counts of different requests merge by adding up, so a report over a growing
+    log keeps them instead of its rows.
+    """
+    return counted.groupBy(*GROUP, F.col("latency_ms").alias("value")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("result_total") > 0).alias("nonempty"), F.sum("result_total").alias("results")
+    )
+
+
+def summary_of(counts: DataFrame) -> DataFrame:
+    """The latency summary of ``latency_counts``, of which a value may have several rows."""
+    merged = counts.groupBy(*GROUP, "value").agg(*[F.sum(c).alias(c) for c in ("n", "nonempty", "results")])
+    requests, nonempty = F.col("requests"), F.col("nonempty_results")
+    stats = merged.groupBy(*GROUP).agg(
+        F.sum("n").alias("requests"), F.max("value").alias("_max"), F.sum(F.col("value") * F.col("n")).alias("_sum_ms"),
+        F.sum("nonempty").alias("nonempty_results"), F.sum("results").alias("_results"),
+    )
+    return stats.join(exact_percentiles(merged), GROUP).select(
         *GROUP,
         "requests",
         *[F.bround(name, 3).alias(name) for name, _ in PERCENTILES],
-        "max_ms",
-        "mean_ms",
+        F.bround("_max", 3).alias("max_ms"),
+        F.bround(F.col("_sum_ms") / requests, 3).alias("mean_ms"),
         "nonempty_results",
-        (nonempty * 2 > F.col("requests")).alias("measures_real_intersections"),
-        F.when(nonempty > 0, F.bround(F.col("_sum_results") / nonempty, 1)).otherwise(F.lit(0.0)).alias(
+        (nonempty * 2 > requests).alias("measures_real_intersections"),
+        F.when(nonempty > 0, F.bround(F.col("_results") / nonempty, 1)).otherwise(F.lit(0.0)).alias(
             "mean_results_when_nonempty"
         ),
     )
 
 
+def latency_summary(requests: DataFrame) -> DataFrame:
+    """Per (run, profile): counts, exact percentiles, max, mean and result-size statistics."""
+    return summary_of(latency_counts(counted_requests(requests)))
+
+
 def latency_by_credits(requests: DataFrame, credits: DataFrame, budget_ms: float = 100.0) -> DataFrame:
     """Latency of counted requests by the classes of their two actors, over all profiles of a run.
 

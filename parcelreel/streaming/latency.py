@@ -1,39 +1,36 @@
 """A latency summary maintained while request-log rows stream in.
 
 Rows arrive in logged_at order, possibly hours after they were sent and
-possibly twice. The stream drops repeated request ids with state bounded by a
-watermark on logged_at (copies are identical, so they share logged_at), keeps
-the counted rows (timed, HTTP 200, with a latency) in a table written per
-micro-batch, and recomputes the exact summary of the (run, profile) groups
-that the micro-batch touched. The current summary of a group is its most
-recent recomputation.
+possibly twice. A micro-batch keeps the requests that it sees for the first
+time and adds their counts per latency to those of earlier micro-batches;
+the summary is what all counts amount to. Copies of a row are identical, so a
+repeated request is found among the requests logged on the same day: a
+micro-batch reads their ids, and nothing else of the history.
 
 Exactly once: each attempt at a micro-batch writes to folders of its own and
 is then committed (see ``streaming.commits``); readers take one committed
-attempt per micro-batch, and nothing is overwritten or deleted. Reading the
-counted rows deduplicates request ids again, so even copies separated by more
-than the watermark count once. Counted rows are stored partitioned by run and
-profile, so each micro-batch reads only the groups it touched.
+attempt per micro-batch, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelreel.operators import latency
-from parcelreel.streaming import commits
 from parcelreel.sources.tables import COSTAR_REQUESTS
+from parcelreel.streaming import commits
 
-GROUP = latency.GROUP
+REQUESTS = "request_id long, run_id string, profile string, latency_ms double, result_total long"
+# What the folders of a stored request tell: its micro-batch, the attempt at it, and the day it was logged.
+_PLACE = "batch_id long, attempt string, logged_on string"
 
 
 def _folders(state_dir: str) -> dict[str, str]:
     root = state_dir.rstrip("/")
     return {
-        "rows": f"{root}/counted", "summary": f"{root}/summary",
+        "requests": f"{root}/requests", "counts": f"{root}/counts",
         "commits": f"{root}/_commits", "checkpoint": f"{root}/_checkpoint",
     }
 
@@ -50,50 +47,25 @@ def start(
     reader = spark.readStream.schema(COSTAR_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_glob)
-    counted = rows.where(
+    counted = reader.parquet(source_glob).where(
         (F.col("warmup") == F.lit(False)) & (F.col("status") == 200) & F.col("latency_ms").isNotNull()
     )
 
-    names = [c.name for c in COSTAR_REQUESTS.fields]
-    stored = StructType(
-        [f for f in COSTAR_REQUESTS.fields if f.name not in GROUP]
-        + [StructField("batch_id", LongType()), StructField("attempt", StringType())]
-        + [StructField(g, StringType()) for g in GROUP]
-    )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = commits.new_attempt()
-        written = commits.attempt_path(f["rows"], batch_id, attempt)
-        # Partitioned by (run, profile) so a later micro-batch reads only the
-        # folders of the groups it touches, not the whole history.
-        batch.select(*names).write.partitionBy(*GROUP).parquet(written)
-        touched = spark.read.schema(stored).parquet(f["rows"]).where(
-            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        ).select(*GROUP).distinct().collect()
-        if not touched:
-            commits.record_commit(spark, f["commits"], batch_id, attempt)
-            return
-        runs = sorted({r["run_id"] for r in touched})
-        profiles = sorted({r["profile"] for r in touched})
-        this = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        everything = spark.read.schema(stored).parquet(f["rows"]).where(
-            F.col("run_id").isin(runs) & F.col("profile").isin(profiles)
-        )
-        keep = commits.chosen_attempts(spark, f["commits"]).unionByName(this)
-        wanted = spark.createDataFrame([(r["run_id"], r["profile"]) for r in touched], "_t_run string, _t_profile string")
-        mine = (
-            everything.join(keep, ["batch_id", "attempt"], "left_semi")
-            .join(wanted, (F.col("run_id") == F.col("_t_run")) & (F.col("profile") == F.col("_t_profile")), "left_semi")
-            .select(*names)
-            # Copies of a row may arrive in any batch, however late.
-            .distinct()
-        )
-        (
-            latency.latency_summary(mine)
-            .withColumn("at", F.lit(batch_id).cast("bigint"))
-            .write.parquet(commits.attempt_path(f["summary"], batch_id, attempt))
-        )
+        names = [c.split()[0] for c in REQUESTS.split(", ")]
+        rows = batch.select(*names, F.date_format("logged_at", "yyyyMMdd").alias("logged_on")).distinct()
+        days = [r["logged_on"] for r in rows.select("logged_on").distinct().collect()]
+        if days and commits.exists(spark, f["requests"]):
+            stored = spark.read.schema(f"{REQUESTS}, {_PLACE}").parquet(f["requests"])
+            seen = stored.where(F.col("logged_on").isin(days)).join(
+                commits.chosen_attempts(spark, f["commits"]).where(F.col("batch_id") != batch_id), ["batch_id", "attempt"], "left_semi"
+            )
+            rows = rows.join(seen.select("request_id", "logged_on"), ["request_id", "logged_on"], "left_anti")
+        written = commits.attempt_path(f["requests"], batch_id, attempt)
+        rows.write.partitionBy("logged_on").parquet(written)
+        new = spark.read.schema(REQUESTS).parquet(written)
+        latency.latency_counts(new).write.parquet(commits.attempt_path(f["counts"], batch_id, attempt))
         commits.record_commit(spark, f["commits"], batch_id, attempt)
 
     writer = counted.writeStream.foreachBatch(handle).option("checkpointLocation", f["checkpoint"])
@@ -102,8 +74,6 @@ def start(
 
 
 def summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current summary: the latest committed recomputation of every (run, profile)."""
+    """The current summary of every (run, profile), from the counts of all committed micro-batches."""
     f = _folders(state_dir)
-    s = commits.committed(spark, f["summary"], f["commits"])
-    latest = F.max("at").over(Window.partitionBy(*GROUP))
-    return s.withColumn("_latest", latest).where(F.col("at") == F.col("_latest")).drop("_latest", "at", "batch_id", "attempt")
+    return latency.summary_of(commits.committed(spark, f["counts"], f["commits"]))

@@ -59,9 +59,11 @@ def test_latency_stream_counts_late_and_repeated_rows_once(spark, tmp_path):
     waves = [
         [row(1, 1.0, 0, 0), row(2, 2.0, 0, 1), row(2, 2.0, 0, 1)],
         [row(3, 3.0, 1, 2), row(2, 2.0, 0, 1), row(4, 10.0, 0, 6.5)],
+        [row(5, 700.0, 1, 40), row(1, 1.0, 0, 0)],
+        [row(1, 1.0, 0, 0)],
     ]
     for i, wave in enumerate(waves):
         spark.createDataFrame(wave, COSTAR_REQUESTS).coalesce(1).write.parquet(f"{src}/wave={i}")
         latency_stream.start(spark, f"{src}/wave=*", state, max_files_per_trigger=1).awaitTermination()
     r = latency_stream.summary(spark, state).first()
-    assert r["requests"] == 4 and r["max_ms"] == 10.0 and r["p50_ms"] == 2.5
+    assert (r["requests"], r["max_ms"], r["p50_ms"], r["nonempty_results"]) == (5, 700.0, 3.0, 5)
