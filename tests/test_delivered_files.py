@@ -8,7 +8,7 @@ import os
 import pytest
 
 from parcelreel.plans import batches, catalog
-from parcelreel.sources.dumps import read_tsv_dump
+from parcelreel.sources.dumps import ingest, read_tsv_dump
 from parcelreel.sources.order_files import array_elements, read_json_lines
 from parcelreel.sources.tables import DUMP_SCHEMAS
 
@@ -65,6 +65,17 @@ def _dump(folder, name, *rows):
     return str(path)
 
 
+def test_stored_dumps_have_every_row(spark, tmp_path):
+    files = {}
+    for name, schema in DUMP_SCHEMAS.items():
+        row = tuple(f"x{i}" for i in range(len(schema)))
+        files[name] = _dump(tmp_path, name, row, schema.names, row, schema.names)
+    counts = ingest(spark, files, str(tmp_path / "tables")).collect()
+    assert [tuple(r) for r in counts] == [(name, 4, 4) for name in DUMP_SCHEMAS]
+    crew = spark.read.parquet(str(tmp_path / "tables" / "title_crew.parquet")).collect()
+    assert sorted(map(tuple, crew)) == sorted([tuple(DUMP_SCHEMAS["title_crew"].names)] * 2 + [("x0", "x1", "x2")] * 2)
+
+
 def test_only_the_first_line_of_a_dump_is_its_header(spark, tmp_path):
     names = DUMP_SCHEMAS["title_crew"].names
     path = _dump(tmp_path, "title_crew", ("t1", "a\r", "\\N"), names, ("t2", '"', ""))
