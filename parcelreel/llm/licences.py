@@ -2,10 +2,10 @@
 
 Wrapped lines are joined to paragraphs first. Those that mention licensing or
 may hold a known notice are classified by a logistic regression on their words
-and word pairs, trained on the notices below against ordinary lines. Its
-probabilities are calibrated on labelled paragraphs kept from training. A
-prediction stands when its probability is high enough and the paragraph shares
-the wording of a notice of that family; otherwise the licence is unknown.
+and word pairs, trained on names and wording of licences against ordinary
+sentences. Its probabilities are calibrated on sentences kept from training. A
+prediction stands when its probability is high enough and the paragraph has the
+name or the wording of that family; otherwise the licence is unknown.
 """
 
 from __future__ import annotations
@@ -19,98 +19,53 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelreel.llm.licence_texts import (
+    HELD_OUT_MENTIONS, HELD_OUT_SENTENCES, MENTIONS, NAMES, SENTENCES, TEXTS,
+)
+
 UNKNOWN = "unknown"
 
-#: Usual notices of each licence family.
-NOTICES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT license.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "Released under the Apache License 2.0.",
-        "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "Released under the GNU GPL license, version 2 or later.",
-        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation",
-    ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
-        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-    ),
-    "BSD": (
-        "Licensed under the BSD 3-Clause License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "all rights reserved": ("All rights reserved.", "Copyright by the authors, all rights reserved."),
-    "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "Licensed under the Mozilla Public License 2.0.",
-    ),
-    "CC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial License.",
-    ),
-}
-#: Sentences that mention licences without granting one.
-MENTIONS = (
-    "He lost his driving license last week.",
-    "The licensed premises close at midnight.",
-    "A fishing licence costs ten dollars a year.",
-    "They talked about the license for a while.",
-    "Permission to enter was refused by the guard.",
-    "The city may license street vendors from June.",
-    "Copyright law was the subject of her thesis.",
-)
-#: The same, kept from training to calibrate the probabilities.
-HELD_OUT_MENTIONS = (
-    "She renewed her pilot license in spring.",
-    "The bar lost its licence after the fire.",
-    "Permission was granted to build the bridge.",
-    "The software was sold to a public company.",
-    "A general version of the story was published by the city.",
-)
-#: The line end, and the number of the next line, between two lines of a wrapped paragraph: the first is long and does
-#: not end a sentence, and the second is not blank.
+#: The line end, and the number of the next line, between two lines of a wrapped paragraph. The first line does not end a
+#: sentence and the second is not blank. A line under 40 characters may also end by itself, so what follows it must go on
+#: in small letters or with a word from the middle of a licence's name.
 WRAP = (
-    r"""\n(?<=[^\n\x0B]{39}[\p{L}\p{N},;()"'-]\r?\n)[0-9]+\x0B(?=[^\n\p{L}\p{N}]*[\p{L}\p{N}])"""
+    r"""\n(?:(?<=[^\n\x0B]{39}[\p{L}\p{N},;()"'-]\r?\n)[0-9]+\x0B(?=[^\n\p{L}\p{N}]*[\p{L}\p{N}])"""
+    r"""|(?<=[\p{L}\p{N},;()"'-]\r?\n)[0-9]+\x0B"""
+    r"""(?=[^\n\p{L}\p{N}]*(?:\p{Ll}|(?:General|Lesser|Affero|Public|Commons|Attribution|License|Licence|Version|Software|Foundation)\b)))"""
 )
 MENTION = r"(?i)licen[sc]"
 #: Words so frequent in any text that the search for notices starts from others where it can.
-FREQUENT = frozenset("a all and any are be by except file following for free in is it may not of or out that the this to under use with without work you".split())
+FREQUENT = frozenset((
+    "a all and any are authors available be by charge code commercial conditions copies copy except file following for free general in "
+    "including international is it later limitation made materials may means not obtain of or other out person program provided public "
+    "published purpose rights sell software source terms that the this to under use version with without work you"
+).split())
+
+
+def templates() -> list[tuple[str, str]]:
+    """(family, phrase) of the names, without versions, and texts that notices have; a single word needs the one beside it."""
+    named = {(f, re.split(r"(?i)[\s,-]+(?:v\.?|version)?\s*\d", name)[0]) for f, names in NAMES.items() for name in names}
+    phrases = {(f, p) for f, name in named for p in ([name] if len(_words(name)) > 1 else [f"{name} license", f"identifier {name}"])}
+    return sorted(phrases) + [(f, text) for f, texts in TEXTS.items() for text in texts]
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 def cue(least_wording: float) -> str:
-    """A pattern that every text with this share of the word pairs of a notice matches, or that mentions licensing.
+    """A pattern that every text with this share of the word pairs of a template matches, or that mentions licensing.
 
-    Of each notice so many words are taken, rare and long ones first, that the pairs
-    without any of them are less than that share.
+    Of each template so many words are taken, rare and long ones first, that the
+    pairs without any of them, and without a mention, are less than that share.
     """
     chosen: set[str] = set()
-    for notice in (n for notices in NOTICES.values() for n in notices):
-        found = re.findall(r"[^\W_]+", notice.lower())
-        both = set(zip(found, found[1:]))
-        for word in sorted(set(found), key=lambda w: (w in FREQUENT, -len(w), w)):
-            if sum(chosen.isdisjoint(pair) for pair in both) < least_wording * len(both):
+    for _, template in templates():
+        found = _words(template)
+        both = {pair for pair in zip(found, found[1:])}
+        unmentioned = {pair for pair in both if not any(re.search(MENTION, word) for word in pair)}
+        for word in sorted(set(found), key=lambda w: (w in FREQUENT or w.isdigit(), -len(w), w)):
+            if sum(chosen.isdisjoint(pair) for pair in unmentioned) < least_wording * len(both):
                 break
             chosen.add(word)
     return rf"{MENTION}|(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
@@ -122,7 +77,8 @@ def words(line: Column) -> Column:
 
 def pairs(found: Column) -> Column:
     """Distinct neighbouring word pairs."""
-    return F.array_distinct(F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+    most = F.greatest(F.size(found) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(found, 1, most), F.slice(found, 2, most), lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def paragraphs(text: Column) -> Column:
@@ -138,7 +94,8 @@ def log_odds(probability: Column) -> Column:
 
 def calibrate(spark: SparkSession, model: PipelineModel) -> tuple[float, float]:
     """Slope and intercept that turn log odds of predictions into those of being right, from held-out paragraphs."""
-    rows = [(f, f"By the authors of this work. {n[len(n) // 6 :]} Thank you for reading.") for f, all_of in NOTICES.items() for n in all_of]
+    rows = [(f, sentence.format(name)) for f, names in NAMES.items() for name in names for sentence in HELD_OUT_SENTENCES]
+    rows += [(f, f"By the authors of this work. {text[len(text) // 4 :]} Thank you for reading.") for f, texts in TEXTS.items() for text in texts]
     rows += [(UNKNOWN, line) for line in HELD_OUT_MENTIONS]
     judged = model.transform(spark.createDataFrame(rows, "family string, line string"))
     judged = judged.select(log_odds(F.array_max(vector_to_array("probability"))).alias("odds"), (F.col("prediction") == F.col("label")).alias("right"))
@@ -151,13 +108,13 @@ def calibrate(spark: SparkSession, model: PipelineModel) -> tuple[float, float]:
 
 
 def train(spark: SparkSession) -> PipelineModel:
-    """The classifier, fitted on notices, on their halves, and on lines that grant no licence."""
-    labelled = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
+    """The classifier, fitted on licences named in sentences, on their texts and parts of these, and on other sentences."""
+    labelled = [(family, sentence.format(name)) for family, names in NAMES.items() for name in names for sentence in SENTENCES]
+    for family, texts in TEXTS.items():
+        for text in texts:
+            labelled += [(family, part) for part in (text, text[len(text) // 3 :], text[: len(text) * 4 // 5]) for _ in range(2)]
     labelled += [(UNKNOWN, line) for line in MENTIONS for _ in range(3)]
     rows = spark.createDataFrame(labelled, "family string, line string")
-    tail = F.expr("substring(line, cast(length(line) / 3 as int))")
-    head = F.expr("substring(line, 1, cast(length(line) * 4 / 5 as int))")
-    rows = rows.select("family", F.explode(F.array("line", tail, head)).alias("line"))
     # Words that occur in no notice say nothing about the family.
     return Pipeline(stages=[
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
@@ -199,7 +156,7 @@ def find_licences(
     guessed = model.transform(distinct).select(
         "line", F.element_at(F.array(*map(F.lit, labels)), F.array_position(chance, best).cast("int")).alias("guess"), right.alias("probability")
     )
-    notices = spark.createDataFrame([(f, n) for f, all_of in NOTICES.items() for n in all_of], "family string, notice string")
+    notices = spark.createDataFrame(templates(), "family string, notice string")
     notices = notices.select(F.struct("family", pairs(words(F.col("notice"))).alias("pairs")).alias("n")).agg(F.collect_list("n").alias("notices"))
     own = pairs(words(F.col("line")))
     shares = F.transform("notices", lambda n: F.struct((F.size(F.array_intersect(n.pairs, F.col("own"))) / F.size(n.pairs)).alias("share"), n.family.alias("family")))

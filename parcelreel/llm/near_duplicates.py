@@ -197,7 +197,7 @@ def keep_one_of_each(
     name = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
     first = rows.groupBy(name.alias("name")).agg(F.min(F.struct("row", "copies")).alias("first"))
     first = stored(first.select("first.row.k", "first.row.h", "first.copies"), "first-of-group")
-    same = F.col(key).eqNullSafe(F.col("k")) & (F.xxhash64(text) == F.col("h"))
+    same = docs[key].eqNullSafe(first["k"]) & (F.xxhash64(docs[text]) == first["h"])
     single = docs.join(first.where("copies = 1"), same, "left_semi")
     # Only rows repeated with key and text are compared as a whole.
     return single.unionByName(docs.join(first.where("copies > 1"), same, "left_semi").dropDuplicates([key, text]))
