@@ -118,7 +118,13 @@ def require_inputs(spark: SparkSession, tables_dir: str) -> None:
 
 
 def _write_sorted(df: DataFrame, keys: tuple[str, ...], path: str) -> None:
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+    """Write a table sorted by its keys, with a Bloom filter on the first one.
+
+    Statistics skip the files and row groups whose range excludes an id; the
+    filter also skips the one whose range includes an id that it doesn't hold.
+    """
+    in_order = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    in_order.write.option(f"parquet.bloom.filter.enabled#{keys[0]}", "true").parquet(path)
 
 
 def build(

@@ -134,3 +134,20 @@ def test_recount_uses_the_catalogs_own_settings(spark, sf001, tmp_path):
     recounted = {r["metric"]: r["recount_value"] for r in stats_reconciliation(spark, sf001, folder).collect()}
     assert recounted["ep1_total"] == raw_recount(spark, sf001, cfg).first()["strict_total"]
     assert recounted["ep1_total"] != raw_recount(spark, sf001).first()["strict_total"]
+
+
+def test_lookup_of_an_unknown_id_reads_no_rows(spark, tmp_path):
+    # Even numbers only, so that an odd one lies within the range of a file that doesn't hold it.
+    people = spark.range(20_000).selectExpr("format_string('nm%07d', id * 2) AS nconst", "id AS value")
+    cat._write_sorted(people, ("nconst",), str(tmp_path / "people"))
+
+    def rows_scanned(nconst):
+        found = spark.read.parquet(str(tmp_path / "people")).where(F.col("nconst") == nconst)
+        execution = found._jdf.queryExecution()
+        n = execution.toRdd().count()
+        scan = execution.executedPlan().collectLeaves().head()
+        return n, scan.metrics().get("numOutputRows").get().value()
+
+    assert rows_scanned("nm0010001") == (0, 0)
+    n, scanned = rows_scanned("nm0010002")
+    assert n == 1 and scanned > 0
