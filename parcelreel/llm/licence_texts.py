@@ -38,9 +38,7 @@ HELD_OUT_SENTENCES = ("Distributed under the terms of the {} only.", "License: {
 TEXTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
-        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
     "Apache": (
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -61,8 +59,6 @@ TEXTS = {
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
-        "disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
@@ -70,13 +66,10 @@ TEXTS = {
     ),
     "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain.",
-        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
-        "a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     ),
     "all rights reserved": ("All rights reserved.", "Copyright by the authors, all rights reserved."),
 }

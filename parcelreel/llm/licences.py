@@ -40,6 +40,8 @@ FREQUENT = frozenset((
     "including international is it later limitation made materials may means not obtain of or other out person program provided public "
     "published purpose rights sell software source terms that the this to under use version with without work you"
 ).split())
+#: Short words that are rare outside notices.
+ACRONYMS = frozenset("agpl bsd cc gnu gpl isc lgpl mpl spdx".split())
 
 
 def templates() -> list[tuple[str, str]]:
@@ -59,12 +61,13 @@ def cue(least_wording: float) -> str:
     Of each template so many words are taken, rare and long ones first, that the
     pairs without any of them, and without a mention, are less than that share.
     """
+    common = lambda word: word in FREQUENT or len(word) < 5 and word not in ACRONYMS or word.isdigit()
     chosen: set[str] = set()
     for _, template in templates():
         found = _words(template)
         both = {pair for pair in zip(found, found[1:])}
         unmentioned = {pair for pair in both if not any(re.search(MENTION, word) for word in pair)}
-        for word in sorted(set(found), key=lambda w: (w in FREQUENT or w.isdigit(), -len(w), w)):
+        for word in sorted(set(found), key=lambda w: (common(w), -len(w), w)):
             if sum(chosen.isdisjoint(pair) for pair in unmentioned) < least_wording * len(both):
                 break
             chosen.add(word)
