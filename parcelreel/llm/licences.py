@@ -56,21 +56,25 @@ def _words(text: str) -> list[str]:
 
 
 def cue(least_wording: float) -> str:
-    """A pattern that every text with this share of the word pairs of a template matches, or that mentions licensing.
+    """A pattern for texts that mention licensing, have a licence's whole name or this share of the word pairs of its text.
 
-    Of each template so many words are taken, rare and long ones first, that the
+    Of each text so many words are taken, rare and long ones first, that the
     pairs without any of them, and without a mention, are less than that share.
+    A name needs one word.
     """
-    common = lambda word: word in FREQUENT or len(word) < 5 and word not in ACRONYMS or word.isdigit()
+    by_rarity = lambda word: (word in FREQUENT or len(word) < 5 and word not in ACRONYMS or word.isdigit(), -len(word), word)
     chosen: set[str] = set()
-    for _, template in templates():
+    for template in (text for texts in TEXTS.values() for text in texts):
         found = _words(template)
         both = {pair for pair in zip(found, found[1:])}
         unmentioned = {pair for pair in both if not any(re.search(MENTION, word) for word in pair)}
-        for word in sorted(set(found), key=lambda w: (common(w), -len(w), w)):
+        for word in sorted(set(found), key=by_rarity):
             if sum(chosen.isdisjoint(pair) for pair in unmentioned) < least_wording * len(both):
                 break
             chosen.add(word)
+    for _, name in templates():
+        if not re.search(MENTION, name) and chosen.isdisjoint(_words(name)):
+            chosen.add(min(_words(name), key=by_rarity))
     return rf"{MENTION}|(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
 
 
