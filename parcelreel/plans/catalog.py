@@ -8,7 +8,8 @@ so Parquet min/max statistics let a point lookup skip most files. The manifest
 Opening a catalog takes the newest finished manifest; a catalog folder without
 one is unfinished and cannot be opened. A build that stopped half way leaves
 its folder behind and the next build starts a fresh one: nothing is ever
-overwritten or deleted.
+overwritten or deleted. A refresh writes only the key ranges that newer dumps
+change and takes the other files from the build before it.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.sql.types import (
 
 import parcelreel
 from parcelreel.operators import credits as cr
+from parcelreel.operators.scalars import side_by_side
 from parcelreel.operators.skew import balanced_join
 from parcelreel.plans.paging import solo_page, store_ranked
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 from parcelreel.sources.dumps import ingest
+from parcelreel.sources.sorted_tables import file_sizes, hadoop_path, read_files, read_sorted, write_changes, write_sorted
 from parcelreel.sources.tables import DUMP_SCHEMAS, read_table
 from parcelreel.workspace import fresh_folder
 
@@ -66,15 +69,8 @@ class CatalogNotReady(RuntimeError):
     """The catalog folder has no manifest: the build never finished."""
 
 
-def _path(spark: SparkSession, folder: str) -> object:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    return p.getFileSystem(conf), p
-
-
 def exists(spark: SparkSession, folder: str) -> bool:
-    fs, p = _path(spark, folder)
+    fs, p = hadoop_path(spark, folder)
     return bool(fs.exists(p))
 
 
@@ -92,7 +88,7 @@ def _table_path(build_dir: str, name: str) -> str:
 
 def finished_builds(spark: SparkSession, catalog_dir: str) -> list[str]:
     """Ids of the builds whose manifest was written completely, oldest first."""
-    fs, root = _path(spark, _manifests(catalog_dir))
+    fs, root = hadoop_path(spark, _manifests(catalog_dir))
     if not fs.exists(root):
         return []
     ids = []
@@ -117,16 +113,6 @@ def require_inputs(spark: SparkSession, tables_dir: str) -> None:
         raise FileNotFoundError(f"missing input dumps in {tables_dir}: {missing}")
 
 
-def _write_sorted(df: DataFrame, keys: tuple[str, ...], path: str) -> None:
-    """Write a table sorted by its keys, with a Bloom filter on the first one.
-
-    Statistics skip the files and row groups whose range excludes an id; the
-    filter also skips the one whose range includes an id that it doesn't hold.
-    """
-    in_order = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    in_order.write.option(f"parquet.bloom.filter.enabled#{keys[0]}", "true").parquet(path)
-
-
 def build(
     spark: SparkSession, tables_dir: str, catalog_dir: str, cfg: CatalogConfig = DEFAULT_CATALOG, force: bool = False
 ) -> DataFrame:
@@ -136,52 +122,63 @@ def build(
     """
     require_inputs(spark, tables_dir)
     if force or not finished_builds(spark, catalog_dir):
-        started = time.time()
-        built_at = dt.datetime.now(dt.timezone.utc)
-        build_id = _new_build_id()
-        folder = _build_dir(catalog_dir, build_id)
-        names = read_table(spark, tables_dir, "name_basics")
-        titles = read_table(spark, tables_dir, "title_basics")
-        crew = read_table(spark, tables_dir, "title_crew")
-        principals = read_table(spark, tables_dir, "title_principals")
-        tables = {
-            "people_dimension": cr.people_dimension(names),
-            "titles_dimension": cr.titles_dimension(titles),
-            "solo_creator_titles": cr.solo_creator_titles(crew, titles, names, cfg),
-            "credit_edges": cr.credit_edges(principals, names, titles, cfg.categories),
-        }
-        # The four tables depend only on the dumps: write them as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            # The titles of a very busy person spread over many files.
-            keys = {"people_dimension": ("nconst",), "titles_dimension": ("tconst",), "credit_edges": ("nconst", "tconst")}
-            futures = [pool.submit(_write_sorted, tables[name], key, _table_path(folder, name)) for name, key in keys.items()]
-            ranked = _table_path(folder, "solo_creator_titles")
-            futures.append(pool.submit(store_ranked, tables["solo_creator_titles"], ranked))
-            for f in futures:
-                f.result()
-        edges = spark.read.parquet(_table_path(folder, "credit_edges"))
-        _write_sorted(cr.credit_postings(edges, names), ("nconst",), _table_path(folder, "credit_postings"))
-        stats = _statistics(spark, folder, names, titles, crew, cfg)
-        row = stats.select(
-            F.lit(parcelreel.__version__).alias("version"),
-            F.lit(built_at).alias("built_at"),
-            F.lit(time.time() - started).alias("build_seconds"),
-            F.lit(cfg.reference_year).alias("reference_year"),
-            F.lit(cfg.max_age).alias("max_age"),
-            F.lit(cfg.require_birth_year).alias("require_birth_year"),
-            F.array(*[F.lit(c) for c in cfg.categories]).alias("categories"),
-            *[c for c in stats.columns],
-        )
-        row.coalesce(1).write.json(f"{_manifests(catalog_dir)}/{build_id}")
+        _write_build(spark, tables_dir, catalog_dir, cfg)
     return open_catalog(spark, catalog_dir).table_counts()
 
 
+def _write_build(
+    spark: SparkSession, tables_dir: str, catalog_dir: str, cfg: CatalogConfig, earlier: Catalog | None = None
+) -> None:
+    """Write all tables and then the manifest; with an ``earlier`` build, only what differs from it."""
+    started = time.time()
+    built_at = dt.datetime.now(dt.timezone.utc)
+    build_id = _new_build_id()
+    folder = _build_dir(catalog_dir, build_id)
+    names = read_table(spark, tables_dir, "name_basics")
+    titles = read_table(spark, tables_dir, "title_basics")
+    crew = read_table(spark, tables_dir, "title_crew")
+    principals = read_table(spark, tables_dir, "title_principals")
+
+    def write(name: str, table: DataFrame, *keys: str) -> None:
+        if earlier:
+            write_changes(table, keys, _table_path(earlier.folder, name), _table_path(folder, name))
+        else:
+            write_sorted(table, keys, _table_path(folder, name))
+
+    # These tables depend only on the dumps: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        edges = cr.credit_edges(principals, names, titles, cfg.categories)
+        solo = cr.solo_creator_titles(crew, titles, names, cfg)
+        futures = [
+            pool.submit(write, "people_dimension", cr.people_dimension(names), "nconst"),
+            pool.submit(write, "titles_dimension", cr.titles_dimension(titles), "tconst"),
+            # The titles of a very busy person spread over many files.
+            pool.submit(write, "credit_edges", edges, "nconst", "tconst"),
+            # One new title moves the ranks of all later ones, so this table is always written whole.
+            pool.submit(store_ranked, solo, _table_path(folder, "solo_creator_titles")),
+        ]
+        for f in futures:
+            f.result()
+    stored_edges = read_sorted(spark, _table_path(folder, "credit_edges"))
+    write("credit_postings", cr.credit_postings(stored_edges, names), "nconst")
+    stats = _statistics(spark, folder, names, titles, crew, cfg)
+    row = stats.select(
+        F.lit(parcelreel.__version__).alias("version"),
+        F.lit(built_at).alias("built_at"),
+        F.lit(time.time() - started).alias("build_seconds"),
+        F.lit(cfg.reference_year).alias("reference_year"),
+        F.lit(cfg.max_age).alias("max_age"),
+        F.lit(cfg.require_birth_year).alias("require_birth_year"),
+        F.array(*[F.lit(c) for c in cfg.categories]).alias("categories"),
+        *stats.columns,
+    )
+    row.coalesce(1).write.json(f"{_manifests(catalog_dir)}/{build_id}")
+
+
 def _statistics(spark, build_dir, names, titles, crew, cfg) -> DataFrame:
     """The ten build statistics, read from the written tables where they hold the answer."""
-    from parcelreel.operators.scalars import side_by_side
-
-    solo = spark.read.parquet(_table_path(build_dir, "solo_creator_titles"))
-    postings = spark.read.parquet(_table_path(build_dir, "credit_postings"))
+    solo = read_sorted(spark, _table_path(build_dir, "solo_creator_titles"))
+    postings = read_sorted(spark, _table_path(build_dir, "credit_postings"))
     before_alive = (
         cr.solo_crew_filter(crew)
         .join(cr.known_ids(titles, "tconst"), "tconst", "left_semi")
@@ -209,7 +206,11 @@ class Catalog:
     manifest_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(_table_path(self.folder, name))
+        return read_sorted(self.spark, _table_path(self.folder, name))
+
+    def files(self, name: str) -> dict[str, int]:
+        """Bytes of every file of a table, by its path below the folder of all builds."""
+        return file_sizes(self.spark, _table_path(self.folder, name))
 
     @property
     def manifest(self) -> DataFrame:
@@ -255,8 +256,7 @@ class Catalog:
         here, cost = F.col("nconst") == nconst, None
         needed = {"people_dimension": here, "credit_postings": here, "titles_dimension": self._title_range(nconst)}
         for name, condition in needed.items():
-            fs, path = _path(self.spark, _table_path(self.folder, name))
-            sizes = [f.getLen() for f in fs.listStatus(path) if f.getPath().getName().endswith(".parquet")]
+            sizes = self.files(name).values()
             read = self.table(name).where(condition).select("_metadata.file_path", "_metadata.file_size").distinct()
             row = read.agg(F.count("*").alias("files_read"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes_read")).select(
                 F.lit(name).alias("table_name"), "files_read", F.lit(len(sizes)).alias("files"),
@@ -377,30 +377,34 @@ def built_with(catalog: Catalog) -> CatalogConfig:
 def changes(earlier: Catalog, later: Catalog) -> DataFrame:
     """(table_name, n_keys, added, removed, changed) of every table between two builds.
 
-    Each build sends one small row per stored row: its key and a hash of its
-    other columns. Repeated rows count once.
+    Files that both builds use are skipped: no other file holds their keys. Of
+    the rest, each build sends one small row per stored row: its key and a hash
+    of its other columns. Repeated rows count once.
     """
     report = None
     for name, key in TABLES:
         keys = ["nconst", "tconst"] if name == "credit_edges" else [key]
+        before, after = earlier.files(name).keys(), later.files(name).keys()
 
-        def marked(build: Catalog, new: bool) -> DataFrame:
-            table = build.table(name)
+        def marked(build: Catalog, files: set[str], new: bool) -> DataFrame:
+            table = read_files(build.spark, _table_path(build.folder, name), sorted(files))
             # One new title moves the ranks of all later ones, which are not changes of their own.
             others = [c for c in table.columns if c not in (*keys, "rank")]
             # The hash passes over nulls, so it is also told where they are.
             content = F.xxhash64(F.lit(name), *others, *[F.col(c).isNull() for c in others])
             return table.select(*keys, content.alias("_content"), F.lit(new).alias("_new"))
 
-        both = marked(earlier, False).unionByName(marked(later, True)).groupBy(*keys).agg(
+        both = marked(earlier, before - after, False).unionByName(marked(later, after - before, True)).groupBy(*keys).agg(
             F.bool_or("_new").alias("now"), F.bool_or(~F.col("_new")).alias("before"),
             (F.min("_content") != F.max("_content")).alias("differs"),
         )
-        row = both.agg(
-            F.count_if("now").alias("n_keys"),
-            F.count_if(F.col("now") & ~F.col("before")).alias("added"),
-            F.count_if(F.col("before") & ~F.col("now")).alias("removed"),
-            F.count_if(F.col("now") & F.col("before") & F.col("differs")).alias("changed"),
+        row = side_by_side(
+            later.table(name).select(*keys).distinct().agg(F.count("*").alias("n_keys")),
+            both.agg(
+                F.count_if(F.col("now") & ~F.col("before")).alias("added"),
+                F.count_if(F.col("before") & ~F.col("now")).alias("removed"),
+                F.count_if(F.col("now") & F.col("before") & F.col("differs")).alias("changed"),
+            ),
         ).select(F.lit(name).alias("table_name"), "*")
         report = row if report is None else report.unionByName(row)
     return report
@@ -409,9 +413,11 @@ def changes(earlier: Catalog, later: Catalog) -> DataFrame:
 def refresh(spark: SparkSession, tables_dir: str, catalog_dir: str) -> DataFrame:
     """Bring a finished catalog up to date with newer dumps, under its own settings, and report the changes.
 
-    The tables are written beside those of the earlier build, which serves
-    lookups until the new manifest is complete.
+    Key ranges that the dumps change are written beside the earlier build, which
+    serves lookups until the new manifest is complete; the files of all other
+    ranges serve both builds. The tables equal those of a full build.
     """
+    require_inputs(spark, tables_dir)
     earlier = open_catalog(spark, catalog_dir)
-    build(spark, tables_dir, catalog_dir, built_with(earlier), force=True)
+    _write_build(spark, tables_dir, catalog_dir, built_with(earlier), earlier)
     return changes(earlier, open_catalog(spark, catalog_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelreel.plans import catalog as cat
 from parcelreel.plans import verification
+from parcelreel.sources.sorted_tables import range_at, read_sorted, write_changes, write_sorted
 
 
 @pytest.fixture(scope="module")
@@ -139,7 +140,7 @@ def test_recount_uses_the_catalogs_own_settings(spark, sf001, tmp_path):
 def test_lookup_of_an_unknown_id_reads_no_rows(spark, tmp_path):
     # Even numbers only, so that an odd one lies within the range of a file that doesn't hold it.
     people = spark.range(20_000).selectExpr("format_string('nm%07d', id * 2) AS nconst", "id AS value")
-    cat._write_sorted(people, ("nconst",), str(tmp_path / "people"))
+    write_sorted(people, ("nconst",), str(tmp_path / "people"))
 
     def rows_scanned(nconst):
         found = spark.read.parquet(str(tmp_path / "people")).where(F.col("nconst") == nconst)
@@ -151,3 +152,43 @@ def test_lookup_of_an_unknown_id_reads_no_rows(spark, tmp_path):
     assert rows_scanned("nm0010001") == (0, 0)
     n, scanned = rows_scanned("nm0010002")
     assert n == 1 and scanned > 0
+
+
+def test_refreshed_table_keeps_files_without_changes(spark, tmp_path):
+    def state(*changes):
+        rows = {(f"nm{i:04d}", f"tt{i % 7}"): i for i in range(400)}
+        for key, value in changes:
+            rows[key] = value
+        rows = [(*k, v) for k, v in rows.items() if v != "gone"]
+        # Two repeated rows and one without a key.
+        return spark.createDataFrame([*rows, *rows[:2], (None, "tt0", None)], "nconst string, tconst string, value int")
+
+    def check(name, older, rows):
+        write_changes(rows, keys, folder(older), folder(name))
+        assert sorted(map(str, read_sorted(spark, folder(name)).collect())) == sorted(map(str, rows.collect()))
+        return cat.file_sizes(spark, folder(name)).keys()
+
+    def folder(name):
+        return str(tmp_path / "builds" / name / "edges")
+
+    keys = ("nconst", "tconst")
+    state().repartitionByRange(8, *keys).sortWithinPartitions(*keys).write.parquet(folder("b0"))
+    first = cat.file_sizes(spark, folder("b0")).keys()
+    assert len(first) == 8
+    assert check("b1", "b0", state()) == first
+    # One new key before a range, one value changed to null far from it, and a new last key.
+    second = check("b2", "b1", state((("nm0003", "tt9"), 5), (("nm0200", "tt4"), None), (("nm9", "tt1"), 1)))
+    assert len(first & second) == 5 and len(second - first) >= 3
+    # Changed ranges change once more, and one range loses all its rows.
+    gone = [((f"nm{i:04d}", f"tt{i % 7}"), "gone") for i in range(100, 160)]
+    third = check("b3", "b2", state((("nm0003", "tt9"), 6), *gone))
+    assert first & third and third - first - second
+    # Nothing is left, and then a table without rows is filled again.
+    check("b4", "b3", state().limit(0))
+    check("b5", "b4", state())
+
+
+def test_range_of_a_key_is_the_last_that_starts_before_it(spark):
+    for n in (1, 2, 3, 8, 13):
+        found = spark.range(-3, 50).select("id", range_at(F.col("id"), F.sequence(F.lit(0), F.lit(3 * n - 1), F.lit(3)), n).alias("at"))
+        assert all(r["at"] == min(max(r["id"] // 3, 0), n - 1) for r in found.collect())

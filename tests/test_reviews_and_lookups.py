@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelreel.operators import costars as cs
 from parcelreel.operators import lateness, policies
@@ -191,3 +192,24 @@ def test_refresh_reports_changed_keys_and_keeps_settings(spark, small_tables, tm
         "credit_postings": (3, 0, 0, 1),
     }
     assert catalog.open_catalog(spark, folder).manifest.first().categories == ["actor", "actress", "self"]
+
+
+def test_refreshed_catalog_equals_a_full_build_and_shares_its_files(spark, sf001, tmp_path):
+    newer = tmp_path / "newer"
+    # One person more, with a late id; all other dumps stay as they are.
+    people = spark.read.parquet(f"{sf001}/name_basics.parquet")
+    one = people.limit(1).withColumn("nconst", F.lit("nm99999999"))
+    dumps = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("title_basics", "title_crew", "title_principals")}
+    _write({"name_basics": people.unionByName(one), **dumps}, newer)
+    folder, full = str(tmp_path / "catalog"), str(tmp_path / "full")
+    catalog.catalog_build(spark, sf001, folder)
+    before = catalog.open_catalog(spark, folder)
+    report = {r.table_name: tuple(r)[2:] for r in catalog.refresh(spark, str(newer), folder).collect()}
+    assert report == {n: (int(n in ("people_dimension", "credit_postings")), 0, 0) for n, _ in catalog.TABLES}
+    catalog.catalog_build(spark, str(newer), full)
+    after, whole = catalog.open_catalog(spark, folder), catalog.open_catalog(spark, full)
+    for name, _ in catalog.TABLES:
+        assert after.table(name).exceptAll(whole.table(name)).isEmpty() and whole.table(name).exceptAll(after.table(name)).isEmpty()
+    for name in ("titles_dimension", "credit_edges"):
+        assert after.files(name) == before.files(name)
+    assert after.lookup("nm99999999").count() == 1 and after.lookup_cost("nm99999999").count() == 3
