@@ -75,30 +75,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_distances(edges: DataFrame, source: str) -> DataFrame:
-    """(nconst, hops) for every person reachable from ``source``; breadth-first over titles."""
-    spark = edges.sparkSession
+    """(nconst, hops) for every person reachable from ``source``; breadth-first over titles.
+
+    Everyone in a title is at most one hop from the others, so what a hop meets
+    again was new in the hop before. Each hop is therefore compared with that
+    one alone, and stores only the people and titles that it adds.
+    """
     e = _persist(edges.select("nconst", "tconst").distinct())
     heavy = heavy_keys_of(e, ["nconst", "tconst"])
-    start = e.where(F.col("nconst") == source).select("nconst").distinct()
-    visited = _persist(start.withColumn("hops", F.lit(0)))
-    if visited.limit(1).count() == 0:
-        return visited
-    frontier = visited.select("nconst")
-    seen_titles = spark.createDataFrame([], "tconst string")
+    people = _persist(e.where(F.col("nconst") == source).select("nconst").distinct())
+    titles = e.select("tconst").limit(0)
+    found = people.withColumn("hops", F.lit(0))
     for hop in count(1):
-        titles = balanced_join(e, frontier, "nconst", "left_semi", keys=heavy["nconst"]).select("tconst").distinct().join(
-            seen_titles, "tconst", "left_anti"
+        if people.isEmpty():
+            return found
+        titles = _persist(
+            balanced_join(e, people, "nconst", "left_semi", keys=heavy["nconst"]).select("tconst").distinct()
+            .join(titles, "tconst", "left_anti")
         )
-        titles = _persist(titles)
-        if titles.limit(1).count() == 0:
-            break
-        seen_titles = _persist(seen_titles.unionByName(titles))
-        reached = balanced_join(e, titles, "tconst", "left_semi", keys=heavy["tconst"]).select("nconst").distinct().join(
-            visited, "nconst", "left_anti"
+        people = _persist(
+            balanced_join(e, titles, "tconst", "left_semi", keys=heavy["tconst"]).select("nconst").distinct()
+            .join(people, "nconst", "left_anti")
         )
-        reached = _persist(reached)
-        if reached.limit(1).count() == 0:
-            break
-        visited = _persist(visited.unionByName(reached.withColumn("hops", F.lit(hop))))
-        frontier = reached
-    return visited
+        found = found.unionByName(people.withColumn("hops", F.lit(hop)))
