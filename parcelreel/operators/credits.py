@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions.text import int_from_text, serve_text, servable_year, split_ids
+from parcelreel.operators.ranking import with_group_rank
 from parcelreel.operators.skew import balanced_join, heavy_keys
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 
@@ -244,6 +245,32 @@ def credit_postings(edges: DataFrame, name_basics: DataFrame) -> DataFrame:
     )
 
 
+def credit_blocks(edges: DataFrame, name_basics: DataFrame, size: int = 100_000) -> DataFrame:
+    """``credit_postings`` in blocks of at most ``size`` titles, for people with more than one array can hold.
+
+    ``skipped`` is the number of the person's titles in earlier blocks, so every
+    known person has one row where it is 0. Only the titles of people with more
+    than one block are ranked, which spreads them over tasks.
+    """
+    counts = credit_counts(edges)
+    busy = counts.where(F.col("n_credits") > size).select("nconst")
+    placed = edges.select("nconst", "tconst", F.lit(0).cast("bigint").alias("skipped"))
+    if not busy.isEmpty():
+        long_lists = balanced_join(edges, busy, "nconst", "left_semi").select("nconst", "tconst")
+        ranked = with_group_rank(long_lists, ["nconst"], ["tconst"], "_r")
+        placed = balanced_join(placed, busy, "nconst", "left_anti").unionByName(
+            ranked.select("nconst", "tconst", (F.col("_r") - F.col("_r") % size).cast("bigint").alias("skipped"))
+        )
+    blocks = placed.groupBy("nconst", "skipped").agg(F.sort_array(F.collect_list("tconst")).alias("titles"))
+    people = known_ids(name_basics, "nconst").join(counts, "nconst", "left")
+    return people.join(blocks, "nconst", "left").select(
+        "nconst",
+        F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
+        F.coalesce("titles", F.array().cast("array<string>")).alias("titles"),
+        F.coalesce("n_credits", F.lit(0)).cast("bigint").alias("n_credits"),
+    )
+
+
 def credit_counts(edges: DataFrame) -> DataFrame:
     """Credits per credited person (partial aggregation; the hot person is one row per task)."""
     return edges.groupBy("nconst").agg(F.count("*").alias("n_credits"))

@@ -160,7 +160,7 @@ def _write_build(
         for f in futures:
             f.result()
     stored_edges = read_sorted(spark, _table_path(folder, "credit_edges"))
-    write("credit_postings", cr.credit_postings(stored_edges, names), "nconst")
+    write("credit_postings", cr.credit_blocks(stored_edges, names), "nconst", "skipped")
     stats = _statistics(spark, folder, names, titles, crew, cfg)
     row = stats.select(
         F.lit(parcelreel.__version__).alias("version"),
@@ -178,7 +178,7 @@ def _write_build(
 def _statistics(spark, build_dir, names, titles, crew, cfg) -> DataFrame:
     """The ten build statistics, read from the written tables where they hold the answer."""
     solo = read_sorted(spark, _table_path(build_dir, "solo_creator_titles"))
-    postings = read_sorted(spark, _table_path(build_dir, "credit_postings"))
+    postings = read_sorted(spark, _table_path(build_dir, "credit_postings")).where(F.col("skipped") == 0)
     before_alive = (
         cr.solo_crew_filter(crew)
         .join(cr.known_ids(titles, "tconst"), "tconst", "left_semi")
@@ -217,10 +217,11 @@ class Catalog:
         return self.spark.read.schema(MANIFEST).json(self.manifest_dir)
 
     def table_counts(self) -> DataFrame:
-        """(table_name, n_rows) of the build's tables."""
+        """(table_name, n_rows) of the build's tables; of the title lists, one row per person counts."""
         rows = None
         for name, _ in TABLES:
-            c = self.table(name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+            table = self.credit_counts() if name == "credit_postings" else self.table(name)
+            c = table.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
             rows = c if rows is None else rows.unionByName(c)
         return rows
 
@@ -234,20 +235,27 @@ class Catalog:
         return self.table("people_dimension").where(F.col("nconst") == nconst)
 
     def filmography(self, nconst: str) -> DataFrame:
-        """The person's acting titles (ascending) and their count, or no row for an unknown id."""
+        """The person's acting titles (ascending) and their count, or no row for an unknown id.
+
+        A very long list comes in several rows; ``skipped`` is the number of titles in the rows before.
+        """
         return self.table("credit_postings").where(F.col("nconst") == nconst)
 
+    def credit_counts(self) -> DataFrame:
+        """(nconst, n_credits) of every person."""
+        return self.table("credit_postings").where(F.col("skipped") == 0).select("nconst", "n_credits")
+
     def lookup(self, nconst: str) -> DataFrame:
         """A person's catalog row repeated with each acting title, ranked from 1 in title id order.
 
         Someone without credits has one row of rank 0 without a title; an
         unknown id has no rows.
         """
-        credits = self.filmography(nconst).select("nconst", "n_credits", F.posexplode_outer("titles").alias("pos", "tconst"))
+        credits = self.filmography(nconst).select("nconst", "n_credits", "skipped", F.posexplode_outer("titles").alias("pos", "tconst"))
         titles = self.served_titles().where(self._title_range(nconst))
         return self.person(nconst).distinct().join(credits, "nconst").join(titles, "tconst", "left").select(
             "nconst", F.coalesce("primary_name", F.lit("")).alias("primary_name"), "birth_year", "death_year", "n_credits",
-            F.coalesce(F.col("pos") + 1, F.lit(0)).cast("bigint").alias("rank"),
+            F.coalesce(F.col("skipped") + F.col("pos") + 1, F.lit(0)).cast("bigint").alias("rank"),
             "tconst", "primary_title", "title_type", "start_year",
         )
 
@@ -267,8 +275,8 @@ class Catalog:
 
     def _title_range(self, nconst: str) -> Column:
         """Titles from a person's first to last one: a filter by which a scan skips the files before and after."""
-        ends = self.filmography(nconst).select(F.array_min("titles"), F.array_max("titles")).first()
-        first, last = ends or (None, None)
+        ends = self.filmography(nconst).agg(F.min(F.array_min("titles")), F.max(F.array_max("titles")))
+        first, last = ends.first()
         return F.col("tconst").between(F.lit(first), F.lit(last))
 
     def served_titles(self) -> DataFrame:
@@ -358,9 +366,7 @@ def build_from_files(
 
 def creators_with_credits(catalog: Catalog) -> DataFrame:
     """The catalog's solo creators with each one's number of acting credits."""
-    counts = catalog.table("credit_postings").select(
-        F.col("nconst").alias("person_nconst"), F.col("n_credits").alias("person_credits")
-    )
+    counts = catalog.credit_counts().withColumnsRenamed({"nconst": "person_nconst", "n_credits": "person_credits"})
     creators = catalog.table("solo_creator_titles").drop("rank")
     return balanced_join(creators, counts, "person_nconst", "left").select(*creators.columns, "person_credits")
 
@@ -394,9 +400,13 @@ def changes(earlier: Catalog, later: Catalog) -> DataFrame:
             content = F.xxhash64(F.lit(name), *others, *[F.col(c).isNull() for c in others])
             return table.select(*keys, content.alias("_content"), F.lit(new).alias("_new"))
 
-        both = marked(earlier, before - after, False).unionByName(marked(later, after - before, True)).groupBy(*keys).agg(
-            F.bool_or("_new").alias("now"), F.bool_or(~F.col("_new")).alias("before"),
-            (F.min("_content") != F.max("_content")).alias("differs"),
+        # A key may have several rows, such as the blocks of a long title list: it differs if only one build has one of them.
+        contents = marked(earlier, before - after, False).unionByName(marked(later, after - before, True)).groupBy(
+            *keys, "_content"
+        ).agg(F.bool_or("_new").alias("now"), F.bool_or(~F.col("_new")).alias("before"))
+        both = contents.groupBy(*keys).agg(
+            F.bool_or("now").alias("now"), F.bool_or("before").alias("before"),
+            F.bool_or(F.col("now") != F.col("before")).alias("differs"),
         )
         row = side_by_side(
             later.table(name).select(*keys).distinct().agg(F.count("*").alias("n_keys")),

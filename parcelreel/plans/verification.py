@@ -155,7 +155,7 @@ def check_costars(catalog: cat.Catalog, requests: DataFrame, principals: DataFra
     raw rows in the catalog's own categories for both people, known title or not.
     """
     people = catalog.table("people_dimension")
-    postings = catalog.table("credit_postings").select("nconst", "n_credits")
+    postings = catalog.credit_counts()
     edges = catalog.table("credit_edges")
     checked = cs.classify_pairs(requests.select("actor1", "actor2").distinct(), people)
     busy = postings.where(F.col("n_credits") >= min_credits).select("nconst")

@@ -219,3 +219,15 @@ def test_balanced_shards_answer_lookups(spark, tmp_path, credits):
         answer = shards.shared_titles(spark, folder, nm(a), nm(b))
         assert answer == [tt(k) for k in range(min(credits[a], credits[b]))]
     assert shards.shared_titles(spark, folder, nm(900), "nm0") == []
+
+
+def test_long_title_lists_come_in_blocks(spark):
+    people = spark.createDataFrame([("nm1",), ("nm2",), ("nm3",), ("nm3",)], "nconst string")
+    edges = spark.createDataFrame(
+        [("nm1", f"tt{i:02d}") for i in range(25)] + [("nm2", f"tt{i:02d}") for i in range(10)], "nconst string, tconst string"
+    )
+    got = {(r.nconst, r.skipped): (len(r.titles), r.titles[:1], r.n_credits) for r in cr.credit_blocks(edges, people, 10).collect()}
+    assert got == {
+        ("nm1", 0): (10, ["tt00"], 25), ("nm1", 10): (10, ["tt10"], 25), ("nm1", 20): (5, ["tt20"], 25),
+        ("nm2", 0): (10, ["tt00"], 10), ("nm3", 0): (0, [], 0),
+    }
