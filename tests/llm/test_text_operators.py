@@ -172,6 +172,21 @@ def test_quality_ranks_held_out_texts(spark, odd_rows):
     assert quality.train(docs, labels.limit(0)).score(["any"])[0] > quality.THRESHOLD
 
 
+def test_quality_threshold_counts_every_labelled_text(spark):
+    docs = table(spark, [prose(i, 12 + i % 30) + "!" * (i % 7 + i % 2 * 3) for i in range(12_000)])
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    model = quality.train(docs, labels)
+    rejected = docs.where(model.column(docs["text"]) < quality.THRESHOLD).count()
+    assert abs(rejected - 6000) <= 15
+
+
+def test_every_text_meets_texts_of_the_other_class():
+    good, poor = np.arange(1.0, 8).reshape(-1, 1) * 100, np.arange(1.0, 4).reshape(-1, 1)
+    for a, b in ((good, poor), (poor, good)):
+        met = np.abs(quality.preference_pairs(a, b, rivals=1)).ravel()
+        assert len(met) == 7 and len({round(m / 100) for m in met}) == 7 and len({-m % 100 for m in met}) == 3
+
+
 def test_fingerprint_groups_equal_all_pairs(spark, odd_rows):
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 1 << 63, 40, dtype=np.int64)
