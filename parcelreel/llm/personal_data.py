@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreel.llm.common import by_batch, hash_share
+from parcelreel.llm.common import by_batch
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "other")
@@ -170,12 +170,13 @@ def _evidence_batch(columns: dict[str, list]) -> dict[str, object]:
     return dict(zip(("part", "value", "label", "n"), zip(*rows) if rows else [[]] * 4))
 
 
-def train(docs: DataFrame, text: str = "text", sample: int = 20_000) -> SkipChain:
-    """Estimate the potentials on about ``sample`` texts with digits or "at" signs, labelled by the base patterns."""
+def train(docs: DataFrame, text: str = "text") -> SkipChain:
+    """Estimate the potentials on all texts with digits or "at" signs, labelled by the base patterns.
+
+    Mentions have few shapes, so the counts stay small however many texts there are.
+    """
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    total = texts.count()
-    picked = texts.where(hash_share("text") * total < sample)
-    counts = by_batch(picked, _evidence_batch, "part string, value string, label int, n long")
+    counts = by_batch(texts, _evidence_batch, "part string, value string, label int, n long")
     rows = counts.groupBy("part", "value", "label").agg(F.sum("n").alias("n")).collect()
     shapes: dict[str, np.ndarray] = {}
     chain, agree = np.ones((len(LABELS), len(LABELS))), np.array([1.0, 9.0])

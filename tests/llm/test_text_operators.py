@@ -161,6 +161,13 @@ def test_email_spans_match_the_plain_pattern():
         assert [s[1:] for s in personal_data.base_spans(text) if s[0] == "email"] == [m.span() for m in plain.finditer(text)], text
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    # Order numbers made up for the test, one in each text.
+    docs = spark.range(30_000).selectExpr("concat('Order ', 10000000 + id, ' is on its way.') text")
+    shape = personal_data.train(docs).shapes["8"]
+    assert np.exp(shape[-1] - shape[0]) == pytest.approx(30_000.8 / 0.05)
+
+
 def test_quality_ranks_held_out_texts(spark, odd_rows):
     texts = [prose(i, 80) if i % 2 else " ".join(f"{w}###" for w in prose(i, 80).split()) for i in range(120)]
     docs = table(spark, texts)
