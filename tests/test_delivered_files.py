@@ -96,3 +96,12 @@ def test_catalog_from_dump_files(spark, tmp_path):
     _dump(tmp_path, "title_principals", ("tt1", "1", "nm1", "actor", "\\N", "\\N"))
     built = catalog.build_from_files(spark, files, str(tmp_path / "catalog"))
     assert [tuple(r) for r in catalog.creators_with_credits(built).collect()] == [("tt1", "One", "movie", 1999, "nm1", "Ada", 1)]
+
+
+def test_a_dump_is_spread_without_sorting_it_in_one_task(spark):
+    from parcelreel.sources.tables import spread
+
+    rows = spread(spark.range(0, 100, 1, 1).selectExpr("id", "cast(id as string) text"), "id", "text")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" in plan and "RoundRobin" not in plan
+    assert rows.count() == 100
