@@ -22,7 +22,7 @@ from parcelreel.plans.batches import RESULT, price_accepted, read_once
 from parcelreel.streaming import commits
 from parcelreel.settings import DEFAULT_TARIFF, Tariff
 from parcelreel.sources import order_records as rec
-from parcelreel.sources.tables import ORDER_BATCHES
+from parcelreel.sources.tables import ORDER_BATCHES, spread
 
 
 def _folders(state_dir: str) -> dict[str, str]:
@@ -49,7 +49,8 @@ def start(
     records = reader.parquet(source_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = read_once(batch.select("batch_file", "line_no", "body"))
+        # A few large files would leave most cores idle while orders are parsed and priced.
+        read = read_once(spread(batch.select("batch_file", "line_no", "body")))
         attempt = commits.new_attempt()
         rec.first_faults(read).write.parquet(commits.attempt_path(f["quarantine"], batch_id, attempt))
         price_accepted(read, tariff).write.parquet(commits.attempt_path(f["results"], batch_id, attempt))
