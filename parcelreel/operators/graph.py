@@ -15,7 +15,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelreel.operators.skew import balanced_join, heavy_keys_of
+from parcelreel.operators.materialize import stored
+from parcelreel.operators.skew import DEFAULT_SHARE, balanced_join, heavy_keys, heavy_keys_of
 from parcelreel.workspace import checkpoint_root
 
 
@@ -24,13 +25,19 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _with_least(links: DataFrame, heavy: list) -> DataFrame:
+    """Every link (a, b) with ``_m``, the smallest ``b`` of its ``a``; links of ``heavy`` nodes spread over tasks."""
+    return balanced_join(links, links.groupBy("a").agg(F.min("b").alias("_m")), "a", keys=heavy)
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """(node, component) for every end of ``links`` (a, b): the smallest node each one can reach.
 
     Alternates two steps until the links no longer change: every node tells its
     larger neighbours, then its smaller ones, of the smallest node next to it.
     Distances shrink by a constant factor each time, so even a long chain takes
-    few rounds, and there are never more links than at the start.
+    few rounds, and there are never more links than at the start. Near the end
+    most nodes hang on one, whose links no single task could hold.
     """
     edges = _persist(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -38,17 +45,15 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("_n")).agg(F.min("b").alias("_m"))
+        # Half of these rows make up ``larger``, so its heavy nodes have half the share here.
+        heavy = heavy_keys(both, "a", DEFAULT_SHARE / 2)
         larger = (
-            both.join(least, F.col("a") == F.col("_n")).where("b > a")
+            _with_least(both, heavy).where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "_m").alias("b")).distinct()
         )
-        least = larger.groupBy(F.col("a").alias("_n")).agg(F.min("b").alias("_m"))
         # Each smaller neighbour learns of the smallest one, which itself is told to the node.
         told = F.when(F.col("b") == F.col("_m"), F.col("a")).otherwise(F.col("b"))
-        edges = _persist(
-            larger.join(least, F.col("a") == F.col("_n")).select(told.alias("a"), F.col("_m").alias("b")).distinct()
-        )
+        edges = _persist(_with_least(larger, heavy).select(told.alias("a"), F.col("_m").alias("b")).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             break
@@ -71,7 +76,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select("nconst", F.coalesce("component", "nconst").alias("component"))
     )
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "component").select("nconst", "component", "component_size")
+    # One component may hold nearly everyone.
+    heavy = heavy_keys(linked, "component")
+    return balanced_join(labels, sizes, "component", keys=heavy).select("nconst", "component", "component_size")
 
 
 def hop_distances(edges: DataFrame, source: str) -> DataFrame:
@@ -79,22 +86,31 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
 
     Everyone in a title is at most one hop from the others, so what a hop meets
     again was new in the hop before. Each hop is therefore compared with that
-    one alone, and stores only the people and titles that it adds.
+    one alone, and stores only the people and titles that it adds. Credits of
+    titles already met lead nowhere new: they are left behind as soon as they
+    make up a good part of the credits that each hop goes through.
     """
-    e = _persist(edges.select("nconst", "tconst").distinct())
+    e = stored(edges.select("nconst", "tconst").distinct(), "hop-credits")
     heavy = heavy_keys_of(e, ["nconst", "tconst"])
-    people = _persist(e.where(F.col("nconst") == source).select("nconst").distinct())
+    unmet = e.agg(F.approx_count_distinct("tconst")).first()[0]
+    people = stored(e.where(F.col("nconst") == source).select("nconst").distinct(), "hop-people")
     titles = e.select("tconst").limit(0)
     found = people.withColumn("hops", F.lit(0))
     for hop in count(1):
         if people.isEmpty():
             return found
-        titles = _persist(
+        titles = stored(
             balanced_join(e, people, "nconst", "left_semi", keys=heavy["nconst"]).select("tconst").distinct()
-            .join(titles, "tconst", "left_anti")
+            .join(titles, "tconst", "left_anti"),
+            "hop-titles",
         )
-        people = _persist(
+        people = stored(
             balanced_join(e, titles, "tconst", "left_semi", keys=heavy["tconst"]).select("nconst").distinct()
-            .join(people, "nconst", "left_anti")
+            .join(people, "nconst", "left_anti"),
+            "hop-people",
         )
         found = found.unionByName(people.withColumn("hops", F.lit(hop)))
+        met = titles.count()
+        if 4 * met > unmet:
+            e = stored(balanced_join(e, titles, "tconst", "left_anti", keys=heavy["tconst"]), "hop-credits")
+        unmet -= met

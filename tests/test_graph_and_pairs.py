@@ -155,3 +155,35 @@ def test_long_chain_is_one_group(spark):
     assert {(r["component"], r["component_size"]) for r in groups} == {("nm0000", 500)}
     near = hop_distances(edges.where("tconst < 'tt0006'"), "nm0000").collect()
     assert {r["nconst"]: r["hops"] for r in near} == {f"nm{i:04d}": i for i in range(7)}
+
+
+def test_links_of_a_node_with_most_links_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links = spark.range(1, 501).selectExpr("'hub' AS a", "concat('n', id) AS b")
+        told = graph._with_least(links, ["hub"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(told) == 500 and {r["_m"] for r in told} == {"n1"}
+    assert len({r["task"] for r in told}) > 2
+
+
+def test_hops_leave_the_credits_of_met_titles_behind(spark, monkeypatch):
+    credits = []
+
+    def counted(df, purpose, store=graph.stored):
+        kept = store(df, purpose)
+        if purpose == "hop-credits":
+            credits.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "stored", counted)
+    cast = [(f"p{i}", f"t{i // 2}") for i in range(40)] + [("hub", f"t{i}") for i in range(20)]
+    edges = spark.createDataFrame([*cast, ("p0", "u1"), ("q1", "u1"), ("q1", "u2"), ("q2", "u2")], "nconst string, tconst string")
+    hops = {r["nconst"]: r["hops"] for r in graph.hop_distances(edges, "hub").collect()}
+    assert hops == {"hub": 0, **{f"p{i}": 1 for i in range(40)}, "q1": 2, "q2": 3}
+    assert credits[:2] == [64, 4]
