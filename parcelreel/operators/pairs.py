@@ -7,6 +7,9 @@ member, and each (left block, right block) combination of a group is its own
 join key, so no task handles more than about block_size² candidate pairs.
 Each edge is replicated once per block of its group, which is 1 for ordinary
 groups.
+
+Members take little room and their pairs a lot, so tasks sized by what they
+read would have to spill what they make. Their number follows the pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 512
 
+#: Combinations of two members that a task goes through on average; fewer than half of them are pairs.
+TASK_COMBINATIONS = 1_000_000
+
 
 def pairs_within_groups(
     edges: DataFrame, group: str, member: str, block_size: int = DEFAULT_BLOCK_SIZE
@@ -25,6 +31,8 @@ def pairs_within_groups(
     ``edges`` must hold each (group, member) once.
     """
     sizes = edges.groupBy(group).agg(F.count("*").alias("_m"))
+    combinations = sizes.agg(F.sum(F.col("_m").cast("double") * F.col("_m"))).first()[0] or 0
+    tasks = int(combinations // TASK_COMBINATIONS) + 1
     blocked = (
         edges.join(sizes, group)
         .withColumn("_nb", F.ceil(F.col("_m") / F.lit(block_size)).cast("int"))
@@ -33,8 +41,9 @@ def pairs_within_groups(
     fan = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = blocked.select(group, F.col(member).alias("left"), F.col("_b").alias("_bl"), fan.alias("_br"))
     right = blocked.select(group, F.col(member).alias("right"), fan.alias("_bl"), F.col("_b").alias("_br"))
+    block = [group, "_bl", "_br"]
     return (
-        left.join(right, [group, "_bl", "_br"])
+        left.repartition(tasks, *block).join(right.repartition(tasks, *block), block)
         .where(F.col("left") < F.col("right"))
         .select(group, "left", "right")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelreel.operators import costars as cs
-from parcelreel.operators import graph
+from parcelreel.operators import graph, pairs
 from parcelreel.operators.pairs import pairs_within_groups
 from parcelreel.operators.ranking import with_global_position, with_group_rank
 from parcelreel.plans.credits import Dumps
@@ -187,3 +187,11 @@ def test_hops_leave_the_credits_of_met_titles_behind(spark, monkeypatch):
     hops = {r["nconst"]: r["hops"] for r in graph.hop_distances(edges, "hub").collect()}
     assert hops == {"hub": 0, **{f"p{i}": 1 for i in range(40)}, "q1": 2, "q2": 3}
     assert credits[:2] == [64, 4]
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TASK_COMBINATIONS", 1000)
+    edges = spark.range(400).selectExpr("concat('t', id % 20) AS g", "id AS m")
+    made = pairs.pairs_within_groups(edges, "g", "m").withColumn("task", F.spark_partition_id()).collect()
+    assert len(made) == 20 * 190
+    assert len({r["task"] for r in made}) > 4
