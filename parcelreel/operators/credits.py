@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelreel.functions.text import int_from_text, serve_text, servable_year, split_ids
+from parcelreel.operators.materialize import stored
 from parcelreel.operators.ranking import with_group_rank
 from parcelreel.operators.skew import balanced_join, heavy_keys
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
@@ -317,29 +318,36 @@ def orphan_credits(
     """References from principals and crew to people or titles that the dumps lack."""
     people = known_ids(name_basics, "nconst")
     titles = known_ids(title_basics, "tconst")
-    p = title_principals.select("tconst", "nconst").distinct()
-    heavy = heavy_keys(title_principals, "nconst")
-    p_person = balanced_join(p, people, "nconst", "left_anti", keys=heavy).select(
-        F.lit("principals").alias("source"), "tconst", "nconst", F.lit("unknown_person").alias("problem")
-    )
-    p_title = p.join(titles, "tconst", "left_anti").select(
-        F.lit("principals").alias("source"), "tconst", "nconst", F.lit("unknown_title").alias("problem")
-    )
-    c_title = title_crew.select("tconst").distinct().join(titles, "tconst", "left_anti").select(
-        F.lit("crew").alias("source"), "tconst", F.lit(None).cast("string").alias("nconst"),
-        F.lit("unknown_title").alias("problem"),
-    )
+    credits = title_principals.select("tconst", "nconst")
     listed = title_crew.select(
         "tconst",
         F.explode(F.concat(F.coalesce(split_ids(F.col("directors")), F.array()),
                            F.coalesce(split_ids(F.col("writers")), F.array()))).alias("nconst"),
     )
-    heavy = heavy_keys(listed, "nconst")
-    c_person = balanced_join(listed.distinct(), people, "nconst", "left_anti", keys=heavy).select(
-        F.lit("crew").alias("source"), "tconst", "nconst", F.lit("unknown_person").alias("problem")
-    )
+    crew = title_crew.select("tconst", F.lit(None).cast("string").alias("nconst"))
+    parts = [
+        _rows_of_unknown(rows, key, known).select(F.lit(source).alias("source"), "tconst", "nconst", F.lit(problem).alias("problem"))
+        for source, rows, key, known, problem in (
+            ("principals", credits, "nconst", people, "unknown_person"),
+            ("principals", credits, "tconst", titles, "unknown_title"),
+            ("crew", crew, "tconst", titles, "unknown_title"),
+            ("crew", listed, "nconst", people, "unknown_person"),
+        )
+    ]
     # Each part holds a row once, and no two parts share source and problem.
-    return p_person.unionByName(p_title).unionByName(c_title).unionByName(c_person)
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+def _rows_of_unknown(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` whose ``key`` is null or missing from ``known``.
+
+    The ids are checked first, each once. Those missing are stored, so that the
+    join knows their number: few of them are sent to the rows, which then stay
+    where they are, and only the rows found are compared with each other.
+    """
+    missing = stored(known_ids(rows, key).join(known, key, "left_anti"), "missing-ids")
+    found = balanced_join(rows, missing, key, "left_semi").select(*rows.columns)
+    return found.unionByName(rows.where(F.col(key).isNull())).distinct()
 
 
 def duplicate_dump_rows(name_basics: DataFrame, title_basics: DataFrame, title_principals: DataFrame) -> DataFrame:

@@ -174,6 +174,16 @@ def test_duplicate_rows(spark):
     assert got == {("name_basics", "nm1"): (2, True), ("name_basics", "nm2"): (2, False), ("name_basics", "nm3"): (2, True)}
 
 
+def test_orphans_are_found_without_moving_all_credits(spark):
+    """Few ids are missing, so they are sent to the rows and not the rows to them."""
+    found = cr.orphan_credits(
+        principals(spark, [("tt1", "1", "nm1", "actor"), ("tt1", "2", "nm9", "actor"), ("tt1", "3", None, "actor")]),
+        crew(spark, [("tt1", "nm1", None)]), people(spark, [("nm1", "A", None, None)]), titles(spark, [("tt1", "movie", "T", None)]),
+    )
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("principals", "tt1", n, "unknown_person") for n in ("nm9", None)}
+
+
 def test_orphans(spark):
     p = people(spark, [("nm1", "a", "1970", None)])
     t = titles(spark, [("tt1", "movie", "x", "2000")])
