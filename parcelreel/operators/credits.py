@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelreel.functions.text import int_from_text, serve_text, servable_year, split_ids
 from parcelreel.operators.materialize import stored
 from parcelreel.operators.ranking import with_group_rank
-from parcelreel.operators.skew import balanced_join, heavy_keys
+from parcelreel.operators.skew import balanced_join, heavy_keys, heavy_keys_of
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
 
 
@@ -57,8 +57,9 @@ def served_titles(title_basics: DataFrame) -> DataFrame:
 
     Dump rows sharing a tconst are identical copies, so a distinct over the
     served columns collapses them (a hash aggregate, unlike keeping a first row).
+    Titles are dealt by id alone, which a join on it can use as well.
     """
-    t = titles_dimension(title_basics)
+    t = titles_dimension(title_basics).repartition("tconst")
     return t.select(
         "tconst",
         serve_text("primary_title").alias("primary_title"),
@@ -84,12 +85,14 @@ def alive_people(name_basics: DataFrame, cfg: CatalogConfig = DEFAULT_CATALOG) -
     """One row per person with a row that has no death year and a plausible birth year.
 
     Dump rows sharing an nconst are identical copies, so a distinct over the
-    kept columns leaves one row per person.
+    kept columns leaves one row per person. People are dealt by id alone, which
+    a join on it can use as well.
     """
     p = people_dimension(name_basics)
     return (
         p.where(alive_condition(F.col("birth_year"), F.col("death_year"), cfg))
         .select("nconst", "primary_name", "birth_year")
+        .repartition("nconst")
         .distinct()
     )
 
@@ -210,15 +213,19 @@ def credit_edges(
 ) -> DataFrame:
     """Distinct acting (person, title) pairs whose person and title are both known.
 
-    Deduplicating first keys the shuffle on the pair, which spreads the hot
-    person; the two semi-joins then see each pair once, and the one keyed by
-    person sends heavy people through a broadcast (see ``operators.skew``).
+    Titles are checked first: rows dealt by title hold all copies of a pair, so
+    the same shuffle serves the deduplication. Very busy titles and people are
+    spread over tasks (see ``operators.skew``).
     """
-    acting = acting_credit_filter(title_principals, categories).select("nconst", "tconst").distinct()
-    known_titles = acting.join(known_ids(title_basics, "tconst"), "tconst", "left_semi")
-    heavy = heavy_keys(acting_credit_filter(title_principals, categories).select("nconst"), "nconst")
-    people = known_ids(name_basics, "nconst")
-    return balanced_join(known_titles, people, "nconst", "left_semi", keys=heavy).select("nconst", "tconst")
+    acting = acting_credit_filter(title_principals, categories).select("nconst", "tconst")
+    return known_pairs(acting, known_ids(name_basics, "nconst"), known_ids(title_basics, "tconst"))
+
+
+def known_pairs(pairs: DataFrame, people: DataFrame, titles: DataFrame) -> DataFrame:
+    """The distinct (nconst, tconst) of ``pairs`` that have both ids in one-column tables of distinct ids."""
+    heavy = heavy_keys_of(pairs, ["nconst", "tconst"])
+    titled = balanced_join(pairs, titles, "tconst", "left_semi", keys=heavy["tconst"]).select("nconst", "tconst").distinct()
+    return balanced_join(titled, people, "nconst", "left_semi", keys=heavy["nconst"]).select("nconst", "tconst")
 
 
 def credits_of(
@@ -249,26 +256,26 @@ def credit_postings(edges: DataFrame, name_basics: DataFrame) -> DataFrame:
 def credit_blocks(edges: DataFrame, name_basics: DataFrame, size: int = 100_000) -> DataFrame:
     """``credit_postings`` in blocks of at most ``size`` titles, for people with more than one array can hold.
 
-    ``skipped`` is the number of the person's titles in earlier blocks, so every
-    known person has one row where it is 0. Only the titles of people with more
-    than one block are ranked, which spreads them over tasks.
+    ``edges`` hold known people only. ``skipped`` is the number of the person's
+    titles in earlier blocks, so every known person has one row where it is 0.
+    Only the titles of people with more than one block are ranked, which spreads
+    them over tasks. These people are stored, so that the joins know how few they are.
     """
-    counts = credit_counts(edges)
-    busy = counts.where(F.col("n_credits") > size).select("nconst")
+    busy = stored(credit_counts(edges).where(F.col("n_credits") > size), "busy-people")
     placed = edges.select("nconst", "tconst", F.lit(0).cast("bigint").alias("skipped"))
     if not busy.isEmpty():
         long_lists = balanced_join(edges, busy, "nconst", "left_semi").select("nconst", "tconst")
         ranked = with_group_rank(long_lists, ["nconst"], ["tconst"], "_r")
-        placed = balanced_join(placed, busy, "nconst", "left_anti").unionByName(
+        placed = balanced_join(placed, busy, "nconst", "left_anti").select(*placed.columns).unionByName(
             ranked.select("nconst", "tconst", (F.col("_r") - F.col("_r") % size).cast("bigint").alias("skipped"))
         )
-    blocks = placed.groupBy("nconst", "skipped").agg(F.sort_array(F.collect_list("tconst")).alias("titles"))
-    people = known_ids(name_basics, "nconst").join(counts, "nconst", "left")
-    return people.join(blocks, "nconst", "left").select(
-        "nconst",
-        F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
-        F.coalesce("titles", F.array().cast("array<string>")).alias("titles"),
-        F.coalesce("n_credits", F.lit(0)).cast("bigint").alias("n_credits"),
+    # A row without a title stands for each person, so people without credits need no join.
+    people = name_basics.where(F.col("nconst").isNotNull()).select(
+        "nconst", F.lit(None).cast("string").alias("tconst"), F.lit(0).cast("bigint").alias("skipped")
+    )
+    blocks = placed.unionByName(people).groupBy("nconst", "skipped").agg(F.sort_array(F.collect_list("tconst")).alias("titles"))
+    return blocks.join(busy, "nconst", "left").select(
+        "nconst", "skipped", "titles", F.coalesce("n_credits", F.size("titles")).cast("bigint").alias("n_credits")
     )
 
 

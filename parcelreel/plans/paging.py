@@ -46,11 +46,11 @@ def page_of(ranked: DataFrame, page: int, page_size: int) -> Page:
 def store_ranked(solo: DataFrame, folder: str) -> None:
     """Write the solo-creator titles with their 0-based ``rank`` in tconst order, so that a page is a range of ranks.
 
-    The table is written in rank order: a page's filter skips all files and row
-    groups but those that hold it, and nothing is sorted to serve it.
+    Ranking leaves the rows in order, each task with a range of its own, and so
+    they are written: a page's filter skips all files and row groups but those
+    that hold it, and nothing is sorted to serve it.
     """
-    ranked = with_global_position(solo, ["tconst"], "rank")
-    ranked.repartitionByRange("rank").sortWithinPartitions("rank").write.parquet(folder)
+    with_global_position(solo, ["tconst"], "rank").write.parquet(folder)
 
 
 def solo_page(ranked: DataFrame, page: int = 1, page_size: int = 50, cfg: CatalogConfig = DEFAULT_CATALOG) -> Page:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -184,6 +185,16 @@ def test_orphans_are_found_without_moving_all_credits(spark):
     assert {tuple(r) for r in found.collect()} == {("principals", "tt1", n, "unknown_person") for n in ("nm9", None)}
 
 
+def test_credits_are_deduplicated_where_their_titles_are_checked(spark):
+    ids = [f"tt{i}" for i in range(2000)]
+    rows = [(t, "1", "nm1", "actor") for t in ids] + [("tt1", "2", "nm1", "actress"), ("tt2", "2", "nm9", "actor")]
+    edges = cr.credit_edges(
+        principals(spark, rows), people(spark, [("nm1", "A", None, None)]), titles(spark, [(t, "movie", "T", None) for t in ids[1:]])
+    )
+    assert not re.search(r"hashpartitioning\(nconst#\d+, tconst#\d+", edges._jdf.queryExecution().executedPlan().toString())
+    assert sorted(tuple(r) for r in edges.collect()) == sorted(("nm1", t) for t in ids[1:])
+
+
 def test_orphans(spark):
     p = people(spark, [("nm1", "a", "1970", None)])
     t = titles(spark, [("tt1", "movie", "x", "2000")])
