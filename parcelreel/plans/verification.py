@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelreel.operators import costars as cs
-from parcelreel.operators.skew import balanced_join, heavy_keys
+from parcelreel.operators.skew import balanced_join, heavy_keys_of
 from parcelreel.plans import catalog as cat
 from parcelreel.plans.catalog import built_with
 from parcelreel.settings import DEFAULT_CATALOG, CatalogConfig
@@ -110,9 +110,13 @@ def raw_postings(spark: SparkSession, tables_dir: str, cfg: CatalogConfig = DEFA
     """Distinct (person, title) pairs of raw principal rows in the categories, with both ids known, counted."""
     rows = read_table(spark, tables_dir, "title_principals").where(F.col("category").isin(list(cfg.categories)))
     names, titles = read_table(spark, tables_dir, "name_basics"), read_table(spark, tables_dir, "title_basics")
-    known = rows.select("nconst", "tconst").distinct().join(titles.select("tconst").distinct(), "tconst", "left_semi")
+    heavy = heavy_keys_of(rows, ["nconst", "tconst"])
+    # Dealt by title, all copies of a pair are together: the deduplication needs no shuffle of its own.
+    titled = balanced_join(
+        rows.select("nconst", "tconst"), titles.select("tconst").distinct(), "tconst", "left_semi", keys=heavy["tconst"]
+    )
     people = names.select("nconst").distinct()
-    both = balanced_join(known, people, "nconst", "left_semi", keys=heavy_keys(rows, "nconst"))
+    both = balanced_join(titled.distinct(), people, "nconst", "left_semi", keys=heavy["nconst"])
     return both.agg(F.count("*").alias("n_postings"))
 
 
@@ -122,16 +126,17 @@ def catalog_settings_audit(
     """A catalog under each of several settings, recounted with the parameters in its own manifest.
 
     One row per setting and metric: catalog value, recount value, their difference and whether they agree.
+    The catalogs share the tables on which their settings agree.
     """
     from parcelreel.operators.scalars import side_by_side
 
-    audit = None
-    for name, cfg in settings.items():
-        folder = fresh_folder(spark, f"catalog-{name}")
-        cat.build(spark, tables_dir, folder, cfg)
-        catalog = cat.open_catalog(spark, folder)
+    audit, postings = None, {}
+    for name, catalog in cat.build_each(spark, tables_dir, fresh_folder(spark, "catalogs"), settings).items():
         made = built_with(catalog)
-        recount = side_by_side(raw_recount(spark, tables_dir, made), raw_postings(spark, tables_dir, made))
+        # Settings that name the same categories are checked against one recount of them.
+        if made.categories not in postings:
+            postings[made.categories] = raw_postings(spark, tables_dir, made)
+        recount = side_by_side(raw_recount(spark, tables_dir, made), postings[made.categories])
         rows = reconcile(catalog, recount, (*METRICS, ("n_postings", "n_postings", "n_postings")))
         rows = rows.select(F.lit(name).alias("setting"), "*")
         audit = rows if audit is None else audit.unionByName(rows)

@@ -156,6 +156,26 @@ def test_settings_audit_recounts_each_catalog_by_its_own_settings(spark, small_t
     assert [rows[s, "n_postings"][0] for s in settings] == [4, 4]
 
 
+def test_builds_under_several_settings_share_the_tables_they_agree_on(spark, small_tables, tmp_path):
+    settings = {
+        "strict": DEFAULT_CATALOG,
+        "open": replace(DEFAULT_CATALOG, require_birth_year=False),
+        "self": replace(DEFAULT_CATALOG, categories=("self",)),
+    }
+    made = catalog.build_each(spark, small_tables, str(tmp_path / "each"), settings)
+    names = [name for name, _ in catalog.TABLES]
+    same = {s: [n for n in names if made[s].files(n) == made["strict"].files(n)] for s in ("open", "self")}
+    assert same == {
+        "open": [n for n in names if n != "solo_creator_titles"],
+        "self": ["people_dimension", "titles_dimension", "solo_creator_titles"],
+    }
+    for setting, cfg in settings.items():
+        catalog.build(spark, small_tables, str(tmp_path / setting), cfg)
+        alone = catalog.open_catalog(spark, str(tmp_path / setting))
+        for name in names:
+            assert sorted(map(str, made[setting].table(name).collect())) == sorted(map(str, alone.table(name).collect()))
+
+
 @pytest.mark.parametrize("parts", ["1", "7"])
 def test_a_busy_lighter_actor_meets_everyone(spark, parts):
     """One actor of two credits is asked for with many actors of three."""
