@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +189,20 @@ def test_refreshed_table_keeps_files_without_changes(spark, tmp_path):
     check("b5", "b4", state())
 
 
+def test_long_folder_names_do_not_slow_down_a_refresh(spark, tmp_path):
+    table = spark.range(0, 300_000, 1, 2).selectExpr("format_string('nm%07d', id) AS nconst")
+
+    def seconds(root):
+        write_sorted(table, ("nconst",), f"{root}/b0/people")
+        started = time.monotonic()
+        write_changes(table, ("nconst",), f"{root}/b0/people", f"{root}/b1/people")
+        assert cat.file_sizes(spark, f"{root}/b1/people") == cat.file_sizes(spark, f"{root}/b0/people")
+        return time.monotonic() - started
+
+    seconds(tmp_path / "first")  # code is compiled
+    assert seconds(tmp_path / "/".join(6 * ["n" * 240])) < 5 * seconds(tmp_path / "short") + 5
+
+
 def test_range_of_a_key_is_the_last_that_starts_before_it(spark):
     for n in (1, 2, 3, 8, 13):
         found = spark.range(-3, 50).select("id", range_at(F.col("id"), F.sequence(F.lit(0), F.lit(3 * n - 1), F.lit(3)), n).alias("at"))
